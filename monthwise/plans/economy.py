@@ -16,6 +16,7 @@ from monthwise.functions.periods import DEFAULT_AS_OF, as_date, report_start
 from monthwise.operators import seasonal
 from monthwise.operators.series import rebase_index as rebase
 from monthwise.operators.series import union_series, yoy_change as yoy
+from monthwise.plans.extracts import EXTRACT_ROWS_CTE
 from monthwise.plans.inputs import inputs
 from monthwise.sources import extracts as ex
 from monthwise.sources import pages, workbooks
@@ -208,3 +209,81 @@ def unemployment(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> D
         F.try_divide(F.col("registered"), F.col("population")).alias(REGISTERED_NAME),
     )
     return wide.unpivot(["file_id", "date"], [OFFICE_NAME, REGISTERED_NAME], "name", "value")
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+# Independent statements of the extract indicators at the default as_of
+# (report start 2021-01-01), used by the tests.
+
+INFLATION_SQL = EXTRACT_ROWS_CTE + """
+SELECT file_id, date, CASE field WHEN 1 THEN 'Verðbólga' ELSE 'Verðbólga án húsnæðis' END AS name, change AS value
+FROM (
+  SELECT *, value / NULLIF(lag(value, 12) OVER (PARTITION BY file_id, field ORDER BY date), 0) - 1 AS change
+  FROM ingested WHERE kind = 'cpi' AND date IS NOT NULL
+) WHERE date >= DATE '2021-01-01'
+"""
+
+YOY_CHANGE_SQL = EXTRACT_ROWS_CTE + """
+SELECT file_id, CAST(field AS INTEGER) AS field, date, value,
+       value / NULLIF(lag(value, 12) OVER (PARTITION BY file_id, field ORDER BY date), 0) - 1 AS change
+FROM ingested
+WHERE kind IN ('cpi', 'sector_wages', 'slack', 'visitors', 'labour_force') AND date IS NOT NULL
+"""
+
+LABOUR_SLACK_SQL = EXTRACT_ROWS_CTE + """
+SELECT file_id, date, 'Slaki á vinnumarkaði' AS name, value
+FROM ingested WHERE kind = 'slack' AND date >= DATE '2021-01-01'
+"""
+
+WORKING_HOURS_SQL = EXTRACT_ROWS_CTE + """
+SELECT file_id, date, value / 10 AS vinnustundir
+FROM ingested WHERE kind = 'hours' AND sex = 'Alls' AND date >= DATE '2021-01-01'
+"""
+
+VISITOR_COUNTS_SQL = EXTRACT_ROWS_CTE + """
+SELECT file_id, date, CASE field WHEN 1 THEN 'Íslendingar' ELSE 'Útlendingar' END AS name, value
+FROM ingested WHERE kind = 'visitors' AND date >= DATE '2021-01-01'
+"""
+
+OVERNIGHT_STAYS_SQL = EXTRACT_ROWS_CTE + """
+SELECT file_id, date, 'Gistinætur' AS name, value
+FROM ingested WHERE kind = 'stays' AND date >= DATE '2021-01-01' AND value IS NOT NULL
+"""
+
+SECTOR_WAGE_INDEX_SQL = EXTRACT_ROWS_CTE + """
+SELECT file_id, date, name, value FROM (
+  SELECT file_id, date,
+         CASE field WHEN 1 THEN 'Almennur vinnumarkaður' ELSE 'Opinberir starfsmenn' END AS name,
+         value / NULLIF(first(value) OVER (PARTITION BY file_id, field ORDER BY date
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) * 100 AS value
+  FROM ingested WHERE kind = 'sector_wages' AND date >= DATE '2021-01-01'
+) WHERE value IS NOT NULL
+"""
+
+OFFICE_UNEMPLOYMENT_RATE_SQL = EXTRACT_ROWS_CTE + """
+SELECT p.file_id, p.date, p.value AS population, u.value AS unemployed, u.value / NULLIF(p.value, 0) AS rate
+FROM ingested p JOIN ingested u ON u.file_id = p.file_id AND u.line_no = p.line_no AND u.field = 2
+WHERE p.kind = 'labour_force' AND p.field = 1 AND p.date >= DATE '2021-01-01'
+"""
+
+WAGE_MONTHS_CTE = """
+WITH wm AS (
+  SELECT group_id, CAST(month_start AS DATE) AS date,
+         arg_min(median_wage, month_start) AS median_wage, arg_min(trend, month_start) AS trend
+  FROM wage_indices GROUP BY group_id, CAST(month_start AS DATE)
+), kept AS (SELECT * FROM wm WHERE date >= DATE '2021-01-01')
+"""
+
+REBASE_INDEX_SQL = WAGE_MONTHS_CTE + """
+SELECT group_id, date,
+       median_wage / NULLIF(first(median_wage) OVER (PARTITION BY group_id ORDER BY date
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) * 100 AS value
+FROM kept
+"""
+
+PURCHASING_POWER_SQL = WAGE_MONTHS_CTE + """
+SELECT group_id, date, 'Kaupmáttarvísitala' AS name,
+       trend / NULLIF(first(trend) OVER (PARTITION BY group_id ORDER BY date
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) * 100 AS value
+FROM kept
+"""

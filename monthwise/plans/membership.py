@@ -19,7 +19,7 @@ from monthwise.functions import periods as per
 from monthwise.functions.periods import DEFAULT_AS_OF, report_end, report_start
 from monthwise.operators import membership as mem
 from monthwise.operators.series import to_wide as widen
-from monthwise.plans.extracts import private_sector_from
+from monthwise.plans.extracts import EXTRACT_ROWS_CTE, private_sector_from
 from monthwise.plans.inputs import inputs
 
 # Output column names of the five age bands, youngest first.
@@ -204,3 +204,135 @@ def recode_sex(spark: SparkSession, data) -> DataFrame:
     return m.groupBy("sex").agg(F.count(F.lit(1)).alias("members")).select(
         "sex", lab.recode_sex(F.col("sex")).alias("kyn"), "members"
     )
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+# Independent statements of the membership jobs at the default as_of
+# (window 2021-01-01 to 2026-10-01, as_of 2026-12-15), used by the tests.
+
+PAYING_ROWS_CTE = """
+paying AS (
+  SELECT c.*,
+         CASE WHEN regexp_full_match(substr(period, 1, 4), '[0-9]+')
+               AND regexp_full_match(substr(period, 5, 2), '[0-9]+')
+               AND TRY_CAST(substr(period, 5, 2) AS INTEGER) BETWEEN 1 AND 12
+              THEN make_date(TRY_CAST(substr(period, 1, 4) AS INTEGER), TRY_CAST(substr(period, 5, 2) AS INTEGER), 1)
+         END AS date
+  FROM contributions c WHERE status IN ('A', '.')
+),
+valid AS (SELECT * FROM paying WHERE date IS NOT NULL),
+settled AS (SELECT * FROM valid WHERE date BETWEEN DATE '2021-01-01' AND DATE '2026-10-01')
+"""
+
+AGE_BAND_SQL_EXPR = """CASE WHEN age < 25 THEN 'Undir 25 ára' WHEN age < 35 THEN '25-34 ára'
+     WHEN age < 45 THEN '35-44 ára' WHEN age < 55 THEN '45-54 ára' ELSE '55 ára og eldri' END"""
+
+FOREIGN_SHARE_SQL = "WITH " + PAYING_ROWS_CTE + """,
+classed AS (
+  SELECT s.member_id, s.date,
+         CASE WHEN m.citizenship = 'Ísland' THEN 'islenskt' WHEN m.citizenship IS NOT NULL THEN 'erlent' END AS c
+  FROM settled s LEFT JOIN members m ON m.member_id = s.member_id
+),
+counts AS (
+  SELECT date,
+         NULLIF(count(DISTINCT member_id) FILTER (WHERE c = 'erlent'), 0) AS e,
+         NULLIF(count(DISTINCT member_id) FILTER (WHERE c = 'islenskt'), 0) AS i
+  FROM classed WHERE c IS NOT NULL GROUP BY date
+)
+SELECT date, CAST(e AS BIGINT) AS erlent, CAST(i AS BIGINT) AS islenskt, CAST(e AS DOUBLE) / (e + i) AS hlutfall
+FROM counts
+"""
+
+AGE_DISTRIBUTION_SQL = "WITH " + PAYING_ROWS_CTE + f"""
+SELECT date, {AGE_BAND_SQL_EXPR} AS aldurshopur, count(DISTINCT member_id) AS fjoldi
+FROM settled GROUP BY ALL
+"""
+
+TO_WIDE_SQL = "WITH " + PAYING_ROWS_CTE + f""",
+ages AS (
+  SELECT date, {AGE_BAND_SQL_EXPR} AS b, count(DISTINCT member_id) AS n FROM settled GROUP BY ALL
+)
+SELECT date,
+       max(n) FILTER (WHERE b = 'Undir 25 ára') AS under_25,
+       max(n) FILTER (WHERE b = '25-34 ára') AS age_25_34,
+       max(n) FILTER (WHERE b = '35-44 ára') AS age_35_44,
+       max(n) FILTER (WHERE b = '45-54 ára') AS age_45_54,
+       max(n) FILTER (WHERE b = '55 ára og eldri') AS age_55_plus
+FROM ages GROUP BY date
+"""
+
+MEMBER_HEADCOUNT_SQL = "WITH " + PAYING_ROWS_CTE + """
+SELECT v.date, m.sex, count(DISTINCT v.member_id) AS members
+FROM valid v LEFT JOIN members m ON m.member_id = v.member_id GROUP BY ALL
+"""
+
+HEADCOUNT_BY_CITIZENSHIP_SQL = "WITH " + PAYING_ROWS_CTE + """
+SELECT v.date, m.citizenship, count(DISTINCT v.member_id) AS members
+FROM valid v LEFT JOIN members m ON m.member_id = v.member_id GROUP BY ALL
+"""
+
+PAYING_MEMBER_MONTHS_SQL = "WITH " + PAYING_ROWS_CTE + """
+SELECT member_id, date, count(*) AS rows, min(received_at) AS first_received FROM valid GROUP BY ALL
+"""
+
+ADJUST_REPORTING_LAG_SQL = "WITH " + PAYING_ROWS_CTE + """,
+counts AS (SELECT date, count(DISTINCT member_id) AS members FROM valid GROUP BY date)
+SELECT c.date, c.members, CAST(date_diff('day', c.date, DATE '2026-12-15') AS INTEGER) AS days_since,
+       coalesce(l.multiplier, 1.0) AS multiplier, c.members * coalesce(l.multiplier, 1.0) AS adjusted
+FROM counts c LEFT JOIN lag_factors l ON l.days_since = date_diff('day', c.date, DATE '2026-12-15')
+"""
+
+MEMBER_COUNT_ADJUSTED_CTE = PAYING_ROWS_CTE + """,
+sex_counts AS (
+  SELECT s.date, m.sex, count(DISTINCT s.member_id) AS n
+  FROM settled s LEFT JOIN members m ON m.member_id = s.member_id GROUP BY ALL
+),
+adjusted AS (
+  SELECT c.date, c.sex,
+         CASE WHEN c.sex = 'Karl' THEN 'Karlar' WHEN c.sex IS NOT NULL THEN 'Konur' END AS kyn,
+         c.n * coalesce(l.multiplier, 1.0) AS fjoldi
+  FROM sex_counts c LEFT JOIN lag_factors l ON l.days_since = date_diff('day', c.date, DATE '2026-12-15')
+)
+"""
+
+MEMBER_COUNT_ADJUSTED_SQL = "WITH " + MEMBER_COUNT_ADJUSTED_CTE + """
+SELECT date, sex, kyn, fjoldi FROM adjusted
+"""
+
+MEMBER_FACT_ENRICHED_SQL = """
+SELECT c.member_id, c.period, c.status, c.age, c.employer_id, c.received_at, m.sex, m.citizenship
+FROM contributions c LEFT JOIN members m ON m.member_id = c.member_id
+WHERE c.status IN ('A', '.')
+"""
+
+PARSE_YYYYMM_SQL = """
+SELECT period,
+       CASE WHEN regexp_full_match(substr(period, 1, 4), '[0-9]+')
+             AND regexp_full_match(substr(period, 5, 2), '[0-9]+')
+             AND TRY_CAST(substr(period, 5, 2) AS INTEGER) BETWEEN 1 AND 12
+            THEN make_date(TRY_CAST(substr(period, 1, 4) AS INTEGER), TRY_CAST(substr(period, 5, 2) AS INTEGER), 1)
+       END AS date,
+       count(*) AS rows
+FROM contributions GROUP BY period
+"""
+
+AGE_BAND_SQL = f"""
+SELECT age, {AGE_BAND_SQL_EXPR} AS aldurshopur, count(*) AS rows FROM contributions GROUP BY age
+"""
+
+RECODE_SEX_SQL = """
+SELECT sex, CASE WHEN sex = 'Karl' THEN 'Karlar' WHEN sex IS NOT NULL THEN 'Konur' END AS kyn, count(*) AS members
+FROM members GROUP BY sex
+"""
+
+MEMBER_MARKET_SHARE_SQL = EXTRACT_ROWS_CTE + ", " + MEMBER_COUNT_ADJUSTED_CTE + """,
+employment AS (
+  SELECT t.file_id, t.date, t.sex AS kyn, t.value - p.value AS almenni
+  FROM ingested t JOIN ingested p ON p.file_id = t.file_id AND p.line_no = t.line_no AND p.field = 2
+  WHERE t.kind = 'employment' AND t.field = 1 AND t.date IS NOT NULL
+),
+extracts AS (SELECT file_id FROM extract_files WHERE kind = 'employment')
+SELECT x.file_id, a.date, a.sex, a.kyn, a.fjoldi, e.almenni, a.fjoldi / NULLIF(e.almenni, 0) AS hlutfall
+FROM extracts x CROSS JOIN adjusted a
+LEFT JOIN employment e ON e.file_id = x.file_id AND e.date = a.date AND e.kyn = a.kyn
+"""

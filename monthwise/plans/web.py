@@ -37,3 +37,40 @@ def flatten_cells(spark: SparkSession, data) -> DataFrame:
 def assign_months(spark: SparkSession, data) -> DataFrame:
     """Each workbook's flattened values dated as consecutive months from February 2000."""
     return workbooks.assign_months(workbooks.flatten_cells(inputs(spark, data).workbook_cells))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+# Independent statements of the workbook jobs for sheet 5, range D6:XO8.
+
+SHEET_RANGE_CTE = r"""
+WITH refs AS (
+  SELECT workbook_id, value,
+         regexp_extract(cell_ref, '^([A-Z]+)([0-9]+)$', 1) AS letters,
+         TRY_CAST(regexp_extract(cell_ref, '^([A-Z]+)([0-9]+)$', 2) AS BIGINT) AS row_no
+  FROM workbook_cells WHERE sheet_no = 5
+),
+numbered AS (
+  SELECT workbook_id, value, row_no,
+         list_sum(list_transform(range(1, length(letters) + 1),
+                  lambda i: (ascii(substr(letters, i, 1)) - 64) * pow(26, length(letters) - i))) AS col_no
+  FROM refs WHERE letters <> ''
+),
+in_range AS (
+  SELECT workbook_id, CAST(row_no AS INTEGER) AS row_no, CAST(col_no AS INTEGER) AS col_no, value
+  FROM numbered WHERE row_no BETWEEN 6 AND 8 AND col_no BETWEEN 4 AND 639
+),
+flat AS (
+  SELECT workbook_id, row_no, col_no,
+         CAST(row_number() OVER (PARTITION BY workbook_id ORDER BY row_no, col_no) AS INTEGER) AS n,
+         CAST(value AS DOUBLE) AS value
+  FROM in_range WHERE row_no > 6 AND regexp_full_match(value, '[+-]?[0-9]+(\.[0-9]+)?')
+)
+"""
+
+READ_SHEET_RANGE_SQL = SHEET_RANGE_CTE + "SELECT workbook_id, row_no, col_no, value FROM in_range"
+
+FLATTEN_CELLS_SQL = SHEET_RANGE_CTE + "SELECT workbook_id, row_no, col_no, n, value FROM flat"
+
+ASSIGN_MONTHS_SQL = SHEET_RANGE_CTE + """
+SELECT workbook_id, CAST(DATE '2000-02-01' + to_months(n - 1) AS DATE) AS date, value FROM flat
+"""
