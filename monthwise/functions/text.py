@@ -53,7 +53,7 @@ def url_origin(url: Column) -> Column:
 
 # Icelandic and other accented letters and their ASCII spelling in column names.
 _ONE_TO_ONE_FROM = "áàâäéíóöúüýð"
-_ONE_TO_ONE_TO = "aaaaeiooouuyd"
+_ONE_TO_ONE_TO = "aaaaeioouuyd"
 
 
 def clean_name(c: Column) -> Column:

@@ -227,7 +227,7 @@ header_fields AS (
 ),
 based AS (
   SELECT *, regexp_replace(regexp_replace(
-           replace(replace(translate(lower(header), 'áàâäéíóöúüýð', 'aaaaeiooouuyd'), 'þ', 'th'), 'æ', 'ae'),
+           replace(replace(translate(lower(header), 'áàâäéíóöúüýð', 'aaaaeioouuyd'), 'þ', 'th'), 'æ', 'ae'),
            '[^a-z0-9]+', '_', 'g'), '^_+|_+$', '', 'g') AS b
   FROM header_fields
 ),
