@@ -19,7 +19,7 @@ SETTLING_DAYS = 75
 # Length of the report window, counted back from the as_of month.
 WINDOW_MONTHS = 60
 
-_DIGITS = "^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def _digits_as_int(c: Column) -> Column:
@@ -34,6 +34,19 @@ def _month_date(year: Column, month: Column) -> Column:
     )
 
 
+def _fixed_position_month(c: Column, shape: str, month_pos: int) -> Column:
+    """Month from a 4-digit year at position 1 and a 1-2 digit month at ``month_pos``.
+
+    ``shape`` is one anchored pattern that holds exactly when both parts are
+    digit strings (the month part is two digits, or one digit at the very
+    end), so the per-row work is a single regex and two safe casts.
+    """
+    ok = c.rlike(shape)
+    year = F.substring(c, 1, 4).try_cast("int")
+    month = F.substring(c, month_pos, 2).try_cast("int")
+    return F.when(ok & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+
+
 def parse_period(c: Column) -> Column:
     """Statistics-office period text to a month.
 
@@ -41,17 +54,17 @@ def parse_period(c: Column) -> Column:
     (the ``M`` of ``2020M03`` or the ``-`` of ``2020-03``) is ignored, so
     ``2020M3`` works too.  Non-numbers and months outside 1-12 give NULL.
     """
-    return _month_date(_digits_as_int(F.substring(c, 1, 4)), _digits_as_int(F.substring(c, 6, 2)))
+    return _fixed_position_month(c, r"(?s)^[0-9]{4}.(?:[0-9]{2}|[0-9]\z)", 6)
 
 
 def parse_yyyymm(c: Column) -> Column:
     """``yyyyMM`` text (characters 1-4 year, 5-6 month) to a month."""
-    return _month_date(_digits_as_int(F.substring(c, 1, 4)), _digits_as_int(F.substring(c, 5, 2)))
+    return _fixed_position_month(c, r"^[0-9]{4}(?:[0-9]{2}|[0-9]\z)", 5)
 
 
 def parse_year_month(c: Column) -> Column:
     """Exactly ``yyyy-MM`` to a month; daily ``yyyy-MM-dd`` and all else NULL."""
-    ok = c.rlike("^[0-9]{4}-[0-9]{2}$")
+    ok = c.rlike(r"^[0-9]{4}-[0-9]{2}\z")
     return F.when(
         ok, _month_date(F.substring(c, 1, 4).try_cast("int"), F.substring(c, 6, 2).try_cast("int"))
     )
@@ -92,28 +105,21 @@ def days_since(date: Column, as_of: dt.date) -> Column:
     return F.datediff(F.lit(as_of), date)
 
 
-def yyyymm_text(d: dt.date) -> str:
-    return f"{d.year:04d}{d.month:02d}"
-
-
-def next_month(d: dt.date) -> dt.date:
-    return dt.date(d.year + (d.month == 12), d.month % 12 + 1, 1)
-
-
 def period_text_bounds(start: dt.date | None, end: dt.date | None) -> Column | None:
     """A predicate on raw ``yyyyMM`` period text implied by ``start <= date <= end``.
 
-    For any text whose first six characters are digits (the only texts that
-    :func:`parse_yyyymm` accepts), comparing the text with a six-digit bound
-    orders it exactly as its month.  The predicate therefore drops nothing the
-    date window would keep, and it is a plain string comparison, which the
-    Parquet reader can use to skip row groups.
+    Every text that :func:`parse_yyyymm` accepts starts with its 4-digit
+    year, so ``period >= 'YYYY'`` (start year) and ``period < 'YYYY'`` (the
+    year after the end) keep every month of the window: the predicate is a
+    superset at year granularity and the exact date test still follows.  It
+    is a plain string comparison, so the Parquet reader uses it to skip row
+    groups (and partitions, for a fact partitioned by period).
     """
     conds = []
     if start is not None:
-        conds.append(F.col("period") >= F.lit(yyyymm_text(start)))
+        conds.append(F.col("period") >= F.lit(f"{start.year:04d}"))
     if end is not None:
-        conds.append(F.col("period") < F.lit(yyyymm_text(next_month(end))))
+        conds.append(F.col("period") < F.lit(f"{end.year + 1:04d}"))
     if not conds:
         return None
     out = conds[0]

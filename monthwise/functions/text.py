@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 # A number as the statistics office writes it once grouping dots are removed
 # and the decimal comma has become a point.
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # A plain decimal number as a workbook cell stores it.
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_decimal_comma(c: Column) -> Column:

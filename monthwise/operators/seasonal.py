@@ -198,15 +198,28 @@ def _decompose_group(pdf: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
-def seasonal_adjust(series: DataFrame, key: str = "group_id", value: str = "observed") -> DataFrame:
-    """STL of every series in ``series`` (``key, date, value``), one task per series.
+def _compute_partitions(spark) -> int:
+    conf = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(conf, spark.sparkContext.defaultParallelism)
+
+
+def seasonal_adjust(series: DataFrame, key: str = "group_id", value: str = "observed",
+                    partitions: int | None = None) -> DataFrame:
+    """STL of every series in ``series`` (``key, date, value``), each series in one task.
 
     Series with a missing month between first and last date, any NULL value,
     or at most 24 points get NULL components.  Output columns: ``group_id,
     date, observed, season, trend, remainder, seasadj``.
+
+    The input is small in bytes but costly in CPU per series, so it is hash
+    partitioned on the key into a fixed number of partitions (at least the
+    cluster's parallelism).  Adaptive execution does not merge an explicit
+    repartition, and the grouped map reuses that partitioning, so the series
+    spread over all cores in one shuffle.
     """
     s = series.select(F.col(key).alias("group_id"), "date", F.col(value).alias("observed"))
-    return s.groupBy("group_id").applyInPandas(_decompose_group, DECOMPOSITION_SCHEMA)
+    n = partitions or _compute_partitions(series.sparkSession)
+    return s.repartition(n, "group_id").groupBy("group_id").applyInPandas(_decompose_group, DECOMPOSITION_SCHEMA)
 
 
 def flag_anomalies(decomposed: DataFrame, iqr_factor: float = 3.0, max_share: float = 0.2) -> DataFrame:

@@ -17,7 +17,7 @@ from monthwise.operators import seasonal
 from monthwise.operators.series import rebase_index as rebase
 from monthwise.operators.series import union_series, yoy_change as yoy
 from monthwise.plans.extracts import EXTRACT_ROWS_CTE
-from monthwise.plans.inputs import inputs
+from monthwise.plans.inputs import WAGE_MONTHS, counted_extract_lines, dated_extract_rows, inputs
 from monthwise.sources import extracts as ex
 from monthwise.sources import pages, workbooks
 
@@ -47,14 +47,14 @@ def _since(df: DataFrame, as_of: dt.date) -> DataFrame:
 def yoy_change(spark: SparkSession, data) -> DataFrame:
     """Twelve-row change of every numeric field of the monthly extracts, whole history."""
     t = inputs(spark, data)
-    rows = ex.dated_fields(t.extract_files, t.extract_lines, ex.PLAIN_MONTHLY_KINDS)
+    rows = dated_extract_rows(t, ex.PLAIN_MONTHLY_KINDS)
     return yoy(rows, ["file_id", "field"]).select("file_id", "field", "date", "value", "change")
 
 
 def inflation(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Twelve-month CPI change with and without housing, per CPI extract, from report start."""
     t = inputs(spark, data)
-    rows = ex.dated_fields(t.extract_files, t.extract_lines, ["cpi"], CPI_NAMES)
+    rows = dated_extract_rows(t, ["cpi"], CPI_NAMES)
     changed = yoy(rows, ["file_id", "field"])
     return _since(changed, as_of).select("file_id", "date", "name", F.col("change").alias("value"))
 
@@ -65,7 +65,7 @@ def inflation(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> Data
 def sector_wage_index(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Private and public wage indices per extract, rebased to 100 at report start."""
     t = inputs(spark, data)
-    rows = ex.dated_fields(t.extract_files, t.extract_lines, ["sector_wages"], SECTOR_WAGE_NAMES)
+    rows = dated_extract_rows(t, ["sector_wages"], SECTOR_WAGE_NAMES)
     rebased = rebase(_since(rows, as_of), ["file_id", "field"])
     return rebased.where(F.col("value").isNotNull()).select("file_id", "date", "name", "value")
 
@@ -83,10 +83,14 @@ def wage_months(wage_indices: DataFrame) -> DataFrame:
     return picked.select("group_id", "date", "r.median_wage", "r.trend", "r.purchasing_power")
 
 
+def _wage_months(t) -> DataFrame:
+    return t.overrides[WAGE_MONTHS] if WAGE_MONTHS in t.overrides else wage_months(t.wage_indices)
+
+
 def seasonal_adjust(spark: SparkSession, data) -> DataFrame:
     """STL decomposition of every wage group's median wage over its whole history."""
     t = inputs(spark, data)
-    return seasonal.seasonal_adjust(wage_months(t.wage_indices), "group_id", "median_wage")
+    return seasonal.seasonal_adjust(_wage_months(t), "group_id", "median_wage")
 
 
 def flag_anomalies(spark: SparkSession, data) -> DataFrame:
@@ -115,14 +119,14 @@ def wage_index(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> Dat
 def rebase_index(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Median wage of every group rebased to 100 at report start, not seasonally adjusted."""
     t = inputs(spark, data)
-    w = _since(wage_months(t.wage_indices), as_of)
+    w = _since(_wage_months(t), as_of)
     return rebase(w, ["group_id"], "median_wage", "value").select("group_id", "date", "value")
 
 
 def purchasing_power(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Stored purchasing-power trend per group, rebased to 100 at report start."""
     t = inputs(spark, data)
-    w = _since(wage_months(t.wage_indices), as_of)
+    w = _since(_wage_months(t), as_of)
     return rebase(w, ["group_id"], "trend", "value").select(
         "group_id", "date", F.lit(PURCHASING_POWER_NAME).alias("name"), "value"
     )
@@ -134,14 +138,14 @@ def purchasing_power(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF)
 def labour_slack(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Published slack rate per extract, in percent as published, from report start."""
     t = inputs(spark, data)
-    rows = ex.dated_fields(t.extract_files, t.extract_lines, ["slack"])
+    rows = dated_extract_rows(t, ["slack"])
     return _since(rows, as_of).select("file_id", "date", F.lit(SLACK_NAME).alias("name"), "value")
 
 
 def working_hours(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Weekly hours of both sexes together per extract, from report start."""
     t = inputs(spark, data)
-    rows = ex.dated_fields(t.extract_files, t.extract_lines, ["hours"]).where(F.col("sex") == ALL_SEXES)
+    rows = dated_extract_rows(t, ["hours"]).where(F.col("sex") == ALL_SEXES)
     return _since(rows, as_of).select(
         "file_id", "date", (F.col("value") / F.lit(HOURS_SCALE)).alias("vinnustundir")
     )
@@ -150,24 +154,22 @@ def working_hours(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) ->
 def visitor_counts(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Icelandic and foreign travellers per extract and month, from report start."""
     t = inputs(spark, data)
-    rows = ex.dated_fields(t.extract_files, t.extract_lines, ["visitors"], VISITOR_NAMES)
+    rows = dated_extract_rows(t, ["visitors"], VISITOR_NAMES)
     return _since(rows, as_of).select("file_id", "date", "name", "value")
 
 
 def overnight_stays(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Overnight stays per extract and month; non-numeric values dropped."""
     t = inputs(spark, data)
-    rows = ex.dated_fields(t.extract_files, t.extract_lines, ["stays"]).where(F.col("value").isNotNull())
+    rows = dated_extract_rows(t, ["stays"]).where(F.col("value").isNotNull())
     return _since(rows, as_of).select("file_id", "date", F.lit(STAYS_NAME).alias("name"), "value")
 
 
 # --- unemployment ----------------------------------------------------------
 
 
-def _labour_force(files: DataFrame, lines: DataFrame) -> DataFrame:
-    p = ex.parsed_lines(files, lines, ["labour_force"], valid_only=True).where(
-        F.col("counted") & F.col("date").isNotNull()
-    )
+def _labour_force(t) -> DataFrame:
+    p = counted_extract_lines(t, ["labour_force"]).where(F.col("date").isNotNull())
     return p.select(
         "file_id", "area", "date", F.col("values")[0].alias("population"), F.col("values")[1].alias("unemployed")
     )
@@ -176,7 +178,7 @@ def _labour_force(files: DataFrame, lines: DataFrame) -> DataFrame:
 def office_unemployment_rate(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Unemployed over population per labour-force extract, from report start."""
     t = inputs(spark, data)
-    lf = _since(_labour_force(t.extract_files, t.extract_lines), as_of)
+    lf = _since(_labour_force(t), as_of)
     return lf.select(
         "file_id", "date", "population", "unemployed",
         F.try_divide(F.col("unemployed"), F.col("population")).alias("rate"),
@@ -199,7 +201,7 @@ def unemployment(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> D
     registered count gives a NULL share.
     """
     t = inputs(spark, data)
-    lf = _since(_labour_force(t.extract_files, t.extract_lines), as_of)
+    lf = _since(_labour_force(t), as_of)
     reg = registered_unemployment_series(spark, t)
     joined = lf.join(reg, ["area", "date"], "left")
     wide = joined.select(

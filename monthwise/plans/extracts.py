@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from monthwise.plans.inputs import inputs
+from monthwise.plans.inputs import counted_extract_lines, dated_extract_rows, inputs
 from monthwise.sources import extracts as ex
 
 
@@ -48,21 +48,19 @@ def month_name_date(spark: SparkSession, data) -> DataFrame:
 def to_long(spark: SparkSession, data) -> DataFrame:
     """Monthly extracts without a sex breakdown as ``file_id, date, field, name, value``."""
     t = inputs(spark, data)
-    rows = ex.dated_fields(t.extract_files, t.extract_lines, ex.PLAIN_MONTHLY_KINDS)
+    rows = dated_extract_rows(t, ex.PLAIN_MONTHLY_KINDS)
     names = ex.field_headers(t.extract_files, t.extract_lines, ex.PLAIN_MONTHLY_KINDS)
     return rows.join(names, ["file_id", "field"], "left").select("file_id", "date", "field", "name", "value")
 
 
 def private_sector_employment(spark: SparkSession, data) -> DataFrame:
     """Private-sector employment (total minus public) per extract, month and sex."""
-    t = inputs(spark, data)
-    return private_sector_from(t.extract_files, t.extract_lines)
+    return private_sector_from(inputs(spark, data))
 
 
-def private_sector_from(files: DataFrame, lines: DataFrame) -> DataFrame:
-    lines_ = ex.parsed_lines(files, lines, ["employment"], valid_only=True).where(
-        F.col("counted") & F.col("date").isNotNull()
-    )
+def private_sector_from(t) -> DataFrame:
+    """Total minus public-sector employment per employment extract line."""
+    lines_ = counted_extract_lines(t, ["employment"]).where(F.col("date").isNotNull())
     total = F.col("values")[0]
     public = F.col("values")[1]
     return lines_.select("file_id", "date", F.col("sex").alias("kyn"), (total - public).alias("almenni"))

@@ -69,7 +69,7 @@ def _market_share(adjusted: DataFrame, extracts: DataFrame, employment: DataFram
 
 def _employment_extracts(t) -> DataFrame:
     files = t.extract_files.where(F.col("kind") == "employment")
-    return files, private_sector_from(files, t.extract_lines)
+    return files, private_sector_from(t)
 
 
 def _foreign(snapshot: DataFrame) -> DataFrame:
@@ -91,8 +91,10 @@ def _window(as_of: dt.date):
 def member_market_share(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Lag-adjusted paying members per month and sex over private-sector employment."""
     t = inputs(spark, data)
-    snap = member_snapshot(t.contributions, t.members, *_window(as_of))
-    return _market_share_from(snap, t, as_of)
+    start, end = _window(as_of)
+    adjusted = mem.member_count_adjusted(t.contributions, t.members, t.lag_factors, as_of, start, end)
+    files, employment = _employment_extracts(t)
+    return _market_share(adjusted, files.select("file_id"), employment)
 
 
 def _market_share_from(snap: DataFrame, t, as_of: dt.date) -> DataFrame:
@@ -103,8 +105,8 @@ def _market_share_from(snap: DataFrame, t, as_of: dt.date) -> DataFrame:
 def foreign_share(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Foreign citizens among paying members of known citizenship, per settled month."""
     t = inputs(spark, data)
-    snap = member_snapshot(t.contributions, t.members, *_window(as_of))
-    return _foreign(snap)
+    keys = mem.member_months(t.contributions, *_window(as_of)).select("member_id", "date")
+    return mem.citizenship_shares(mem.with_member_attributes(keys, t.members, "citizenship"))
 
 
 def age_distribution(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -13,7 +13,8 @@ from monthwise.functions.labels import format_percent, join_label
 from monthwise.functions.periods import DEFAULT_AS_OF, report_end, report_start
 from monthwise.operators.series import union_series
 from monthwise.plans import economy, membership, rates
-from monthwise.plans.inputs import Inputs, inputs
+from monthwise.plans.inputs import COUNTED_LINES, WAGE_MONTHS, Inputs, inputs
+from monthwise.sources import extracts as ex
 from monthwise.sources.bundle import read_bundle_table, write_bundle_table
 
 # The twelve indicators of the monthly run, in report order.
@@ -86,12 +87,28 @@ def _membership_tables(spark: SparkSession, t: Inputs, as_of: dt.date) -> dict[s
     }
 
 
-def indicator_tables(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF,
-                     shared_snapshot: bool = False) -> dict[str, DataFrame]:
-    """All twelve indicators for one as_of, keyed by name (lazy DataFrames)."""
+def shared_inputs(spark: SparkSession, data) -> Inputs:
+    """Inputs with the parsed extract lines and the wage months materialised once.
+
+    Every extract indicator of a run then starts from one checkpointed parse
+    instead of scanning and parsing the line table again.
+    """
     t = inputs(spark, data)
+    counted = ex.counted_lines(t.extract_files, t.extract_lines).checkpoint(eager=True)
+    months = economy.wage_months(t.wage_indices).checkpoint(eager=True)
+    return t.with_tables(**{COUNTED_LINES: counted, WAGE_MONTHS: months})
+
+
+def indicator_tables(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF,
+                     shared: bool = True) -> dict[str, DataFrame]:
+    """All twelve indicators for one as_of, keyed by name.
+
+    With ``shared`` the extract parse, the wage months and the member
+    snapshot are each computed once for the whole run.
+    """
+    t = shared_inputs(spark, data) if shared else inputs(spark, data)
     tables = {name: fn(spark, t, as_of) for name, fn in INDICATORS.items()}
-    if shared_snapshot:
+    if shared:
         tables.update(_membership_tables(spark, t, as_of))
     return tables
 
@@ -111,7 +128,7 @@ def indicator_bundle(spark: SparkSession, data, root: str, as_of: dt.date = DEFA
     Returns one row per stored table with its row count.  A rerun on the same
     inputs replaces every table with identical content.
     """
-    return _store(spark, indicator_tables(spark, data, as_of, shared_snapshot=True), root)
+    return _store(spark, indicator_tables(spark, data, as_of), root)
 
 
 def membership_indicators(spark: SparkSession, data, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -126,7 +143,7 @@ def bundle_reload(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def long_indicators(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """All long-form indicators stacked by column name, tagged with indicator and source."""
-    t = inputs(spark, data)
+    t = shared_inputs(spark, data)
     parts = []
     for name in LONG_INDICATORS:
         df = INDICATORS[name](spark, t, as_of)

@@ -114,12 +114,12 @@ def line_date(kind: Column, fields: Column) -> Column:
     ).otherwise(parse_period(field(fields, 1)))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty lines with their fields: ``file_id, line_no, fields``."""
+def split_lines(lines: DataFrame, keep=()) -> DataFrame:
+    """Non-empty lines with their fields: ``file_id, line_no, fields`` (plus ``keep`` columns)."""
     return (
-        lines.select("file_id", "line_no", line_text(F.col("line"), F.col("line_no")).alias("text"))
+        lines.select("file_id", "line_no", *keep, line_text(F.col("line"), F.col("line_no")).alias("text"))
         .where(F.col("text") != "")
-        .select("file_id", "line_no", split_fields(F.col("text")).alias("fields"))
+        .select("file_id", "line_no", *keep, split_fields(F.col("text")).alias("fields"))
     )
 
 
@@ -152,7 +152,12 @@ def parsed_lines(files: DataFrame, lines: DataFrame, kinds=None, valid_only: boo
     )
     if valid_only:
         per_file = per_file.where("header_ok")
-    data = split_lines(lines.where(F.col("line_no") > 1)).join(per_file, "file_id")
+    # Join first, so lines of other kinds (and rejected files) are dropped
+    # before any per-line text work.
+    data = split_lines(
+        lines.where(F.col("line_no") > 1).select("file_id", "line_no", "line").join(per_file, "file_id"),
+        keep=("kind", "area", "header_ok", "n_header"),
+    )
     positions = _layout_lookup(F.col("kind"), "numeric")
     sex_pos = _layout_lookup(F.col("kind"), "sex")
     typed = data.select(
@@ -173,15 +178,20 @@ def parsed_lines(files: DataFrame, lines: DataFrame, kinds=None, valid_only: boo
     )
 
 
-def ingest_extracts(files: DataFrame, lines: DataFrame, kinds=None) -> DataFrame:
-    """Typed rows of every landed extract whose header fits its kind.
+COUNTED_COLUMNS = ["file_id", "kind", "area", "line_no", "date", "sex", "values"]
 
-    One row per counted data line and numeric field: ``file_id, kind, area,
-    line_no, date, sex, field, value``.  ``field`` is the rank of the numeric
-    field in the kind's layout (1 or 2).  Files whose header field count
-    differs from the layout are rejected whole; see :func:`extract_quality`.
+
+def counted_lines(files: DataFrame, lines: DataFrame, kinds=None) -> DataFrame:
+    """Counted data lines of accepted files, numeric fields as an array.
+
+    ``file_id, kind, area, line_no, date, sex, values``: the one parsed form
+    every extract indicator starts from.
     """
-    p = parsed_lines(files, lines, kinds, valid_only=True).where(F.col("counted"))
+    return parsed_lines(files, lines, kinds, valid_only=True).where(F.col("counted")).select(*COUNTED_COLUMNS)
+
+
+def rows_from_counted(p: DataFrame) -> DataFrame:
+    """One row per numeric field of counted lines (the ingest row form)."""
     return p.select(
         "file_id", "kind", "area", "line_no", "date", "sex", F.posexplode("values").alias("pos", "value")
     ).select(
@@ -196,6 +206,24 @@ def ingest_extracts(files: DataFrame, lines: DataFrame, kinds=None) -> DataFrame
     )
 
 
+def ingest_extracts(files: DataFrame, lines: DataFrame, kinds=None) -> DataFrame:
+    """Typed rows of every landed extract whose header fits its kind.
+
+    One row per counted data line and numeric field: ``file_id, kind, area,
+    line_no, date, sex, field, value``.  ``field`` is the rank of the numeric
+    field in the kind's layout (1 or 2).  Files whose header field count
+    differs from the layout are rejected whole; see :func:`extract_quality`.
+    """
+    return rows_from_counted(counted_lines(files, lines, kinds))
+
+
+def name_fields(rows: DataFrame, names: dict[int, str]) -> DataFrame:
+    """Adds ``name`` for the numeric field numbers in ``names``."""
+    return rows.withColumn(
+        "name", F.try_element_at(_kind_map({k: F.lit(v) for k, v in names.items()}), F.col("field"))
+    )
+
+
 def dated_fields(files: DataFrame, lines: DataFrame, kinds, names: dict[int, str] | None = None) -> DataFrame:
     """Ingested rows of some kinds that carry a date, optionally named by field."""
     out = ingest_extracts(files, lines, kinds).where(F.col("date").isNotNull())

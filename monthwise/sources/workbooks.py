@@ -42,7 +42,7 @@ def parse_range(rng: str) -> tuple[int, int, int, int]:
 
 def cell_column(cell_ref: Column) -> Column:
     """Column number of a cell reference such as ``XO8`` (639)."""
-    letters = F.regexp_extract(cell_ref, r"^([A-Z]+)[0-9]+$", 1)
+    letters = F.regexp_extract(cell_ref, r"^([A-Z]+)[0-9]+\z", 1)
     return F.when(
         letters != "",
         F.aggregate(
@@ -55,7 +55,7 @@ def cell_column(cell_ref: Column) -> Column:
 
 def cell_row(cell_ref: Column) -> Column:
     """Row number of a cell reference."""
-    return F.regexp_extract(cell_ref, r"^[A-Z]+([0-9]+)$", 1).try_cast("bigint")
+    return F.regexp_extract(cell_ref, r"^[A-Z]+([0-9]+)\z", 1).try_cast("bigint")
 
 
 def read_sheet_range(cells: DataFrame, sheet: int = DEFAULT_SHEET, rng: str = DEFAULT_RANGE) -> DataFrame:

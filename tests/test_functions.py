@@ -43,7 +43,8 @@ def test_report_window():
 
 def test_period_text_bounds_keep_every_valid_month(spark):
     start, end = dt.date(2021, 1, 1), dt.date(2026, 10, 1)
-    texts = ["202012", "202101", "202101 ", "202610", "202611", "2021-05", "202700", "2026"]
+    # 20269 is September 2026 with an unpadded month: inside the window
+    texts = ["202012", "202101", "202101 ", "202610", "20269", "202611", "2021-05", "202700", "2026", "20211"]
     df = spark.createDataFrame([(t,) for t in texts], "period string")
     kept = {r[0] for r in df.where(periods.period_text_bounds(start, end)).collect()}
     by_date = {
@@ -52,8 +53,17 @@ def test_period_text_bounds_keep_every_valid_month(spark):
         .where(F.col("d").between(start, end))
         .collect()
     }
+    assert "20269" in by_date and "20211" in by_date
     assert by_date <= kept
-    assert "202012" not in kept and "202611" not in kept
+    assert "202012" not in kept and "202700" not in kept
+
+
+def test_parsers_reject_trailing_line_breaks(spark):
+    assert _eval(spark, ["2020M3\r", "202003\n", "2020-03\n"], periods.parse_period)[0] is None
+    # only characters 1-6 matter here, as with a trailing space
+    assert _eval(spark, ["202003\n", "20203\n"], periods.parse_yyyymm) == [dt.date(2020, 3, 1), None]
+    assert _eval(spark, ["2020-03\n"], periods.parse_year_month) == [None]
+    assert _eval(spark, ["385\r"], text.parse_decimal_comma) == [None]
 
 
 def test_parse_decimal_comma(spark):
