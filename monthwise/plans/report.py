@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from monthwise.functions.labels import format_percent, join_label
 from monthwise.functions.periods import DEFAULT_AS_OF, report_end, report_start
 from monthwise.operators.series import union_series
+from monthwise.operators.tables import sort_series
 from monthwise.plans import economy, membership, rates
 from monthwise.plans.inputs import COUNTED_LINES, WAGE_MONTHS, Inputs, inputs
 from monthwise.sources import extracts as ex
@@ -58,6 +59,22 @@ PANELS = [
 ]
 _SOURCE_COLUMNS = ("file_id", "source_id", "group_id")
 
+# Row order of the stored tables: date first, then the series keys.
+STORED_ORDER = {
+    "inflation": ("date", "name", "file_id"),
+    "wage_index": ("date", "name", "source_id"),
+    "purchasing_power": ("date", "group_id"),
+    "labour_slack": ("date", "file_id"),
+    "working_hours": ("date", "file_id"),
+    "member_market_share": ("date", "kyn", "sex", "file_id"),
+    "foreign_share": ("date",),
+    "age_distribution": ("date", "aldurshopur"),
+    "visitor_counts": ("date", "name", "file_id"),
+    "overnight_stays": ("date", "file_id"),
+    "unemployment": ("date", "name", "file_id"),
+    "policy_rates": ("date", "land", "country", "policy_rate"),
+}
+
 
 def _source_id(df: DataFrame):
     for c in _SOURCE_COLUMNS:
@@ -116,6 +133,8 @@ def indicator_tables(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF,
 def _store(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
     counts = []
     for name, df in tables.items():
+        if name in STORED_ORDER:
+            df = sort_series(df, *STORED_ORDER[name])
         write_bundle_table(df, root, name)
         counts.append((name, read_bundle_table(spark, root, name).count()))
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])

@@ -328,3 +328,34 @@ def field_headers(files: DataFrame, lines: DataFrame, kinds) -> DataFrame:
             F.transform(_layout_lookup(F.col("kind"), "numeric"), lambda p: field(F.col("header"), p))
         ).alias("pos", "name"),
     ).select("file_id", (F.col("pos") + 1).cast("int").alias("field"), "name")
+
+
+# --- landed CSV files -----------------------------------------------------------
+
+DEFAULT_PATH_PATTERN = r"/([a-z_]+)/([A-Za-z0-9]+)/[^/]+\z"
+
+
+def read_landed_extracts(spark, paths, path_pattern: str = DEFAULT_PATH_PATTERN):
+    """Landed extract CSV files as the ``(files, lines)`` pair the parser reads.
+
+    Each file is read whole (an extract is a few kilobytes to megabytes) and
+    split into physical lines, keeping the ``\\r`` of ``\\r\\n`` ends and a
+    leading byte-order mark for the parser to handle.  ``file_id`` is a hash
+    of the path; ``kind`` and ``area`` come from groups 1 and 2 of
+    ``path_pattern`` (``.../<kind>/<area>/<file>`` by default).
+    """
+    raw = spark.read.text(paths, wholetext=True).select(
+        F.input_file_name().alias("path"), F.col("value").alias("text")
+    )
+    files = raw.select(
+        F.xxhash64("path").alias("file_id"),
+        F.regexp_extract("path", path_pattern, 1).alias("kind"),
+        F.regexp_extract("path", path_pattern, 2).alias("area"),
+        F.col("path").alias("source_url"),
+        "text",
+    )
+    split = F.split(F.regexp_replace("text", r"\n\z", ""), "\n", -1)
+    lines = files.select("file_id", F.posexplode(split).alias("pos", "line")).select(
+        "file_id", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
+    )
+    return files.drop("text"), lines

@@ -10,10 +10,20 @@ most (rows x columns) cells, so the per-workbook ordering window is bounded.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import re
+import sys
+import zipfile
+from xml.etree import ElementTree
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The workbook reader runs inside tasks; ship it with the task by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from monthwise.functions.text import parse_plain_decimal
 
@@ -116,3 +126,79 @@ def registered_series(cells: DataFrame, chosen: DataFrame, sheet: int = DEFAULT_
     wanted = cells.join(chosen.select("workbook_id").distinct(), "workbook_id", "left_semi")
     dated = assign_months(flatten_cells(wanted, sheet, rng))
     return dated.join(chosen, "workbook_id").select("area", "date", F.col("value").alias("registered"))
+
+
+# --- landed .xlsx files -----------------------------------------------------------
+
+_MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_DOC_REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+_PKG_REL = "http://schemas.openxmlformats.org/package/2006/relationships"
+
+CELL_SCHEMA = T.StructType(
+    [
+        T.StructField("source_url", T.StringType()),
+        T.StructField("sheet_no", T.IntegerType()),
+        T.StructField("cell_ref", T.StringType()),
+        T.StructField("value", T.StringType()),
+    ]
+)
+
+
+def _text_of(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_MAIN}}}t"))
+
+
+def xlsx_cells(content: bytes) -> list[tuple[int, str, str]]:
+    """Non-empty cells of every sheet of one workbook: ``(sheet position, cell_ref, value)``.
+
+    Sheet positions follow the workbook's sheet list, resolved to sheet parts
+    through its relationships.  Shared and inline strings are resolved;
+    numbers and other values are kept as stored text.
+    """
+    out = []
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text_of(si) for si in root.findall(f"{{{_MAIN}}}si")]
+        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.findall(f"{{{_PKG_REL}}}Relationship")}
+        sheets = book.find(f"{{{_MAIN}}}sheets")
+        for pos, sheet in enumerate(sheets.findall(f"{{{_MAIN}}}sheet") if sheets is not None else [], 1):
+            target = targets.get(sheet.get(f"{{{_DOC_REL}}}id"), "")
+            part = target.lstrip("/") if target.startswith("/") else "xl/" + target
+            if part not in names:
+                continue
+            for c in ElementTree.fromstring(z.read(part)).iter(f"{{{_MAIN}}}c"):
+                kind, v = c.get("t"), c.find(f"{{{_MAIN}}}v")
+                if kind == "s":
+                    value = shared[int(v.text)] if v is not None and v.text is not None else None
+                elif kind == "inlineStr":
+                    node = c.find(f"{{{_MAIN}}}is")
+                    value = _text_of(node) if node is not None else None
+                else:
+                    value = v.text if v is not None else None
+                if value:
+                    out.append((pos, c.get("r"), value))
+    return out
+
+
+def _cells_of_files(batches):
+    for pdf in batches:
+        rows = []
+        for path, content in zip(pdf["path"], pdf["content"]):
+            rows.extend((path, pos, ref, value) for pos, ref, value in xlsx_cells(bytes(content)))
+        yield pd.DataFrame(rows, columns=["source_url", "sheet_no", "cell_ref", "value"])
+
+
+def read_xlsx_cells(spark, paths, glob: str = "*.xlsx") -> DataFrame:
+    """Landed workbook files as the cell table (``workbook_id`` is a hash of the path).
+
+    Each file is decoded in one task, so the read spreads over files; a
+    workbook is a bounded unit (one file), never a whole folder in one task.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths).select("path", "content")
+    cells = files.mapInPandas(_cells_of_files, CELL_SCHEMA)
+    return cells.select(F.xxhash64("source_url").alias("workbook_id"), "source_url", "sheet_no", "cell_ref", "value")
