@@ -19,6 +19,7 @@ from monthwise.functions import periods as per
 from monthwise.functions.periods import DEFAULT_AS_OF, report_end, report_start
 from monthwise.operators import membership as mem
 from monthwise.operators.series import to_wide as widen
+from monthwise.operators.skew import balanced_left_join
 from monthwise.plans.extracts import EXTRACT_ROWS_CTE, private_sector_from
 from monthwise.plans.inputs import inputs
 
@@ -158,14 +159,16 @@ def headcount_by_citizenship(spark: SparkSession, data) -> DataFrame:
 def member_fact_enriched(spark: SparkSession, data) -> DataFrame:
     """Paying contribution rows with the member's stored sex and citizenship.
 
-    The hot placeholder member makes this a skewed join on ``member_id``;
-    adaptive execution splits the oversized partition of the fact side.
+    This joins every fact row, so the hot placeholder member would make a
+    plain join on ``member_id`` skewed; hot keys are salted (see
+    :mod:`monthwise.operators.skew`).
     """
     t = inputs(spark, data)
     c = t.contributions.where(F.col("status").isin(*mem.PAYING_STATUSES)).select(
         "member_id", "period", "status", "age", "employer_id", "received_at"
     )
-    return mem.with_member_attributes(c, t.members, "sex", "citizenship")
+    joined = balanced_left_join(c, t.members.select("member_id", "sex", "citizenship"), "member_id")
+    return joined.select("member_id", "period", "status", "age", "employer_id", "received_at", "sex", "citizenship")
 
 
 def approx_headcount(spark: SparkSession, data, rsd: float = 0.01) -> DataFrame:

@@ -97,3 +97,18 @@ def test_window_predicate_reaches_scan(spark, data_root):
     plan = plans.foreign_share(spark, t)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "In(status" in plan and "GreaterThanOrEqual(period" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_balanced_join_equals_plain_join(spark, data_root):
+    from monthwise.operators.skew import balanced_left_join, hot_keys
+
+    c = spark.read.parquet(f"{data_root}/sf0.01/contributions.parquet")
+    m = spark.read.parquet(f"{data_root}/sf0.01/members.parquet").select("member_id", "sex", "citizenship")
+    hot = hot_keys(c, "member_id", 32).collect()
+    # the placeholder member holds about a tenth of the rows, over three 1/32 shares
+    assert [r.member_id for r in hot] == [34359738368] and hot[0].salts > 1
+    plain = c.join(m, "member_id", "left")
+    cols = plain.columns
+    from tests.compare import diff
+
+    assert diff(balanced_left_join(c, m, "member_id", 32).select(*cols).toPandas(), plain.toPandas()) is None
