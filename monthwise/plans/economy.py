@@ -213,7 +213,7 @@ def unemployment(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> D
     return wide.unpivot(["file_id", "date"], [OFFICE_NAME, REGISTERED_NAME], "name", "value")
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- the same results in SQL (DuckDB) -----------------------------------------
 # Independent statements of the extract indicators at the default as_of
 # (report start 2021-01-01), used by the tests.
 

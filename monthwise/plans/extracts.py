@@ -66,7 +66,7 @@ def private_sector_from(t) -> DataFrame:
     return lines_.select("file_id", "date", F.col("sex").alias("kyn"), (total - public).alias("almenni"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- the same results in SQL (DuckDB) -----------------------------------------
 # Independent statements of what the extract jobs return, used by the tests.
 # Tables are views named after the inputs.
 

@@ -211,7 +211,7 @@ def recode_sex(spark: SparkSession, data) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- the same results in SQL (DuckDB) -----------------------------------------
 # Independent statements of the membership jobs at the default as_of
 # (window 2021-01-01 to 2026-10-01, as_of 2026-12-15), used by the tests.
 

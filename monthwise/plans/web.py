@@ -39,7 +39,7 @@ def assign_months(spark: SparkSession, data) -> DataFrame:
     return workbooks.assign_months(workbooks.flatten_cells(inputs(spark, data).workbook_cells))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- the same results in SQL (DuckDB) -----------------------------------------
 # Independent statements of the workbook jobs for sheet 5, range D6:XO8.
 
 SHEET_RANGE_CTE = r"""

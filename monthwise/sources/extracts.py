@@ -224,16 +224,6 @@ def name_fields(rows: DataFrame, names: dict[int, str]) -> DataFrame:
     )
 
 
-def dated_fields(files: DataFrame, lines: DataFrame, kinds, names: dict[int, str] | None = None) -> DataFrame:
-    """Ingested rows of some kinds that carry a date, optionally named by field."""
-    out = ingest_extracts(files, lines, kinds).where(F.col("date").isNotNull())
-    if names:
-        out = out.withColumn(
-            "name", F.try_element_at(_kind_map({k: F.lit(v) for k, v in names.items()}), F.col("field"))
-        )
-    return out
-
-
 def extract_quality(files: DataFrame, lines: DataFrame) -> DataFrame:
     """One validation row per landed extract.
 
