@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.labels import (
@@ -194,3 +194,39 @@ def approx_band_counts(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("date", "aldurshopur")
         .agg(F.approx_count_distinct("member_id", rsd).cast("double").alias("estimate"))
     )
+
+
+def fitted_lag_factors(member_months_df: DataFrame, as_of: dt.date, horizon_days: int = 730,
+                       max_days: int = 450) -> DataFrame:
+    """Reporting-lag multipliers estimated from when member-months were first reported.
+
+    Only months that started at least ``horizon_days`` before as_of count
+    (their reports are taken as complete).  A member-month's delay is the
+    days from the month's start to its first report.  For age ``d`` the
+    multiplier is all member-months of those months over the ones reported
+    within ``d`` days: the factor that scales a month seen at age ``d`` up to
+    its final count.  The delay histogram is aggregated before the running
+    sum, so the final window sees at most ``max_days + 1`` rows.
+
+    Columns: ``days_since, known, members, months, multiplier``.
+    """
+    cutoff = as_of - dt.timedelta(days=horizon_days)
+    mm = member_months_df.where(F.col("date") <= F.lit(cutoff))
+    delay = F.greatest(F.lit(0), F.datediff(F.to_date("first_received"), F.col("date")))
+    hist = mm.select(F.least(delay, F.lit(max_days + 1)).alias("delay"), "date").groupBy("delay").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    totals = mm.agg(F.count(F.lit(1)).alias("members"), F.count_distinct("date").alias("months"))
+    days = member_months_df.sparkSession.range(0, max_days + 1).select(F.col("id").cast("int").alias("days_since"))
+    per_day = days.join(hist, days["days_since"] == hist["delay"], "left").select(
+        "days_since", F.coalesce(F.col("n"), F.lit(0)).alias("n")
+    )
+    running = Window.orderBy("days_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = per_day.select("days_since", F.sum("n").over(running).alias("known"))
+    return known.crossJoin(totals).select(
+        "days_since",
+        "known",
+        "members",
+        F.col("months").cast("int").alias("months"),
+        F.try_divide(F.col("members").cast("double"), F.col("known")).alias("multiplier"),
+    )

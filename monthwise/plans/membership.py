@@ -139,6 +139,17 @@ def adjust_reporting_lag(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_
     )
 
 
+def lag_factor_fit(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF,
+                   horizon_days: int = 730, max_days: int = 450) -> DataFrame:
+    """Reporting-lag multipliers re-estimated from the arrival times of paying reports.
+
+    A fresh estimate of the stored ``lag_factors`` from months old enough to
+    be complete, for comparison with the factors in use.
+    """
+    mm = mem.member_months(inputs(spark, data).contributions)
+    return mem.fitted_lag_factors(mm, as_of, horizon_days, max_days)
+
+
 def paying_member_months(spark: SparkSession, data) -> DataFrame:
     """Distinct paying member-months with their row count and first arrival."""
     return mem.member_months(inputs(spark, data).contributions)
@@ -341,3 +352,19 @@ SELECT x.file_id, a.date, a.sex, a.kyn, a.fjoldi, e.almenni, a.fjoldi / NULLIF(e
 FROM extracts x CROSS JOIN adjusted a
 LEFT JOIN employment e ON e.file_id = x.file_id AND e.date = a.date AND e.kyn = a.kyn
 """
+
+LAG_FACTOR_FIT_SQL = "WITH " + PAYING_ROWS_CTE + """,
+member_months AS (SELECT member_id, date, min(received_at) AS first_received FROM valid GROUP BY ALL),
+complete AS (SELECT * FROM member_months WHERE date <= DATE '2024-12-15'),
+hist AS (
+  SELECT least(greatest(0, date_diff('day', date, CAST(first_received AS DATE))), 451) AS delay, count(*) AS n
+  FROM complete GROUP BY 1
+),
+days AS (SELECT CAST(range AS INTEGER) AS days_since FROM range(0, 451)),
+per_day AS (SELECT d.days_since, coalesce(h.n, 0) AS n FROM days d LEFT JOIN hist h ON h.delay = d.days_since),
+known AS (SELECT days_since, sum(n) OVER (ORDER BY days_since) AS known FROM per_day),
+totals AS (SELECT count(*) AS members, count(DISTINCT date) AS months FROM complete)
+SELECT days_since, CAST(known AS BIGINT) AS known, members, CAST(months AS INTEGER) AS months,
+       CAST(members AS DOUBLE) / NULLIF(known, 0) AS multiplier
+FROM known, totals
+"""

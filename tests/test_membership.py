@@ -112,3 +112,24 @@ def test_balanced_join_equals_plain_join(spark, data_root):
     from tests.compare import diff
 
     assert diff(balanced_left_join(c, m, "member_id", 32).select(*cols).toPandas(), plain.toPandas()) is None
+
+
+def test_lag_factor_fit_against_brute_force(spark, data_root):
+    import pandas as pd
+
+    d = f"{data_root}/sf0.01"
+    got = {r.days_since: r for r in plans.lag_factor_fit(spark, d, dt.date(2026, 12, 15), 730, 450).collect()}
+    mm = mem.member_months(spark.read.parquet(f"{d}/contributions.parquet")).toPandas()
+    mm = mm[pd.to_datetime(mm["date"]) <= pd.Timestamp(2026, 12, 15) - pd.Timedelta(days=730)]
+    delay = (pd.to_datetime(mm["first_received"]).dt.normalize() - pd.to_datetime(mm["date"])).dt.days.clip(lower=0)
+    total = len(mm)
+    for day in (0, 10, 40, 100, 450):
+        known = int((delay <= day).sum())
+        assert got[day].known == known and got[day].members == total
+        if known == 0:
+            assert got[day].multiplier is None
+        else:
+            assert abs(got[day].multiplier - total / known) < 1e-12
+    assert got[0].months == mm["date"].nunique()
+    fitted = [got[k].multiplier for k in range(451) if got[k].multiplier is not None]
+    assert all(a >= b for a, b in zip(fitted, fitted[1:])) and fitted[-1] >= 1.0
