@@ -230,3 +230,41 @@ def fitted_lag_factors(member_months_df: DataFrame, as_of: dt.date, horizon_days
         F.col("months").cast("int").alias("months"),
         F.try_divide(F.col("members").cast("double"), F.col("known")).alias("multiplier"),
     )
+
+
+def member_flows(member_months_df: DataFrame) -> DataFrame:
+    """Paying members per month split into continuing, new, returning; and leavers.
+
+    Input: distinct ``(member_id, date)``.  A member-month is *continuing*
+    when the member also paid the month before, *new* when it is the
+    member's first paying month, and *returning* otherwise.  A member who
+    paid in a month but not in the next one *left* in that next month.  The
+    per-member windows see one row per paying month, so even the busiest
+    member id is a short partition.
+
+    Columns: ``date, members, continuing, new, returning, left``.
+    """
+    w = Window.partitionBy("member_id").orderBy("date")
+    mm = member_months_df.select("member_id", "date").select(
+        "member_id",
+        "date",
+        F.lag("date").over(w).alias("prev"),
+        F.lead("date").over(w).alias("next"),
+    )
+    status = (
+        F.when(F.col("prev").isNull(), F.lit("new"))
+        .when(F.col("prev") == F.add_months(F.col("date"), -1), F.lit("continuing"))
+        .otherwise(F.lit("returning"))
+    )
+    present = mm.select("date", status.alias("flow"))
+    gone = mm.where(F.col("next").isNull() | (F.col("next") != F.add_months(F.col("date"), 1))).select(
+        F.add_months(F.col("date"), 1).alias("date"), F.lit("left").alias("flow")
+    )
+    flows = present.unionByName(gone).groupBy("date").agg(
+        F.count_if(F.col("flow") != "left").alias("members"),
+        F.count_if(F.col("flow") == "continuing").alias("continuing"),
+        F.count_if(F.col("flow") == "new").alias("new"),
+        F.count_if(F.col("flow") == "returning").alias("returning"),
+        F.count_if(F.col("flow") == "left").alias("left"),
+    )
+    return flows

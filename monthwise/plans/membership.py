@@ -150,6 +150,17 @@ def lag_factor_fit(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF,
     return mem.fitted_lag_factors(mm, as_of, horizon_days, max_days)
 
 
+def member_flows(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Continuing, new, returning and leaving paying members per settled month.
+
+    Flows look at the whole history (a member's previous paying month may be
+    years back); only the result is cut to the report window.
+    """
+    start, end = _window(as_of)
+    flows = mem.member_flows(mem.member_months(inputs(spark, data).contributions))
+    return flows.where(F.col("date").between(F.lit(start), F.lit(end)))
+
+
 def paying_member_months(spark: SparkSession, data) -> DataFrame:
     """Distinct paying member-months with their row count and first arrival."""
     return mem.member_months(inputs(spark, data).contributions)
@@ -368,3 +379,31 @@ SELECT days_since, CAST(known AS BIGINT) AS known, members, CAST(months AS INTEG
        CAST(members AS DOUBLE) / NULLIF(known, 0) AS multiplier
 FROM known, totals
 """
+
+MEMBER_FLOWS_SQL = "WITH " + PAYING_ROWS_CTE + """,
+mm AS (SELECT DISTINCT member_id, date FROM valid),
+seq AS (
+  SELECT member_id, date,
+         lag(date) OVER (PARTITION BY member_id ORDER BY date) AS prev,
+         lead(date) OVER (PARTITION BY member_id ORDER BY date) AS next
+  FROM mm
+),
+events AS (
+  SELECT date, CASE WHEN prev IS NULL THEN 'new'
+                    WHEN prev = CAST(date - INTERVAL 1 MONTH AS DATE) THEN 'continuing'
+                    ELSE 'returning' END AS flow
+  FROM seq
+  UNION ALL
+  SELECT CAST(date + INTERVAL 1 MONTH AS DATE) AS date, 'left' AS flow
+  FROM seq WHERE next IS NULL OR next <> CAST(date + INTERVAL 1 MONTH AS DATE)
+)
+SELECT date,
+       count(*) FILTER (WHERE flow <> 'left') AS members,
+       count(*) FILTER (WHERE flow = 'continuing') AS continuing,
+       count(*) FILTER (WHERE flow = 'new') AS new,
+       count(*) FILTER (WHERE flow = 'returning') AS returning,
+       count(*) FILTER (WHERE flow = 'left') AS "left"
+FROM events
+WHERE date BETWEEN DATE '2021-01-01' AND DATE '2026-10-01'
+GROUP BY date
+"""

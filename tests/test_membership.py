@@ -133,3 +133,25 @@ def test_lag_factor_fit_against_brute_force(spark, data_root):
     assert got[0].months == mm["date"].nunique()
     fitted = [got[k].multiplier for k in range(451) if got[k].multiplier is not None]
     assert all(a >= b for a, b in zip(fitted, fitted[1:])) and fitted[-1] >= 1.0
+
+
+def test_member_flows_hand_case(spark):
+    keys = spark.createDataFrame(
+        [(1, dt.date(2026, 1, 1)), (1, dt.date(2026, 2, 1)), (1, dt.date(2026, 4, 1)), (2, dt.date(2026, 2, 1))],
+        "member_id long, date date",
+    )
+    got = {r.date: (r.members, r.continuing, r.new, r.returning, r.left) for r in mem.member_flows(keys).collect()}
+    assert got[dt.date(2026, 1, 1)] == (1, 0, 1, 0, 0)
+    assert got[dt.date(2026, 2, 1)] == (2, 1, 1, 0, 0)
+    assert got[dt.date(2026, 3, 1)] == (0, 0, 0, 0, 2)
+    assert got[dt.date(2026, 4, 1)] == (1, 0, 0, 1, 0)
+    assert got[dt.date(2026, 5, 1)] == (0, 0, 0, 0, 1)
+
+
+def test_member_flows_balance(spark, data_root):
+    rows = {r.date: r for r in plans.member_flows(spark, f"{data_root}/sf0.01").collect()}
+    for d, r in rows.items():
+        assert r.members == r.continuing + r.new + r.returning
+        prev = dt.date(d.year - (d.month == 1), (d.month - 2) % 12 + 1, 1)
+        if prev in rows:
+            assert r.continuing == rows[prev].members - r.left
