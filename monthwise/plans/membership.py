@@ -73,12 +73,14 @@ def _employment_extracts(t) -> DataFrame:
     return files, private_sector_from(t)
 
 
-def _foreign(snapshot: DataFrame) -> DataFrame:
+def foreign_share_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """The foreign share from a :func:`member_snapshot` table."""
     mm = snapshot.select("member_id", "date", "citizenship").distinct()
     return mem.citizenship_shares(mm)
 
 
-def _ages(snapshot: DataFrame) -> DataFrame:
+def age_distribution_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """The age distribution from a :func:`member_snapshot` table (already distinct per band)."""
     return snapshot.groupBy("date", "aldurshopur").agg(F.count(F.lit(1)).alias("fjoldi"))
 
 
@@ -98,7 +100,8 @@ def member_market_share(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_O
     return _market_share(adjusted, files.select("file_id"), employment)
 
 
-def _market_share_from(snap: DataFrame, t, as_of: dt.date) -> DataFrame:
+def market_share_from_snapshot(snap: DataFrame, t, as_of: dt.date) -> DataFrame:
+    """The member market share from a :func:`member_snapshot` table and the extracts of ``t``."""
     files, employment = _employment_extracts(t)
     return _market_share(_counts_adjusted(snap, t.lag_factors, as_of), files.select("file_id"), employment)
 

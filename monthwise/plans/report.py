@@ -98,9 +98,9 @@ def _membership_snapshot(spark: SparkSession, t: Inputs, as_of: dt.date) -> Data
 def _membership_tables(spark: SparkSession, t: Inputs, as_of: dt.date) -> dict[str, DataFrame]:
     snap = _membership_snapshot(spark, t, as_of)
     return {
-        "member_market_share": membership._market_share_from(snap, t, as_of),
-        "foreign_share": membership._foreign(snap),
-        "age_distribution": membership._ages(snap),
+        "member_market_share": membership.market_share_from_snapshot(snap, t, as_of),
+        "foreign_share": membership.foreign_share_from_snapshot(snap),
+        "age_distribution": membership.age_distribution_from_snapshot(snap),
     }
 
 
