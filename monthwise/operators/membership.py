@@ -205,29 +205,34 @@ def fitted_lag_factors(member_months_df: DataFrame, as_of: dt.date, horizon_days
     days from the month's start to its first report.  For age ``d`` the
     multiplier is all member-months of those months over the ones reported
     within ``d`` days: the factor that scales a month seen at age ``d`` up to
-    its final count.  The delay histogram is aggregated before the running
-    sum, so the final window sees at most ``max_days + 1`` rows.
+    its final count.  The delay histogram (later delays in one last bucket)
+    is aggregated before the running sums, so the final window sees at most
+    ``max_days + 2`` rows.
 
     Columns: ``days_since, known, members, months, multiplier``.
     """
     cutoff = as_of - dt.timedelta(days=horizon_days)
     mm = member_months_df.where(F.col("date") <= F.lit(cutoff))
+    months = mm.agg(F.count_distinct("date")).first()[0]
     delay = F.greatest(F.lit(0), F.datediff(F.to_date("first_received"), F.col("date")))
-    hist = mm.select(F.least(delay, F.lit(max_days + 1)).alias("delay"), "date").groupBy("delay").agg(
+    hist = mm.select(F.least(delay, F.lit(max_days + 1)).alias("delay")).groupBy("delay").agg(
         F.count(F.lit(1)).alias("n")
     )
-    totals = mm.agg(F.count(F.lit(1)).alias("members"), F.count_distinct("date").alias("months"))
-    days = member_months_df.sparkSession.range(0, max_days + 1).select(F.col("id").cast("int").alias("days_since"))
+    days = member_months_df.sparkSession.range(0, max_days + 2).select(F.col("id").cast("int").alias("days_since"))
     per_day = days.join(hist, days["days_since"] == hist["delay"], "left").select(
         "days_since", F.coalesce(F.col("n"), F.lit(0)).alias("n")
     )
-    running = Window.orderBy("days_since").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = per_day.select("days_since", F.sum("n").over(running).alias("known"))
-    return known.crossJoin(totals).select(
+    ordered = Window.orderBy("days_since")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = per_day.select(
+        "days_since", F.sum("n").over(running).alias("known"), F.sum("n").over(whole).alias("members")
+    ).where(F.col("days_since") <= max_days)
+    return known.select(
         "days_since",
         "known",
         "members",
-        F.col("months").cast("int").alias("months"),
+        F.lit(months).cast("int").alias("months"),
         F.try_divide(F.col("members").cast("double"), F.col("known")).alias("multiplier"),
     )
 

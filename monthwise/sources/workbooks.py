@@ -114,9 +114,10 @@ def latest_page_per_area(pages: DataFrame) -> DataFrame:
 
 def workbook_for_link(cells: DataFrame, links: DataFrame) -> DataFrame:
     """Smallest workbook id fetched from each link: ``area, workbook_id``."""
-    books = cells.select("source_url", "workbook_id").groupBy("source_url").agg(
-        F.min("workbook_id").alias("workbook_id")
+    linked = cells.select("source_url", "workbook_id").join(
+        links.select(F.col("link").alias("source_url")).distinct(), "source_url", "left_semi"
     )
+    books = linked.groupBy("source_url").agg(F.min("workbook_id").alias("workbook_id"))
     return links.join(books, links["link"] == books["source_url"]).select("area", "workbook_id")
 
 
