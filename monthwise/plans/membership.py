@@ -164,6 +164,12 @@ def member_flows(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> D
     return flows.where(F.col("date").between(F.lit(start), F.lit(end)))
 
 
+def employer_concentration(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF, top: int = 10) -> DataFrame:
+    """The largest employers per settled month by distinct paying members, with their share."""
+    rows = mem.paying_rows(inputs(spark, data).contributions, *_window(as_of))
+    return mem.employer_concentration(rows, top)
+
+
 def paying_member_months(spark: SparkSession, data) -> DataFrame:
     """Distinct paying member-months with their row count and first arrival."""
     return mem.member_months(inputs(spark, data).contributions)
@@ -410,3 +416,17 @@ FROM events
 WHERE date BETWEEN DATE '2021-01-01' AND DATE '2026-10-01'
 GROUP BY date
 """
+
+EMPLOYER_CONCENTRATION_SQL = "WITH " + PAYING_ROWS_CTE + """,
+per_employer AS (
+  SELECT date, employer_id, count(DISTINCT member_id) AS members FROM settled GROUP BY date, employer_id
+),
+per_month AS (SELECT date, count(DISTINCT member_id) AS month_members FROM settled GROUP BY date),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY members DESC, employer_id ASC) AS rk FROM per_employer
+)
+SELECT r.date, CAST(r.rk AS INTEGER) AS rank, r.employer_id, r.members,
+       CAST(r.members AS DOUBLE) / m.month_members AS share
+FROM ranked r JOIN per_month m ON m.date = r.date
+WHERE r.rk <= 10
+"""

@@ -155,3 +155,14 @@ def test_member_flows_balance(spark, data_root):
         prev = dt.date(d.year - (d.month == 1), (d.month - 2) % 12 + 1, 1)
         if prev in rows:
             assert r.continuing == rows[prev].members - r.left
+
+
+def test_employer_concentration_ties_and_shares(spark):
+    d = dt.date(2026, 1, 1)
+    rows = spark.createDataFrame(
+        [(1, 10, d), (1, 10, d), (2, 10, d), (3, 20, d), (4, 20, d), (1, 30, d), (5, 40, d)],
+        "member_id long, employer_id long, date date",
+    )
+    got = [(r.rank, r.employer_id, r.members, r.share) for r in mem.employer_concentration(rows, 3).orderBy("rank").collect()]
+    # employers 10 and 20 tie on two members; the smaller id ranks first; 5 members in the month
+    assert got == [(1, 10, 2, 0.4), (2, 20, 2, 0.4), (3, 30, 1, 0.2)]
