@@ -302,3 +302,41 @@ def employer_concentration(rows: DataFrame, top: int = 10) -> DataFrame:
         "members",
         (F.col("members") / F.col("month_members")).alias("share"),
     )
+
+
+def _month_index(c):
+    return F.year(c) * 12 + F.month(c)
+
+
+def headcount_revisions(member_months_df: DataFrame, as_of: dt.date, horizon_months: int = 24) -> DataFrame:
+    """How each month's distinct paying headcount grew as its reports arrived.
+
+    A member-month becomes known in the month its first report arrived.  For
+    each month and each of the following ``horizon_months`` month-ends (up
+    to the month of as_of), ``known`` counts the member-months reported by
+    then and ``members`` all of them; ``share_known`` is their ratio.  The
+    month grid comes from exploding a sequence per month, and the running
+    sum is a window per month over at most ``horizon_months + 1`` rows.
+
+    Columns: ``date, months_after, known, members, share_known``.
+    """
+    lagged = member_months_df.select(
+        "date",
+        F.least(
+            F.greatest(_month_index(F.col("first_received")) - _month_index(F.col("date")), F.lit(0)),
+            F.lit(horizon_months + 1),
+        ).alias("k"),
+    )
+    counts = lagged.groupBy("date", "k").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("date").agg(F.sum("n").alias("members"))
+    grid = totals.select("date", "members", F.explode(F.sequence(F.lit(0), F.lit(horizon_months))).alias("k"))
+    grid = grid.where(F.add_months(F.col("date"), F.col("k")) <= F.lit(as_of))
+    joined = grid.join(counts, ["date", "k"], "left")
+    running = Window.partitionBy("date").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    known = F.sum(F.coalesce(F.col("n"), F.lit(0))).over(running)
+    return joined.select(
+        "date",
+        F.col("k").cast("int").alias("months_after"),
+        known.alias("known"),
+        "members",
+    ).withColumn("share_known", F.col("known") / F.col("members"))

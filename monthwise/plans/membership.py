@@ -170,6 +170,13 @@ def employer_concentration(spark: SparkSession, data, as_of: dt.date = DEFAULT_A
     return mem.employer_concentration(rows, top)
 
 
+def headcount_revisions(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF,
+                        horizon_months: int = 24) -> DataFrame:
+    """Each month's distinct paying headcount as known at each later month-end."""
+    mm = mem.member_months(inputs(spark, data).contributions)
+    return mem.headcount_revisions(mm, as_of, horizon_months)
+
+
 def paying_member_months(spark: SparkSession, data) -> DataFrame:
     """Distinct paying member-months with their row count and first arrival."""
     return mem.member_months(inputs(spark, data).contributions)
@@ -430,3 +437,24 @@ SELECT r.date, CAST(r.rk AS INTEGER) AS rank, r.employer_id, r.members,
 FROM ranked r JOIN per_month m ON m.date = r.date
 WHERE r.rk <= 10
 """
+
+HEADCOUNT_REVISIONS_SQL = "WITH " + PAYING_ROWS_CTE + """,
+member_months AS (SELECT member_id, date, min(received_at) AS first_received FROM valid GROUP BY ALL),
+lagged AS (
+  SELECT date,
+         least(greatest((year(first_received) * 12 + month(first_received)) - (year(date) * 12 + month(date)), 0), 25) AS k
+  FROM member_months
+),
+counts AS (SELECT date, k, count(*) AS n FROM lagged GROUP BY date, k),
+totals AS (SELECT date, sum(n) AS members FROM counts GROUP BY date),
+grid AS (
+  SELECT t.date, t.members, g.k
+  FROM totals t, (SELECT CAST(range AS INTEGER) AS k FROM range(0, 25)) g
+  WHERE CAST(t.date + to_months(g.k) AS DATE) <= DATE '2026-12-15'
+)
+SELECT g.date, g.k AS months_after,
+       CAST(sum(coalesce(c.n, 0)) OVER (PARTITION BY g.date ORDER BY g.k) AS BIGINT) AS known,
+       CAST(g.members AS BIGINT) AS members,
+       sum(coalesce(c.n, 0)) OVER (PARTITION BY g.date ORDER BY g.k) / g.members AS share_known
+FROM grid g LEFT JOIN counts c ON c.date = g.date AND c.k = g.k
+"""

@@ -166,3 +166,16 @@ def test_employer_concentration_ties_and_shares(spark):
     got = [(r.rank, r.employer_id, r.members, r.share) for r in mem.employer_concentration(rows, 3).orderBy("rank").collect()]
     # employers 10 and 20 tie on two members; the smaller id ranks first; 5 members in the month
     assert got == [(1, 10, 2, 0.4), (2, 20, 2, 0.4), (3, 30, 1, 0.2)]
+
+
+def test_headcount_revisions_hand_case(spark):
+    jan = dt.date(2026, 1, 1)
+    mm = spark.createDataFrame(
+        [(1, jan, dt.datetime(2026, 2, 3)), (2, jan, dt.datetime(2026, 2, 20)), (3, jan, dt.datetime(2026, 4, 1)),
+         (4, jan, dt.datetime(2025, 12, 30))],
+        "member_id long, date date, first_received timestamp_ntz",
+    )
+    got = [(r.months_after, r.known, r.members) for r in
+           mem.headcount_revisions(mm, dt.date(2026, 4, 15), 24).orderBy("months_after").collect()]
+    # a report that arrived before the month counts from the month itself; the grid stops at as_of
+    assert got == [(0, 1, 4), (1, 3, 4), (2, 3, 4), (3, 4, 4)]

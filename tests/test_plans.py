@@ -30,6 +30,7 @@ JVM_ONLY = {
     "member_fact_enriched": membership.member_fact_enriched,
     "member_flows": membership.member_flows,
     "employer_concentration": membership.employer_concentration,
+    "headcount_revisions": membership.headcount_revisions,
     "adjust_reporting_lag": membership.adjust_reporting_lag,
     "approx_headcount": membership.approx_headcount,
     "policy_rates": rates.policy_rates,
