@@ -194,16 +194,7 @@ def rows_from_counted(p: DataFrame) -> DataFrame:
     """One row per numeric field of counted lines (the ingest row form)."""
     return p.select(
         "file_id", "kind", "area", "line_no", "date", "sex", F.posexplode("values").alias("pos", "value")
-    ).select(
-        "file_id",
-        "kind",
-        "area",
-        "line_no",
-        "date",
-        "sex",
-        (F.col("pos") + 1).cast("int").alias("field"),
-        "value",
-    )
+    ).withColumn("field", (F.col("pos") + 1).cast("int")).select(*INGEST_COLUMNS)
 
 
 def ingest_extracts(files: DataFrame, lines: DataFrame, kinds=None) -> DataFrame:

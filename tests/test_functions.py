@@ -131,3 +131,10 @@ def test_absolute_url(spark):
 def test_month_name_date(spark, year, name, expected):
     df = spark.createDataFrame([(year, name)], "y string, m string")
     assert df.select(date_from_month_name(F.col("y"), F.col("m"))).first()[0] == expected
+
+
+def test_report_window_columns_match_python_bounds(spark):
+    days = [dt.date(2026, 12, 15), dt.date(2024, 2, 29), dt.date(2001, 9, 15), dt.date(2027, 1, 5)]
+    df = spark.createDataFrame([(d,) for d in days], "as_of date")
+    got = df.select(periods.report_start_col(F.col("as_of")), periods.report_end_col(F.col("as_of"))).collect()
+    assert [tuple(r) for r in got] == [(periods.report_start(d), periods.report_end(d)) for d in days]

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from monthwise.operators import membership as mem
 from monthwise.plans import membership as plans
 from monthwise.plans.inputs import Inputs
