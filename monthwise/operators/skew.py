@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 
 def _partitions(df: DataFrame) -> int:
@@ -26,15 +27,23 @@ def _partitions(df: DataFrame) -> int:
 def hot_keys(fact: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """Keys holding more than ``1 / partitions`` of the rows, with their salt count.
 
-    Columns: ``<key>, salts``.  At most ``partitions`` rows, by construction.
+    Columns: ``<key>, salts``.  At most ``partitions`` rows, by construction,
+    so the list is fetched to the driver and handed back as a small local
+    DataFrame: joins that use it broadcast it without counting the fact
+    again.  Counting takes two passes over the key column (the total, then
+    the keys above one share), each a map-side combined aggregate.
     """
     n = partitions or _partitions(fact)
     counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).first()[0] or 0
     share = max(1, -(-total // n))
-    return counts.where(F.col("_rows") > share).select(
-        key, F.ceil(F.col("_rows") / F.lit(share)).cast("int").alias("salts")
+    rows = (
+        counts.where(F.col("_rows") > share)
+        .select(key, F.ceil(F.col("_rows") / F.lit(share)).cast("int").alias("salts"))
+        .collect()
     )
+    schema = StructType([fact.schema[key], StructField("salts", IntegerType())])
+    return fact.sparkSession.createDataFrame(rows, schema)
 
 
 def balanced_left_join(fact: DataFrame, dim: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
