@@ -27,9 +27,20 @@ from monthwise.operators.membership import paying_rows, with_member_attributes
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def headcount_stream(contributions: DataFrame, members: DataFrame) -> DataFrame:
-    """The streaming plan: ``date, sex, members`` over a streaming contribution source."""
-    keys = paying_rows(contributions).select("member_id", "date").dropDuplicates(["member_id", "date"])
+def headcount_stream(contributions: DataFrame, members: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    """The streaming plan: ``date, sex, members`` over a streaming contribution source.
+
+    ``max_lateness`` (for example ``"800 days"``) bounds the key state: the
+    month becomes the event time with that watermark, keys of months older
+    than the watermark leave the state, and reports for such months that
+    arrive later still are ignored.  The default keeps every month open.
+    """
+    rows = paying_rows(contributions)
+    if max_lateness:
+        rows = rows.withColumn("_month", F.to_timestamp("date")).withWatermark("_month", max_lateness)
+        keys = rows.select("member_id", "date", "_month").dropDuplicates(["member_id", "_month"]).drop("_month")
+    else:
+        keys = rows.select("member_id", "date").dropDuplicates(["member_id", "date"])
     return (
         with_member_attributes(keys, members, "sex")
         .groupBy("date", "sex")
@@ -46,6 +57,7 @@ def start_headcount(
     schema=None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Starts the headcount stream from a landing folder of contribution files.
 
@@ -60,7 +72,7 @@ def start_headcount(
         reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = headcount_stream(reader.parquet(landing), members)
+    counts = headcount_stream(reader.parquet(landing), members, max_lateness)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(output)
