@@ -13,7 +13,8 @@ Only a new member-month reaches the count, so resubmitted copies and second
 employers never raise it.  The checkpoint holds the file log and both state
 stores, so a restart resumes where it stopped, without loss or double
 counting.  The key state grows with the number of distinct member-months;
-the RocksDB state store keeps it off the JVM heap.
+the RocksDB state store keeps it off the JVM heap, and ``max_lateness``
+bounds it where closing old months is acceptable.
 """
 
 from __future__ import annotations
