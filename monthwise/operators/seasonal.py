@@ -36,12 +36,11 @@ OUTER_PASSES = 15
 MIN_POINTS = 24
 
 
-def _loess_rows(y, n, span, degree, xs, left, width, rw):
-    """Loess estimates at positions ``xs`` (1-based), each from ``width`` points from ``left``.
+def _tricube(n, span, xs, left, width):
+    """Neighbourhood of each evaluation point: indices, bandwidth and tricube weights.
 
-    Tricube neighbourhood weights (times robustness weights ``rw``), with a
-    local linear correction for degree 1.  Rows whose weights are all zero
-    give NaN, which the caller replaces.
+    These depend only on the series length and the span, not on the data,
+    so they are computed once per shape and reused by every pass.
     """
     idx = left[:, None] + np.arange(width)[None, :]
     right = left + width - 1
@@ -53,6 +52,49 @@ def _loess_rows(y, n, span, degree, xs, left, width, rw):
     with np.errstate(divide="ignore", invalid="ignore"):
         w = np.where(r <= 0.999 * hh, (1.0 - (r / np.where(hh > 0, hh, 1.0)) ** 3) ** 3, 0.0)
     w = np.where(r <= 0.001 * hh, 1.0, w)
+    for a in (xs, idx, h, w):
+        a.setflags(write=False)
+    return xs, idx, h, w
+
+
+def _cached(cache, key, build):
+    if cache is None:
+        return build()
+    if key not in cache:
+        cache[key] = build()
+    return cache[key]
+
+
+def _full_neighbourhood(n, span, cache=None):
+    return _cached(cache, ("full", n, span), lambda: _build_full_neighbourhood(n, span))
+
+
+def _build_full_neighbourhood(n, span):
+    xs = np.arange(1, n + 1, dtype=float)
+    if span >= n:
+        left = np.ones(n, dtype=int)
+        width = n
+    else:
+        half = (span + 1) // 2
+        left = np.clip(np.arange(1, n + 1) - half + 1, 1, n - span + 1)
+        width = span
+    return _tricube(n, span, xs, left, width)
+
+
+def _point_neighbourhood(n, span, x, left, width, cache=None):
+    return _cached(
+        cache, ("point", n, span, x, left, width),
+        lambda: _tricube(n, span, np.array([x]), np.array([left]), width),
+    )
+
+
+def _loess_rows(y, n, degree, neighbourhood, rw):
+    """Loess estimates over a neighbourhood, times robustness weights ``rw``.
+
+    Local linear correction for degree 1.  Rows whose weights are all zero
+    give NaN, which the caller replaces.
+    """
+    xs, idx, h, w = neighbourhood
     if rw is not None:
         w = w * rw[idx - 1]
     total = w.sum(axis=1)
@@ -68,26 +110,19 @@ def _loess_rows(y, n, span, degree, xs, left, width, rw):
     return np.where(ok, est, np.nan)
 
 
-def _loess(y, span, degree, rw=None):
+def _loess(y, span, degree, rw=None, cache=None):
     """Loess smooth of ``y`` evaluated at every point."""
     n = len(y)
     if n < 2:
         return y.astype(float).copy()
-    xs = np.arange(1, n + 1, dtype=float)
-    if span >= n:
-        left = np.ones(n, dtype=int)
-        width = n
-    else:
-        half = (span + 1) // 2
-        left = np.clip(np.arange(1, n + 1) - half + 1, 1, n - span + 1)
-        width = span
-    est = _loess_rows(y, n, span, degree, xs, left, width, rw)
+    est = _loess_rows(y, n, degree, _full_neighbourhood(n, span, cache), rw)
     return np.where(np.isnan(est), y, est)
 
 
-def _loess_at(y, n, span, degree, x, left, right, rw):
+def _loess_at(y, n, span, degree, x, left, right, rw, cache=None):
     """Loess estimate at one position (used to extend a subseries by one point)."""
-    est = _loess_rows(y, n, span, degree, np.array([x]), np.array([left]), right - left + 1, rw)[0]
+    hood = _point_neighbourhood(n, span, float(x), int(left), int(right - left + 1), cache)
+    est = _loess_rows(y, n, degree, hood, rw)[0]
     return None if np.isnan(est) else float(est)
 
 
@@ -96,7 +131,7 @@ def _moving_average(x, length):
     return (c[length:] - c[:-length]) / length
 
 
-def _cycle_subseries(y, period, rw):
+def _cycle_subseries(y, period, rw, cache=None):
     """Periodic seasonal smoothing of each cycle-subseries, extended one cycle each way.
 
     With a periodic seasonal the smoother is a degree-0 loess whose span
@@ -109,9 +144,9 @@ def _cycle_subseries(y, period, rw):
         sub = y[j::period]
         k = len(sub)
         sub_rw = None if rw is None else rw[j::period]
-        smooth = _loess(sub, span, 0, sub_rw)
-        first = _loess_at(sub, k, span, 0, 0.0, 1, min(span, k), sub_rw)
-        last = _loess_at(sub, k, span, 0, float(k + 1), max(1, k - span + 1), k, sub_rw)
+        smooth = _loess(sub, span, 0, sub_rw, cache)
+        first = _loess_at(sub, k, span, 0, 0.0, 1, min(span, k), sub_rw, cache)
+        last = _loess_at(sub, k, span, 0, float(k + 1), max(1, k - span + 1), k, sub_rw, cache)
         ext = np.concatenate(
             [[smooth[0] if first is None else first], smooth, [smooth[-1] if last is None else last]]
         )
@@ -146,14 +181,15 @@ def stl(y, period=PERIOD, trend_span=TREND_SPAN, lowpass_span=LOWPASS_SPAN,
     trend = np.zeros(n)
     season = np.zeros(n)
     rw = None
+    cache = {}
     for k in range(outer + 1):
         for _ in range(inner):
             detrended = y - trend
-            cycle = _cycle_subseries(detrended, period, rw)
+            cycle = _cycle_subseries(detrended, period, rw, cache)
             low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
-            low = _loess(low, lowpass_span, LOWPASS_DEGREE)
+            low = _loess(low, lowpass_span, LOWPASS_DEGREE, cache=cache)
             season = cycle[period : period + n] - low
-            trend = _loess(y - season, trend_span, TREND_DEGREE, rw)
+            trend = _loess(y - season, trend_span, TREND_DEGREE, rw, cache)
         if k < outer:
             rw = _robustness_weights(y, trend + season)
     pos = np.arange(n) % period
