@@ -49,9 +49,13 @@ def hot_keys(fact: DataFrame, key: str, partitions: int | None = None) -> DataFr
 def balanced_left_join(fact: DataFrame, dim: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """``fact`` left-joined to ``dim`` (unique on ``key``), with hot keys salted.
 
-    Same rows as ``fact.join(dim, key, "left")``.
+    Same rows as ``fact.join(dim, key, "left")``.  When no key is hot the
+    plain join is used, without salt columns.
     """
-    hot = F.broadcast(hot_keys(fact, key, partitions))
+    hot_list = hot_keys(fact, key, partitions)
+    if not hot_list.take(1):
+        return fact.join(dim, key, "left")
+    hot = F.broadcast(hot_list)
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     salted = fact.join(hot, key, "left").withColumn(
         "_salt", F.when(F.col("salts").isNull(), F.lit(0)).otherwise(F.pmod(row_hash, F.col("salts")).cast("int"))

@@ -177,3 +177,13 @@ def test_headcount_revisions_hand_case(spark):
            mem.headcount_revisions(mm, dt.date(2026, 4, 15), 24).orderBy("months_after").collect()]
     # a report that arrived before the month counts from the month itself; the grid stops at as_of
     assert got == [(0, 1, 4), (1, 3, 4), (2, 3, 4), (3, 4, 4)]
+
+
+def test_balanced_join_without_hot_keys_is_plain(spark):
+    from monthwise.operators.skew import balanced_left_join
+
+    fact = spark.createDataFrame([(i % 50, i) for i in range(500)], "member_id long, v long")
+    dim = spark.createDataFrame([(i, f"s{i}") for i in range(40)], "member_id long, sex string")
+    joined = balanced_left_join(fact, dim, "member_id", 4)
+    assert "_salt" not in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert joined.count() == 500 and joined.where("sex IS NULL").count() == 100
