@@ -51,11 +51,14 @@ def _counts_adjusted(snapshot: DataFrame, lag_factors: DataFrame, as_of: dt.date
 def _market_share(adjusted: DataFrame, extracts: DataFrame, employment: DataFrame) -> DataFrame:
     """Adjusted member counts over private-sector employment, for every employment extract.
 
-    The output has one row per extract, month and sex by definition, so the
-    small aggregated member table (at most the window's months times the
-    stored sex codes) is broadcast against the extract list.
+    The output has one row per extract, month and sex by definition: every
+    extract meets every row of the aggregated member table (the window's
+    months times the stored sex codes).  No broadcast is forced: adaptive
+    execution measures the aggregated table once it is computed and
+    broadcasts it only if it fits the broadcast threshold, and falls back to
+    a partitioned product otherwise.
     """
-    grid = extracts.crossJoin(F.broadcast(adjusted))
+    grid = extracts.crossJoin(adjusted)
     joined = grid.join(employment, ["file_id", "date", "kyn"], "left")
     return joined.select(
         "file_id",
