@@ -340,3 +340,25 @@ def headcount_revisions(member_months_df: DataFrame, as_of: dt.date, horizon_mon
         known.alias("known"),
         "members",
     ).withColumn("share_known", F.col("known") / F.col("members"))
+
+
+# Deciles reported by :func:`wage_deciles`.
+DECILES = [round(0.1 * k, 1) for k in range(1, 10)]
+
+
+def wage_deciles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Deciles of reported wages per month and age band, over report lines.
+
+    Each paying report line with a wage counts once (several employers give
+    several lines).  ``percentile_approx`` keeps a mergeable sketch per group,
+    combined map-side, so no group's values are gathered in one task; each
+    decile's rank is within ``lines / accuracy`` of the exact one.
+
+    Columns: ``date, aldurshopur, lines, d1 .. d9``.
+    """
+    d = rows.where(F.col("wage").isNotNull()).select("date", age_band(F.col("age")).alias("aldurshopur"), "wage")
+    agg = d.groupBy("date", "aldurshopur").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.percentile_approx("wage", DECILES, accuracy).alias("q"),
+    )
+    return agg.select("date", "aldurshopur", "lines", *[F.col("q")[i].alias(f"d{i + 1}") for i in range(9)])

@@ -180,6 +180,12 @@ def headcount_revisions(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_O
     return mem.headcount_revisions(mm, as_of, horizon_months)
 
 
+def wage_distribution(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF, accuracy: int = 10000) -> DataFrame:
+    """Deciles of reported wages per settled month and age band, from paying report lines."""
+    rows = mem.paying_rows(inputs(spark, data).contributions, *_window(as_of))
+    return mem.wage_deciles(rows, accuracy)
+
+
 def paying_member_months(spark: SparkSession, data) -> DataFrame:
     """Distinct paying member-months with their row count and first arrival."""
     return mem.member_months(inputs(spark, data).contributions)

@@ -187,3 +187,28 @@ def test_balanced_join_without_hot_keys_is_plain(spark):
     joined = balanced_left_join(fact, dim, "member_id", 4)
     assert "_salt" not in joined._jdf.queryExecution().optimizedPlan().toString()
     assert joined.count() == 500 and joined.where("sex IS NULL").count() == 100
+
+
+def test_wage_deciles_within_rank_error(spark, data_root):
+    import numpy as np
+    import pandas as pd
+
+    d = f"{data_root}/sf0.01"
+    got = plans.wage_distribution(spark, d, accuracy=1000).toPandas()
+    rows = mem.paying_rows(spark.read.parquet(f"{d}/contributions.parquet"), dt.date(2021, 1, 1), dt.date(2026, 10, 1))
+    from monthwise.functions.labels import age_band
+
+    raw = rows.where("wage IS NOT NULL").select("date", age_band(rows["age"]).alias("b"), "wage").toPandas()
+    groups = {k: np.sort(g["wage"].to_numpy()) for k, g in raw.groupby(["date", "b"])}
+    assert len(got) == len(groups)
+    for r in got.itertuples():
+        values = groups[(r.date, r.aldurshopur)]
+        n = len(values)
+        assert r.lines == n
+        for k in range(1, 10):
+            est = getattr(r, f"d{k}")
+            below = np.searchsorted(values, est, side="left") / n
+            upto = np.searchsorted(values, est, side="right") / n
+            p = k / 10
+            assert below - 1 / 1000 - 1 / n <= p <= upto + 1 / 1000 + 1 / n
+    assert pd.Series(got["d1"] <= got["d9"]).all()

@@ -31,6 +31,7 @@ JVM_ONLY = {
     "member_flows": membership.member_flows,
     "employer_concentration": membership.employer_concentration,
     "headcount_revisions": membership.headcount_revisions,
+    "wage_distribution": membership.wage_distribution,
     "adjust_reporting_lag": membership.adjust_reporting_lag,
     "approx_headcount": membership.approx_headcount,
     "policy_rates": rates.policy_rates,
