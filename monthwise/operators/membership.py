@@ -275,26 +275,38 @@ def member_flows(member_months_df: DataFrame) -> DataFrame:
     return flows
 
 
-def employer_concentration(rows: DataFrame, top: int = 10) -> DataFrame:
+def employer_concentration(rows: DataFrame, top: int = 10, buckets: int | None = None) -> DataFrame:
     """The ``top`` employers per month by distinct paying members, and their share.
 
     Input: paying rows with ``member_id, employer_id, date``.  The distinct
     ``(month, employer, member)`` keys are combined map-side, so a heavy
-    employer is spread by member id before anything is shuffled; only the
-    per-employer counts of a month meet in one window.  ``share`` is the
-    employer's members over the month's distinct paying members (a member
-    with two employers counts for both, so shares can add up to more than 1).
-    Ties rank the smaller employer id first.
+    employer is spread by member id before anything is shuffled.  Ranking is
+    two-phase so no month's employers meet in one task: employers are hashed
+    into ``buckets``, each ``(month, bucket)`` keeps its own top ``top``, and
+    the month's final ranking sees at most ``buckets * top`` candidates.  That
+    is exact: an employer in a month's top ``top`` is also in its bucket's.
+    ``share`` is the employer's members over the month's distinct paying
+    members (a member with two employers counts for both, so shares can add
+    up to more than 1).  Ties rank the smaller employer id first.
 
     Columns: ``date, rank, employer_id, members, share``.
     """
+    n = buckets or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = rows.select("date", "employer_id", "member_id").distinct()
     per_employer = keys.groupBy("date", "employer_id").agg(F.count(F.lit(1)).alias("members"))
     per_month = rows.select("date", "member_id").distinct().groupBy("date").agg(
         F.count(F.lit(1)).alias("month_members")
     )
-    w = Window.partitionBy("date").orderBy(F.col("members").desc(), F.col("employer_id").asc())
-    ranked = per_employer.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= top)
+    order = [F.col("members").desc(), F.col("employer_id").asc()]
+    bucket = F.pmod(F.xxhash64("employer_id"), F.lit(n))
+    local = (
+        per_employer.withColumn("_bucket", bucket)
+        .withColumn("_local", F.row_number().over(Window.partitionBy("date", "_bucket").orderBy(*order)))
+        .where(F.col("_local") <= top)
+    )
+    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("date").orderBy(*order))).where(
+        F.col("rank") <= top
+    )
     return ranked.join(per_month, "date").select(
         "date",
         F.col("rank").cast("int").alias("rank"),

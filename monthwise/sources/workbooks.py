@@ -107,9 +107,15 @@ def assign_months(flat: DataFrame, start: dt.date = SERIES_START) -> DataFrame:
 
 
 def latest_page_per_area(pages: DataFrame) -> DataFrame:
-    """Each area's most recently fetched page (lowest page_id on ties)."""
-    w = Window.partitionBy("area").orderBy(F.col("fetched_at").desc(), F.col("page_id").asc())
-    return pages.withColumn("_rk", F.row_number().over(w)).where(F.col("_rk") == 1).drop("_rk")
+    """Each area's most recently fetched page (lowest page_id on ties).
+
+    An aggregate with ``max_by`` rather than a window, so an area with many
+    stored fetches is reduced map-side instead of gathered in one task.
+    """
+    cols = [c for c in pages.columns if c != "area"]
+    newest = F.struct(F.col("fetched_at"), (-F.col("page_id")).alias("_older_id"))
+    picked = pages.groupBy("area").agg(F.max_by(F.struct(*cols), newest).alias("_page"))
+    return picked.select("area", *[F.col(f"_page.{c}").alias(c) for c in cols]).select(*pages.columns)
 
 
 def workbook_for_link(cells: DataFrame, links: DataFrame) -> DataFrame:

@@ -212,3 +212,10 @@ def test_wage_deciles_within_rank_error(spark, data_root):
             p = k / 10
             assert below - 1 / 1000 - 1 / n <= p <= upto + 1 / 1000 + 1 / n
     assert pd.Series(got["d1"] <= got["d9"]).all()
+
+
+def test_employer_concentration_two_phase_is_exact(spark, data_root):
+    rows = mem.paying_rows(spark.read.parquet(f"{data_root}/sf0.01/contributions.parquet"))
+    one_bucket = {tuple(r) for r in mem.employer_concentration(rows, 5, buckets=1).collect()}
+    many = {tuple(r) for r in mem.employer_concentration(rows, 5, buckets=37).collect()}
+    assert one_bucket == many

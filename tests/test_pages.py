@@ -90,3 +90,14 @@ def test_blanks_shift_and_row_eight_continues(spark):
     assert got == [(dt.date(2000, 2, 1), 10.0), (dt.date(2000, 3, 1), 30.0), (dt.date(2000, 4, 1), 40.0)]
     rng = {(r.row_no, r.col_no) for r in workbooks.read_sheet_range(cells).collect()}
     assert rng == {(6, 4), (7, 4), (7, 5), (7, 6), (8, 4)}
+
+
+def test_latest_page_per_area_ties_take_lowest_id(spark):
+    t1, t2 = dt.datetime(2026, 12, 1), dt.datetime(2026, 12, 5)
+    pages_df = spark.createDataFrame(
+        [(3, "A", "u3", t2, "<p>3</p>"), (2, "A", "u2", t2, "<p>2</p>"), (1, "A", "u1", t1, "<p>1</p>"),
+         (9, "B", "u9", t1, "<p>9</p>")],
+        "page_id long, area string, url string, fetched_at timestamp_ntz, html string",
+    )
+    got = {r.area: (r.page_id, r.url, r.html) for r in workbooks.latest_page_per_area(pages_df).collect()}
+    assert got == {"A": (2, "u2", "<p>2</p>"), "B": (9, "u9", "<p>9</p>")}
