@@ -1,0 +1 @@
+"""The jobs: each a function of (spark, data folder, ...) returning a DataFrame."""

@@ -1,0 +1 @@
+"""Readers that turn stored raw inputs into typed DataFrames."""

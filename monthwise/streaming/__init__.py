@@ -1,0 +1 @@
+"""Structured Streaming jobs: live headcount and continuous extract ingest."""
