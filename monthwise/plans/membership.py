@@ -53,10 +53,10 @@ def _market_share(adjusted: DataFrame, extracts: DataFrame, employment: DataFram
 
     The output has one row per extract, month and sex by definition: every
     extract meets every row of the aggregated member table (the window's
-    months times the stored sex codes).  No broadcast is forced: adaptive
-    execution measures the aggregated table once it is computed and
-    broadcasts it only if it fits the broadcast threshold, and falls back to
-    a partitioned product otherwise.
+    months times the stored sex codes).  No broadcast is forced: Spark
+    broadcasts whichever side's measured size fits the broadcast threshold
+    (adaptive execution re-measures the aggregate once it is computed) and
+    falls back to a partitioned product when neither does.
     """
     grid = extracts.crossJoin(adjusted)
     joined = grid.join(employment, ["file_id", "date", "kyn"], "left")
