@@ -14,6 +14,7 @@ join on ``(key, salt)`` then has no partition larger than about one share.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
@@ -30,18 +31,22 @@ def hot_keys(fact: DataFrame, key: str, partitions: int | None = None) -> DataFr
     Columns: ``<key>, salts``.  At most ``partitions`` rows, by construction,
     so the list is fetched to the driver and handed back as a small local
     DataFrame: joins that use it broadcast it without counting the fact
-    again.  Counting takes two passes over the key column (the total, then
-    the keys above one share), each a map-side combined aggregate.
+    again.  The per-key counts (one map-side combined pass over the key
+    column) are kept for the two small jobs that read them (the total, then
+    the keys above one share) and released afterwards.
     """
     n = partitions or _partitions(fact)
-    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    total = counts.agg(F.sum("_rows")).first()[0] or 0
-    share = max(1, -(-total // n))
-    rows = (
-        counts.where(F.col("_rows") > share)
-        .select(key, F.ceil(F.col("_rows") / F.lit(share)).cast("int").alias("salts"))
-        .collect()
-    )
+    counts = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        total = counts.agg(F.sum("_rows")).first()[0] or 0
+        share = max(1, -(-total // n))
+        rows = (
+            counts.where(F.col("_rows") > share)
+            .select(key, F.ceil(F.col("_rows") / F.lit(share)).cast("int").alias("salts"))
+            .collect()
+        )
+    finally:
+        counts.unpersist()
     schema = StructType([fact.schema[key], StructField("salts", IntegerType())])
     return fact.sparkSession.createDataFrame(rows, schema)
 
