@@ -15,6 +15,7 @@ from monthwise.operators.series import union_series
 from monthwise.operators.tables import sort_series
 from monthwise.plans import economy, membership, rates
 from monthwise.plans.inputs import COUNTED_LINES, WAGE_MONTHS, Inputs, inputs
+from monthwise.session import materialise
 from monthwise.sources import extracts as ex
 from monthwise.sources.bundle import read_bundle_table, write_bundle_table
 
@@ -84,15 +85,13 @@ def _source_id(df: DataFrame):
 
 
 def _membership_snapshot(spark: SparkSession, t: Inputs, as_of: dt.date) -> DataFrame:
-    """The member snapshot of the window, materialised once in the checkpoint folder.
+    """The member snapshot of the window, materialised once for the run.
 
-    ``checkpoint()`` writes it to the shared checkpoint folder and cuts the
-    lineage, so all membership indicators of the run read the same state of
-    the member tables, and a lost executor does not send them back to the
-    raw scan.
+    All membership indicators of the run read this one computed state of
+    the member tables (see :func:`monthwise.session.materialise`).
     """
     snap = membership.member_snapshot(t.contributions, t.members, report_start(as_of), report_end(as_of))
-    return snap.checkpoint(eager=True)
+    return materialise(snap)
 
 
 def _membership_tables(spark: SparkSession, t: Inputs, as_of: dt.date) -> dict[str, DataFrame]:
@@ -111,8 +110,8 @@ def shared_inputs(spark: SparkSession, data) -> Inputs:
     instead of scanning and parsing the line table again.
     """
     t = inputs(spark, data)
-    counted = ex.counted_lines(t.extract_files, t.extract_lines).checkpoint(eager=True)
-    months = economy.wage_months(t.wage_indices).checkpoint(eager=True)
+    counted = materialise(ex.counted_lines(t.extract_files, t.extract_lines))
+    months = materialise(economy.wage_months(t.wage_indices))
     return t.with_tables(**{COUNTED_LINES: counted, WAGE_MONTHS: months})
 
 

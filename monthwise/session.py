@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime join selection from
@@ -33,3 +34,24 @@ def build_session(master: str | None = None, app: str = "monthwise", shuffle_par
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
     return spark.conf.get("spark.checkpoint.dir", None)
+
+
+def materialise(df):
+    """Computes ``df`` once for reuse by several jobs of a run.
+
+    With a checkpoint folder (``spark.checkpoint.dir``, the cluster's shared
+    folder) the result is checkpointed: written there and cut from its
+    lineage, so a lost executor does not send later jobs back to the raw
+    inputs.  Without one it is persisted in memory and on local disk, which
+    gives the same results but recomputes lost blocks from the inputs.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        folder = checkpoint_root(df.sparkSession)
+        if folder:
+            sc.setCheckpointDir(folder)
+    if sc.getCheckpointDir() is not None:
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

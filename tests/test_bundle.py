@@ -67,3 +67,11 @@ def test_chart_series_labels(spark, data_root):
             assert r.label.startswith(r.series + " ")
         if r.series is None and r.y is None:
             assert r.label is None
+
+
+def test_materialise_keeps_rows(spark):
+    from monthwise.session import materialise
+
+    df = spark.range(10).selectExpr("id * 2 AS v")
+    kept = materialise(df)
+    assert sorted(r.v for r in kept.collect()) == list(range(0, 20, 2))
