@@ -101,3 +101,22 @@ def test_latest_page_per_area_ties_take_lowest_id(spark):
     )
     got = {r.area: (r.page_id, r.url, r.html) for r in workbooks.latest_page_per_area(pages_df).collect()}
     assert got == {"A": (2, "u2", "<p>2</p>"), "B": (9, "u9", "<p>9</p>")}
+
+
+def test_unemployment_without_workbook_gives_null_registered_share(spark):
+    from monthwise.plans import economy
+    from monthwise.plans.inputs import Inputs
+
+    t0 = dt.datetime(2026, 12, 1)
+    files = spark.createDataFrame([(1, "labour_force", "A1", "u", t0)],
+                                  "file_id long, kind string, area string, source_url string, fetched_at timestamp_ntz")
+    # made-up extract lines and page for the test
+    lines = spark.createDataFrame([(1, 1, "Mánuður;Mannfjöldi;Atvinnulausir"), (1, 2, "2025M03;1000;40")],
+                                  "file_id long, line_no int, line string")
+    pages_df = spark.createDataFrame([(7, "A1", "https://www.example.org/p", t0, '<a href="/a.pdf">x</a>')],
+                                     "page_id long, area string, url string, fetched_at timestamp_ntz, html string")
+    cells = spark.createDataFrame([], CELLS)
+    t = Inputs(spark, None, {"extract_files": files, "extract_lines": lines, "web_pages": pages_df,
+                             "workbook_cells": cells})
+    got = {r.name: r.value for r in economy.unemployment(spark, t).collect()}
+    assert got == {"Hagstofa": 0.04, "Vinnumálastofnun": None}
