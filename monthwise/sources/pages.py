@@ -35,7 +35,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 from monthwise.functions.text import absolute_url, url_origin
 
 _RAW_TEXT = "script|style|textarea|title|xmp|iframe|noembed|noframes|noscript"
-_ATTRS = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+# Attribute text of a tag: unquoted runs and quoted values.  Whole runs per
+# iteration and possessive quantifiers keep Java's regex engine from
+# recursing once per character, which overflows its stack on long tags.
+_ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
 TOKEN_PATTERN = (
     r"(?is)<!--.*?(?:-->|\z)"
     rf"|<({_RAW_TEXT})(?=[\s/>])[^>]*>.*?(?:</\1[^>]*>|\z)"

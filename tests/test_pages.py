@@ -120,3 +120,12 @@ def test_unemployment_without_workbook_gives_null_registered_share(spark):
                              "workbook_cells": cells})
     got = {r.name: r.value for r in economy.unemployment(spark, t).collect()}
     assert got == {"Hagstofa": 0.04, "Vinnumálastofnun": None}
+
+
+def test_very_long_tags_do_not_overflow_the_regex_engine(spark):
+    # a made-up page with 200,000-character attribute runs and comment
+    html = ('<p>x</p><a data-x=' + 'y' * 200000 + ' href=/z.xlsx>z</a><a title="' + 'q' * 200000
+            + '" href="/ok.xlsx">k</a><!-- ' + 'c' * 200000 + ' -->')
+    df = spark.createDataFrame([(1, "A", "https://www.example.org/", html)],
+                               "page_id long, area string, url string, html string")
+    assert [r.href for r in pages.extract_links(df).orderBy("pos").collect()] == ["/z.xlsx", "/ok.xlsx"]
