@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime join selection from
 # measured sizes, skew splitting, partition coalescing), Arrow for the two
@@ -31,27 +32,26 @@ def build_session(master: str | None = None, app: str = "monthwise", shuffle_par
     return b.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``."""
-    return spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that ``spark.checkpoint.dir`` names; where it is unset, a new temporary folder.
+
+    A cluster must set it.  The temporary folder serves sessions on one machine.
+    """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder.rstrip("/")
 
 
-def materialise(df):
+def materialise(df: DataFrame) -> DataFrame:
     """Computes ``df`` once for reuse by several jobs of a run.
 
-    With a checkpoint folder (``spark.checkpoint.dir``, the cluster's shared
-    folder) the result is checkpointed: written there and cut from its
-    lineage, so a lost executor does not send later jobs back to the raw
-    inputs.  Without one it is persisted in memory and on local disk, which
-    gives the same results but recomputes lost blocks from the inputs.
+    The rows are checkpointed into the shared folder and cut from their
+    lineage, so a lost executor sends no later job back to the raw inputs, and
+    all of them see the inputs as they were read once.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        folder = checkpoint_root(df.sparkSession)
-        if folder:
-            sc.setCheckpointDir(folder)
-    if sc.getCheckpointDir() is not None:
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+        sc.setCheckpointDir(checkpoint_root(df.sparkSession))
+    return df.checkpoint(eager=True)

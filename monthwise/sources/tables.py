@@ -7,22 +7,24 @@ declare the scan; Catalyst prunes columns and pushes filters into it.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
-def table_path(root: str, name: str) -> str:
-    root = root.rstrip("/")
-    for candidate in (f"{root}/{name}.parquet", f"{root}/{name}"):
-        if "://" in candidate or os.path.exists(candidate):
-            return candidate
-    return f"{root}/{name}.parquet"
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system that Spark reads it from."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """``<root>/<name>.parquet``, or ``<root>/<name>`` if only that exists."""
+    path = f"{root.rstrip('/')}/{name}"
+    return path if not path_exists(spark, f"{path}.parquet") and path_exists(spark, path) else f"{path}.parquet"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One input table of the data folder ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    return spark.read.parquet(table_path(spark, root, name))
 
 
 def read_db_table(
