@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from monthwise.llm.batches import binary_array, text_pieces
 
 #: What the texts of a slice are called in the row of the first range; null in the other rows.
-DEALT_SCHEMA = "slice long, part long, hashes binary, texts long, doc_ids binary, about binary"
+DEALT_SCHEMA = "slice long, part int, hashes binary, texts long, doc_ids binary, about binary"
 
 
 def deal_hashes(hashes_of: Callable[[pa.RecordBatch], tuple[list[np.ndarray], bytes]], ranges: int):
@@ -40,7 +40,7 @@ def deal_hashes(hashes_of: Callable[[pa.RecordBatch], tuple[list[np.ndarray], by
                 doc_ids = piece.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
                 only_first = [None] * (ranges - 1)
                 yield pa.record_batch({
-                    "slice": pa.array(np.full(ranges, number)), "part": pa.array(np.arange(ranges)),
+                    "slice": pa.array(np.full(ranges, number)), "part": pa.array(np.arange(ranges, dtype=np.int32)),
                     "hashes": binary_array(marked[order], np.searchsorted(part[order], np.arange(ranges + 1))),
                     "texts": pa.array(np.full(ranges, len(sets))),
                     "doc_ids": pa.array([doc_ids, *only_first], pa.binary()),

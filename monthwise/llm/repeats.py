@@ -22,18 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from monthwise.llm.batches import binary_array, joined_bytes, text_pieces, window_hashes
+from monthwise.llm.batches import binary_array, joined_bytes, mix, text_pieces, window_hashes
 from monthwise.llm.dealing import DEALT_SCHEMA, deal_hashes, shared_hashes
 from monthwise.sources.tables import read_table
 
 REPEAT_BYTES = 50
 ANCHOR_BYTES = 20
 #: Bytes of possible repeats whose suffixes are sorted together.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 3 << 19
 LANES = 4096
 LOW_48 = np.uint64((1 << 48) - 1)
 
-OPEN_SCHEMA = "part long, bytes binary, runs binary, removed binary"
+OPEN_SCHEMA = "part int, bytes binary, runs binary, removed binary"
 
 
 def anchors(raw: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,7 +62,7 @@ def anchors(raw: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray
     begins[offsets[:-1][long_enough]] = True
     starts = np.flatnonzero(begins)
     ends = np.minimum(np.append(starts[1:], len(hashes)), offsets[np.searchsorted(offsets, starts, "right")] - size + 1)
-    return starts, ends - starts, hashes[starts]
+    return starts, ends - starts, mix(hashes[starts])  # the smallest hashes spread out again
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -128,10 +128,13 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
 
 
 def _spans(positions: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
-    """Rows (document, start, end) that cover ``size`` bytes from each position; both arguments sorted together."""
+    """Rows (document, start, end) that cover ``size`` bytes from each position.
+
+    Positions that rise within a document share rows; rows may overlap.
+    """
     if not len(positions):
         return np.empty((0, 3), np.int64)
-    new = np.append(True, (np.diff(owner) != 0) | (np.diff(positions) > size))
+    new = np.append(True, (np.diff(owner) != 0) | (np.diff(positions) > size) | (np.diff(positions) < 0))
     last = np.append(np.flatnonzero(new)[1:], len(positions)) - 1
     return np.stack([owner[new], positions[new], positions[last] + size], axis=1)
 
@@ -139,12 +142,10 @@ def _spans(positions: np.ndarray, owner: np.ndarray, size: int) -> np.ndarray:
 def _settle_shard(texts: np.ndarray, runs: np.ndarray, size: int, ranges: int) -> pa.RecordBatch:
     """Settles repeats inside a shard and deals out the first occurrences.
 
-    ``runs`` has a row for each stretch of ``texts``: document, start in it,
-    number of strings, and the anchor's hash.
+    ``runs`` has a row for each run of strings with one anchor: document, start
+    in it, number of strings, the anchor's hash, and start in ``texts``.
     """
-    doc, start, count, anchor = runs.T
-    lengths = count + size - 1
-    begins = np.cumsum(lengths) - lengths
+    doc, start, count, anchor, begins = runs.T
     order = suffix_order(texts)
     new = common_prefixes(texts, order, size) < size
     kind = np.empty(len(texts), np.int64)
@@ -155,8 +156,7 @@ def _settle_shard(texts: np.ndarray, runs: np.ndarray, size: int, ranges: int) -
     first = np.full(new.sum(), np.iinfo(np.int64).max)
     np.minimum.at(first, kind, doc[run])
     repeated = doc[run] > first[kind]
-    by_place = np.lexsort((start[run][repeated] + step[repeated], doc[run][repeated]))
-    removed = _spans((start[run] + step)[repeated][by_place], doc[run][repeated][by_place], size)
+    removed = _spans((start[run] + step)[repeated], doc[run][repeated], size)
     # What is left are stretches of first occurrences, each within one run.
     left = np.flatnonzero(~repeated)
     new = np.append(True, (np.diff(left) != 1) | (np.diff(run[left]) != 0)) if len(left) else np.empty(0, bool)
@@ -170,7 +170,7 @@ def _settle_shard(texts: np.ndarray, runs: np.ndarray, size: int, ranges: int) -
     ends = np.searchsorted(part, np.arange(ranges + 1))
     opened = np.stack([doc[run[head]], start[run[head]] + step[head], count], axis=1)
     return pa.record_batch({
-        "part": pa.array(np.arange(ranges)),
+        "part": pa.array(np.arange(ranges, dtype=np.int32)),
         "bytes": binary_array(texts[spots], np.append(0, np.cumsum(lengths))[ends]),
         "runs": binary_array(opened.ravel(), ends * 3),
         "removed": pa.array([removed.tobytes(), *[None] * (ranges - 1)], pa.binary())})
@@ -189,11 +189,18 @@ def _search_shards(size: int, ranges: int):
             for k, own in enumerate(known):
                 wanted[firsts[k] : firsts[k + 1]] = np.isin(anchor[firsts[k] : firsts[k + 1]] & LOW_48, own)
             start, count, anchor, owner = start[wanted], count[wanted], anchor[wanted], owner[wanted]
-            lengths = count + size - 1
-            spots = np.repeat(start - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            if not len(start):
+                continue
+            # Runs that follow each other share their bytes.
+            new = np.append(True, (start[1:] != start[:-1] + count[:-1]) | (np.diff(owner) != 0))
+            heads = np.flatnonzero(new)
+            lengths = np.add.reduceat(count, heads) + size - 1
+            moved = np.cumsum(lengths) - lengths - start[heads]  # from places in raw to places in the shard
+            spots = np.repeat(-moved, lengths) + np.arange(lengths.sum())
             doc_ids = piece.column("doc_id").to_numpy()
             texts.append(raw[spots])
-            runs.append(np.stack([doc_ids[owner], start - offsets[owner], count, anchor.view(np.int64)], axis=1))
+            runs.append(np.stack([doc_ids[owner], start - offsets[owner], count, anchor.view(np.int64),
+                                  start + moved[np.cumsum(new) - 1] + held], axis=1))
             held += len(spots)
             if held >= SHARD_BYTES:
                 yield _settle_shard(np.concatenate(texts), np.concatenate(runs), size, ranges)
@@ -217,13 +224,12 @@ def _merge_shards(size: int):
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             hashes = window_hashes(texts, size)[np.repeat(np.cumsum(lengths) - lengths, count) + step]
             owner, place = np.repeat(doc, count), np.repeat(start, count) + step
-            order = np.lexsort((owner, hashes))
-            new = np.append(True, np.diff(hashes[order]) != 0)
-            strings, first = hashes[order][new], owner[order][new]
-            repeated = owner > first[np.searchsorted(strings, hashes)]
-            owner, place = owner[repeated], place[repeated]
-            order = np.lexsort((place, owner))
-            spans.append(_spans(place[order], owner[order], size))
+            order = np.argsort(hashes)
+            hashes, owners = hashes[order], owner[order]
+            heads = np.flatnonzero(np.append(True, np.diff(hashes) != 0))
+            first = np.minimum.reduceat(owners, heads)
+            repeated = np.sort(order[owners > first[np.searchsorted(hashes[heads], hashes)]])
+            spans.append(_spans(place[repeated], owner[repeated], size))
         found = np.concatenate(spans) if spans else np.empty((0, 3), np.int64)
         found = found[np.argsort(found[:, 0], kind="stable")]
         heads = np.flatnonzero(np.append(True, np.diff(found[:, 0]) != 0)) if len(found) else np.empty(0, np.int64)
@@ -285,11 +291,11 @@ def _without_repeats(texts: DataFrame, size: int, as_text: bool) -> DataFrame:
         return found.filter(pa.array(some))
 
     dealt = texts.select("doc_id", "text").mapInArrow(deal_hashes(anchor_sets, ranges), DEALT_SCHEMA)
-    shared = (dealt.groupBy("part").applyInArrow(keep_shared, "slice long, hashes binary, doc_ids binary")
+    shared = (dealt.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(keep_shared, "slice long, hashes binary, doc_ids binary")
               .groupBy("slice").applyInArrow(by_document, "doc_id long, anchors binary"))
     # Both joins read the same texts in the same partitions, so these are shuffled once.
     opened = texts.join(shared, "doc_id").mapInArrow(_search_shards(size, ranges), OPEN_SCHEMA)
-    spans = (opened.groupBy("part").applyInArrow(_merge_shards(size), "doc_id long, spans binary")
+    spans = (opened.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(_merge_shards(size), "doc_id long, spans binary")
              .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
     carried = [f for f in texts.schema.fields if f.name != "text"]
     kept = StructType([*carried, StructField("kept", StringType() if as_text else BinaryType()),

@@ -107,7 +107,8 @@ def summarise(documents: DataFrame, words: int) -> DataFrame:
     """``doc_id, n_shingles, set_key, shared``: the last is at least the number of shingles that other texts have too."""
     ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = documents.mapInArrow(deal_hashes(_describe(words), ranges), DEALT_SCHEMA)
-    counted = dealt.groupBy("part").applyInArrow(_count_shared, "slice long, shared binary, doc_ids binary, about binary")
+    counted = dealt.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(
+        _count_shared, "slice long, shared binary, doc_ids binary, about binary")
     return counted.groupBy("slice").applyInArrow(_add_shared, SUMMARY_SCHEMA)
 
 
