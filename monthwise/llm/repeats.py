@@ -33,6 +33,8 @@ SHARD_BYTES = 3 << 19
 LANES = 4096
 LOW_48 = np.uint64((1 << 48) - 1)
 
+#: Neighbouring strings of a document that have the same anchor.
+RUN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
 OPEN_SCHEMA = "part int, bytes binary, runs binary, removed binary"
 
 
@@ -168,11 +170,11 @@ def _settle_shard(texts: np.ndarray, runs: np.ndarray, size: int, ranges: int) -
     lengths = count + size - 1
     spots = np.repeat(begins[run[head]] + step[head] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
     ends = np.searchsorted(part, np.arange(ranges + 1))
-    opened = np.stack([doc[run[head]], start[run[head]] + step[head], count], axis=1)
+    opened = np.rec.fromarrays([doc[run[head]], start[run[head]] + step[head], count], RUN)
     return pa.record_batch({
         "part": pa.array(np.arange(ranges, dtype=np.int32)),
         "bytes": binary_array(texts[spots], np.append(0, np.cumsum(lengths))[ends]),
-        "runs": binary_array(opened.ravel(), ends * 3),
+        "runs": binary_array(opened, ends),
         "removed": pa.array([removed.tobytes(), *[None] * (ranges - 1)], pa.binary())})
 
 
@@ -183,7 +185,7 @@ def _search_shards(size: int, ranges: int):
             raw, offsets = joined_bytes(piece)
             start, count, anchor = anchors(raw, offsets, size)
             owner = np.searchsorted(offsets, start, "right") - 1
-            known = [np.frombuffer(b, np.uint64) for b in piece.column("anchors").to_pylist()]
+            known = [np.frombuffer(b or b"", np.uint64) for b in piece.column("anchors").to_pylist()]
             wanted = np.ones(len(start), bool)
             firsts = np.searchsorted(owner, np.arange(len(known) + 1))
             for k, own in enumerate(known):
@@ -215,11 +217,11 @@ def _merge_shards(size: int):
     """Looks up the first occurrences of all shards in one sorted list of their hashes."""
 
     def merge(rows: pa.Table) -> pa.Table:
-        runs = np.concatenate([np.frombuffer(b, np.int64) for b in rows["runs"].to_pylist()]).reshape(-1, 3)
+        runs = np.frombuffer(b"".join(rows["runs"].to_pylist()), RUN)
         texts = np.frombuffer(b"".join(rows["bytes"].to_pylist()), np.uint8)
         spans = [np.frombuffer(b, np.int64).reshape(-1, 3) for b in rows["removed"].to_pylist() if b is not None]
         if len(runs):
-            doc, start, count = runs.T
+            doc, start, count = runs["doc"], runs["start"].astype(np.int64), runs["count"].astype(np.int64)
             lengths = count + size - 1
             step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
             hashes = window_hashes(texts, size)[np.repeat(np.cumsum(lengths) - lengths, count) + step]
@@ -294,7 +296,7 @@ def _without_repeats(texts: DataFrame, size: int, as_text: bool) -> DataFrame:
     shared = (dealt.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(keep_shared, "slice long, hashes binary, doc_ids binary")
               .groupBy("slice").applyInArrow(by_document, "doc_id long, anchors binary"))
     # Both joins read the same texts in the same partitions, so these are shuffled once.
-    opened = texts.join(shared, "doc_id").mapInArrow(_search_shards(size, ranges), OPEN_SCHEMA)
+    opened = texts.join(shared, "doc_id", "left").mapInArrow(_search_shards(size, ranges), OPEN_SCHEMA)
     spans = (opened.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(_merge_shards(size), "doc_id long, spans binary")
              .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
     carried = [f for f in texts.schema.fields if f.name != "text"]
