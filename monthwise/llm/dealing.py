@@ -15,34 +15,35 @@ from pyspark import TaskContext
 from monthwise.llm.batches import binary_array, text_pieces
 
 #: What the texts of a slice are called in the row of the first range; null in the other rows.
-DEALT_SCHEMA = "slice long, part int, hashes binary, texts long, doc_ids binary, about binary"
+DEALT_SCHEMA = "slice long, part int, hashes binary, owners binary, kinds binary, doc_ids binary, about binary"
 
 
-def deal_hashes(hashes_of: Callable[[pa.RecordBatch], tuple[list[np.ndarray], bytes]], ranges: int):
+def deal_hashes(hashes_of: Callable[[pa.RecordBatch], tuple[list[np.ndarray], np.ndarray, bytes]], ranges: int):
     """A step that makes rows of ``DEALT_SCHEMA`` from texts (``doc_id, text``).
 
-    ``hashes_of`` gives the distinct 64-bit hashes of every text and any bytes
-    about the texts, which are passed on.  The low 48 bits of each hash are kept,
-    below them goes the text's number in the slice.  With the range that makes
-    over 48 bits, so that a false match is rare; callers must tolerate one.
+    ``hashes_of`` gives the distinct 64-bit hashes of every text, a number for
+    every text that tells its kind, and any bytes about the texts, which are
+    passed on.  The low 32 bits of each hash are kept, and the number of its text
+    in the slice.  With ranges of some million hashes, about one in a thousand
+    seems to match by chance; callers must tolerate that.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 33
         for batch in batches:
             for piece in text_pieces(batch.slice(k, 1 << 16) for k in range(0, batch.num_rows, 1 << 16)):
-                sets, about = hashes_of(piece)
+                sets, kinds, about = hashes_of(piece)
                 hashes = np.concatenate(sets)
                 part = ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
                 order = np.argsort(part.astype(np.uint16 if ranges < 1 << 16 else np.int64), kind="stable")
-                texts = np.repeat(np.arange(len(sets), dtype=np.uint64), [len(s) for s in sets])
-                marked = (hashes << np.uint64(16)) | texts
+                owners = np.repeat(np.arange(len(sets), dtype=np.uint16), [len(s) for s in sets])[order]
+                ends = np.searchsorted(part[order], np.arange(ranges + 1))
                 doc_ids = piece.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64).tobytes()
                 only_first = [None] * (ranges - 1)
                 yield pa.record_batch({
                     "slice": pa.array(np.full(ranges, number)), "part": pa.array(np.arange(ranges, dtype=np.int32)),
-                    "hashes": binary_array(marked[order], np.searchsorted(part[order], np.arange(ranges + 1))),
-                    "texts": pa.array(np.full(ranges, len(sets))),
+                    "hashes": binary_array(hashes[order].astype(np.uint32), ends), "owners": binary_array(owners, ends),
+                    "kinds": pa.array([kinds.astype(np.uint64).tobytes()] * ranges, pa.binary()),
                     "doc_ids": pa.array([doc_ids, *only_first], pa.binary()),
                     "about": pa.array([about, *only_first], pa.binary())})
                 number += 1
@@ -50,12 +51,18 @@ def deal_hashes(hashes_of: Callable[[pa.RecordBatch], tuple[list[np.ndarray], by
     return deal
 
 
-def shared_hashes(rows: pa.Table) -> tuple[list[np.ndarray], list[np.ndarray]]:
-    """For every row of one range: its hashes with their texts' numbers, and which of them another text has too."""
-    blobs = [np.frombuffer(b, np.uint64) for b in rows["hashes"].to_pylist()]
-    values = np.concatenate(blobs) >> np.uint64(16)
-    order = np.argsort(values)
-    same = np.diff(values[order]) == 0
-    shared = np.zeros(len(values), bool)
-    shared[order[1:][same]] = shared[order[:-1][same]] = True
-    return blobs, np.split(shared, np.cumsum([len(b) for b in blobs])[:-1])
+def shared_hashes(rows: pa.Table) -> list[tuple[np.ndarray, np.ndarray, int]]:
+    """For every row of one range: the hashes that a text of another kind has too, their texts, and its number of texts."""
+    values = [np.frombuffer(b, np.uint32) for b in rows["hashes"].to_pylist()]
+    owners = [np.frombuffer(b, np.uint16) for b in rows["owners"].to_pylist()]
+    kinds = [np.frombuffer(b, np.uint64) for b in rows["kinds"].to_pylist()]
+    together = np.concatenate(values)
+    shared = np.zeros(len(together), bool)
+    if len(together):
+        order = np.argsort(together)
+        heads = np.flatnonzero(np.append(True, np.diff(together[order]) != 0))
+        kind = np.concatenate([k[o] for k, o in zip(kinds, owners)])[order]
+        several = np.minimum.reduceat(kind, heads) != np.maximum.reduceat(kind, heads)
+        shared[order] = np.repeat(several, np.diff(np.append(heads, len(together))))
+    flags = np.split(shared, np.cumsum([len(v) for v in values])[:-1])
+    return [(v[f], o[f], len(k)) for v, o, k, f in zip(values, owners, kinds, flags)]

@@ -31,7 +31,6 @@ ANCHOR_BYTES = 20
 #: Bytes of possible repeats whose suffixes are sorted together.
 SHARD_BYTES = 3 << 19
 LANES = 4096
-LOW_48 = np.uint64((1 << 48) - 1)
 
 #: Neighbouring strings of a document that have the same anchor.
 RUN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("count", "<i4")])
@@ -185,11 +184,11 @@ def _search_shards(size: int, ranges: int):
             raw, offsets = joined_bytes(piece)
             start, count, anchor = anchors(raw, offsets, size)
             owner = np.searchsorted(offsets, start, "right") - 1
-            known = [np.frombuffer(b or b"", np.uint64) for b in piece.column("anchors").to_pylist()]
+            known = [np.frombuffer(b or b"", np.uint32) for b in piece.column("anchors").to_pylist()]
             wanted = np.ones(len(start), bool)
             firsts = np.searchsorted(owner, np.arange(len(known) + 1))
             for k, own in enumerate(known):
-                wanted[firsts[k] : firsts[k + 1]] = np.isin(anchor[firsts[k] : firsts[k + 1]] & LOW_48, own)
+                wanted[firsts[k] : firsts[k + 1]] = np.isin(anchor[firsts[k] : firsts[k + 1]].astype(np.uint32), own)
             start, count, anchor, owner = start[wanted], count[wanted], anchor[wanted], owner[wanted]
             if not len(start):
                 continue
@@ -273,27 +272,27 @@ def _without_repeats(texts: DataFrame, size: int, as_text: bool) -> DataFrame:
         raise ValueError(f"size must be at least {2 * ANCHOR_BYTES}")
     ranges = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def anchor_sets(piece: pa.RecordBatch) -> tuple[list[np.ndarray], bytes]:
+    def anchor_sets(piece: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, bytes]:
         raw, offsets = joined_bytes(piece)
         start, _, anchor = anchors(raw, offsets, size)
-        return [np.unique(a) for a in np.split(anchor, np.searchsorted(start, offsets[1:-1]))], b""
+        return [np.unique(a) for a in np.split(anchor, np.searchsorted(start, offsets[1:-1]))], piece["doc_id"].to_numpy(), b""
 
     def keep_shared(rows: pa.Table) -> pa.Table:
-        shared = [h[s].tobytes() for h, s in zip(*shared_hashes(rows))]
-        return pa.table({"slice": rows["slice"], "hashes": pa.array(shared, pa.binary()), "doc_ids": rows["doc_ids"]})
+        hashes, owners, _ = zip(*((h.tobytes(), o.tobytes(), n) for h, o, n in shared_hashes(rows)))
+        return pa.table({"slice": rows["slice"], "hashes": pa.array(hashes, pa.binary()),
+                         "owners": pa.array(owners, pa.binary()), "doc_ids": rows["doc_ids"]})
 
     def by_document(rows: pa.Table) -> pa.Table:
         doc_ids = np.frombuffer(next(v for v in rows["doc_ids"].to_pylist() if v is not None), np.int64)
-        marked = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint64)
-        text = (marked & np.uint64(0xFFFF)).astype(np.int64)
-        order = np.argsort(text, kind="stable")
-        ends = np.searchsorted(text[order], np.arange(len(doc_ids) + 1))
-        some = np.diff(ends) > 0
-        found = pa.table({"doc_id": pa.array(doc_ids), "anchors": binary_array(marked[order] >> np.uint64(16), ends)})
-        return found.filter(pa.array(some))
+        hashes = np.frombuffer(b"".join(rows["hashes"].to_pylist()), np.uint32)
+        owners = np.frombuffer(b"".join(rows["owners"].to_pylist()), np.uint16)
+        order = np.argsort(owners, kind="stable")
+        ends = np.searchsorted(owners[order], np.arange(len(doc_ids) + 1))
+        found = pa.table({"doc_id": pa.array(doc_ids), "anchors": binary_array(hashes[order], ends)})
+        return found.filter(pa.array(np.diff(ends) > 0))
 
     dealt = texts.select("doc_id", "text").mapInArrow(deal_hashes(anchor_sets, ranges), DEALT_SCHEMA)
-    shared = (dealt.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(keep_shared, "slice long, hashes binary, doc_ids binary")
+    shared = (dealt.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(keep_shared, "slice long, hashes binary, owners binary, doc_ids binary")
               .groupBy("slice").applyInArrow(by_document, "doc_id long, anchors binary"))
     # Both joins read the same texts in the same partitions, so these are shuffled once.
     opened = texts.join(shared, "doc_id", "left").mapInArrow(_search_shards(size, ranges), OPEN_SCHEMA)

@@ -74,20 +74,19 @@ def shingle_sets(piece: pa.RecordBatch, words: int) -> list[np.ndarray]:
 
 
 def _describe(words: int):
-    """Every text's shingles, and their number and a digest of them all."""
+    """Every text's shingles, and their number and a digest of them all, which is also the text's kind."""
 
-    def describe(piece: pa.RecordBatch) -> tuple[list[np.ndarray], bytes]:
+    def describe(piece: pa.RecordBatch) -> tuple[list[np.ndarray], np.ndarray, bytes]:
         sets = shingle_sets(piece, words)
         digests = b"".join(hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets)
-        return sets, np.array([len(s) for s in sets], np.int64).tobytes() + digests
+        return sets, np.frombuffer(digests, np.uint64)[::2], np.array([len(s) for s in sets], np.int64).tobytes() + digests
 
     return describe
 
 
 def _count_shared(rows: pa.Table) -> pa.Table:
     """For every slice: how many of each text's hashes in this range another text has too."""
-    counts = [np.bincount((h[shared] & np.uint64(0xFFFF)).astype(np.int64), minlength=n).astype(np.int32).tobytes()
-              for h, shared, n in zip(*shared_hashes(rows), rows["texts"].to_pylist())]
+    counts = [np.bincount(owners, minlength=n).astype(np.int32).tobytes() for _, owners, n in shared_hashes(rows)]
     return pa.table({"slice": rows["slice"], "shared": pa.array(counts, pa.binary()),
                      "doc_ids": rows["doc_ids"], "about": rows["about"]})
 
@@ -104,7 +103,10 @@ def _add_shared(rows: pa.Table) -> pa.Table:
 
 
 def summarise(documents: DataFrame, words: int) -> DataFrame:
-    """``doc_id, n_shingles, set_key, shared``: the last is at least the number of shingles that other texts have too."""
+    """``doc_id, n_shingles, set_key, shared``.
+
+    The last is the number of shingles that texts with another set have too, or a little more.
+    """
     ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = documents.mapInArrow(deal_hashes(_describe(words), ranges), DEALT_SCHEMA)
     counted = dealt.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(
@@ -131,7 +133,6 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = [len(s) for s in sets]
             yield pa.record_batch({
                 "doc_id": pa.array(np.repeat(part.column("doc_id").to_numpy(), sizes)),
-                "n_shingles": pa.array(np.repeat(sizes, sizes)),
                 "group": pa.array(np.repeat(part.column("group").to_numpy(), sizes)),
                 "shingle": pa.array(np.concatenate(sets))})
 
@@ -184,15 +185,15 @@ def links_between(sets: DataFrame, percent: int, unit_documents: int = UNIT_DOCU
         "doc_id", "n_shingles", "shingles",
         F.xxhash64("smallest", F.pmod(F.xxhash64("doc_id"), "parts")).alias("group")))
 
-    held = materialise(grouped.select("doc_id", "group", "shingles").mapInArrow(
-        _explode, "doc_id long, n_shingles long, group long, shingle long"))
+    held = grouped.select("doc_id", "group", "shingles").mapInArrow(_explode, "doc_id long, group long, shingle long")
     matrix = held.select("shingle", "group").distinct()
     spread = matrix.groupBy("shingle").agg(F.count("group").alias("groups")).where("groups > 1")
     # All but so many of a document's shingles are in any group it is linked to, so one of its rarest is.
     rarest = F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1
     probes = (
-        held.join(spread, "shingle").groupBy("doc_id", "group", "n_shingles")
+        held.join(spread, "shingle").groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("groups", "shingle"))).alias("spread"))
+        .join(grouped.select("doc_id", "group", "n_shingles"), "doc_id")
         .withColumn("left", rarest - (F.col("n_shingles") - F.size("spread")))  # those in no other group come first
         .where("left > 0")
         .select("doc_id", F.col("group").alias("own"), F.explode(F.slice("spread", 1, F.col("left").cast("int"))).alias("s"))
