@@ -324,15 +324,15 @@ def headcount_revisions(member_months_df: DataFrame, as_of: dt.date, horizon_mon
     """How each month's distinct paying headcount grew as its reports arrived.
 
     A member-month becomes known in the month its first report arrived.  For
-    each month and each of the following ``horizon_months`` month-ends (up
-    to the month of as_of), ``known`` counts the member-months reported by
-    then and ``members`` all of them; ``share_known`` is their ratio.  The
+    each month and each of the following ``horizon_months`` month-ends that
+    have come by as_of, ``known`` counts the member-months reported by then and
+    ``members`` all that were reported by as_of; ``share_known`` is their ratio.  The
     month grid comes from exploding a sequence per month, and the running
     sum is a window per month over at most ``horizon_months + 1`` rows.
 
     Columns: ``date, months_after, known, members, share_known``.
     """
-    lagged = member_months_df.select(
+    lagged = member_months_df.where(F.to_date("first_received") <= F.lit(as_of)).select(
         "date",
         F.least(
             F.greatest(_month_index(F.col("first_received")) - _month_index(F.col("date")), F.lit(0)),
@@ -342,7 +342,7 @@ def headcount_revisions(member_months_df: DataFrame, as_of: dt.date, horizon_mon
     counts = lagged.groupBy("date", "k").agg(F.count(F.lit(1)).alias("n"))
     totals = counts.groupBy("date").agg(F.sum("n").alias("members"))
     grid = totals.select("date", "members", F.explode(F.sequence(F.lit(0), F.lit(horizon_months))).alias("k"))
-    grid = grid.where(F.add_months(F.col("date"), F.col("k")) <= F.lit(as_of))
+    grid = grid.where(F.last_day(F.add_months(F.col("date"), F.col("k"))) <= F.lit(as_of))
     joined = grid.join(counts, ["date", "k"], "left")
     running = Window.partitionBy("date").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     known = F.sum(F.coalesce(F.col("n"), F.lit(0))).over(running)
@@ -361,14 +361,17 @@ DECILES = [round(0.1 * k, 1) for k in range(1, 10)]
 def wage_deciles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Deciles of reported wages per month and age band, over report lines.
 
-    Each paying report line with a wage counts once (several employers give
-    several lines).  ``percentile_approx`` keeps a mergeable sketch per group,
+    Each paying report line with a wage counts once: several employers give
+    several lines, and a resubmitted copy counts again.  Lines without an age,
+    most of them payments not matched to a person, have a row of their own per
+    month, with a NULL band.  ``percentile_approx`` keeps a mergeable sketch per group,
     combined map-side, so no group's values are gathered in one task; each
     decile's rank is within ``lines / accuracy`` of the exact one.
 
     Columns: ``date, aldurshopur, lines, d1 .. d9``.
     """
-    d = rows.where(F.col("wage").isNotNull()).select("date", age_band(F.col("age")).alias("aldurshopur"), "wage")
+    band = F.when(F.col("age").isNotNull(), age_band(F.col("age")))
+    d = rows.where(F.col("wage").isNotNull()).select("date", band.alias("aldurshopur"), "wage")
     agg = d.groupBy("date", "aldurshopur").agg(
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx("wage", DECILES, accuracy).alias("q"),

@@ -267,14 +267,11 @@ def flag_anomalies(decomposed: DataFrame, iqr_factor: float = 3.0, max_share: fl
     Series without components give no rows.
     """
     d = decomposed.where(F.col("remainder").isNotNull()).select("group_id", "date", "remainder")
-    stats = d.groupBy("group_id").agg(
-        F.percentile("remainder", F.lit(0.25)).alias("q1"),
-        F.percentile("remainder", F.lit(0.5)).alias("med"),
-        F.percentile("remainder", F.lit(0.75)).alias("q3"),
-        F.count(F.lit(1)).alias("n"),
-    )
+    group = Window.partitionBy("group_id")  # one series: a few hundred months
+    q1, med, q3 = (F.percentile("remainder", F.lit(p)).over(group) for p in (0.25, 0.5, 0.75))
+    stats = d.select("*", q1.alias("q1"), med.alias("med"), q3.alias("q3"), F.count(F.lit(1)).over(group).alias("n"))
     iqr = F.col("q3") - F.col("q1")
-    j = d.join(stats, "group_id").select(
+    j = stats.select(
         "group_id",
         "date",
         "remainder",

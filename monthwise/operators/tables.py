@@ -39,6 +39,10 @@ def clean_column_names(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def sort_series(df: DataFrame, *cols: str) -> DataFrame:
-    """Ascending by the given columns (date first, by convention), missing values last."""
-    return df.orderBy(*[F.asc_nulls_last(c) for c in cols])
+def sort_series(df: DataFrame, *cols: str, within_files: bool = False) -> DataFrame:
+    """Ascending by the given columns (date first, by convention), missing values last.
+
+    ``within_files`` sorts each partition on its own, for tables to be stored.
+    """
+    order = [F.asc_nulls_last(c) for c in cols]
+    return df.sortWithinPartitions(*order) if within_files else df.orderBy(*order)

@@ -53,12 +53,10 @@ def _market_share(adjusted: DataFrame, extracts: DataFrame, employment: DataFram
 
     The output has one row per extract, month and sex by definition: every
     extract meets every row of the aggregated member table (the window's
-    months times the stored sex codes).  No broadcast is forced: Spark
-    broadcasts whichever side's measured size fits the broadcast threshold
-    (adaptive execution re-measures the aggregate once it is computed) and
-    falls back to a partitioned product when neither does.
+    months times the stored sex codes).  That table is bounded by its window,
+    at most 72 months, whatever the input, so it is the side sent to the extracts.
     """
-    grid = extracts.crossJoin(adjusted)
+    grid = extracts.crossJoin(F.broadcast(adjusted))
     joined = grid.join(employment, ["file_id", "date", "kyn"], "left")
     return joined.select(
         "file_id",
@@ -448,7 +446,10 @@ WHERE r.rk <= 10
 """
 
 HEADCOUNT_REVISIONS_SQL = "WITH " + PAYING_ROWS_CTE + """,
-member_months AS (SELECT member_id, date, min(received_at) AS first_received FROM valid GROUP BY ALL),
+member_months AS (
+  SELECT member_id, date, min(received_at) AS first_received FROM valid GROUP BY ALL
+  HAVING CAST(min(received_at) AS DATE) <= DATE '2026-12-15'
+),
 lagged AS (
   SELECT date,
          least(greatest((year(first_received) * 12 + month(first_received)) - (year(date) * 12 + month(date)), 0), 25) AS k
@@ -459,7 +460,7 @@ totals AS (SELECT date, sum(n) AS members FROM counts GROUP BY date),
 grid AS (
   SELECT t.date, t.members, g.k
   FROM totals t, (SELECT CAST(range AS INTEGER) AS k FROM range(0, 25)) g
-  WHERE CAST(t.date + to_months(g.k) AS DATE) <= DATE '2026-12-15'
+  WHERE last_day(CAST(t.date + to_months(g.k) AS DATE)) <= DATE '2026-12-15'
 )
 SELECT g.date, g.k AS months_after,
        CAST(sum(coalesce(c.n, 0)) OVER (PARTITION BY g.date ORDER BY g.k) AS BIGINT) AS known,

@@ -17,7 +17,7 @@ from monthwise.plans import economy, membership, rates
 from monthwise.plans.inputs import COUNTED_LINES, WAGE_MONTHS, Inputs, inputs
 from monthwise.session import materialise
 from monthwise.sources import extracts as ex
-from monthwise.sources.bundle import read_bundle_table, write_bundle_table
+from monthwise.sources.bundle import read_bundle_table, store_tables
 
 # The twelve indicators of the monthly run, in report order.
 INDICATORS: dict[str, Callable] = {
@@ -130,12 +130,9 @@ def indicator_tables(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF,
 
 
 def _store(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
-    counts = []
-    for name, df in tables.items():
-        if name in STORED_ORDER:
-            df = sort_series(df, *STORED_ORDER[name])
-        write_bundle_table(df, root, name)
-        counts.append((name, read_bundle_table(spark, root, name).count()))
+    run = store_tables(spark, {name: sort_series(df, *STORED_ORDER[name], within_files=True) if name in STORED_ORDER else df
+                               for name, df in tables.items()}, root)
+    counts = [(name, spark.read.parquet(f"{run}/{name}").count()) for name in tables]
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
     return spark.createDataFrame(counts, schema)
 
@@ -143,8 +140,9 @@ def _store(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> Data
 def indicator_bundle(spark: SparkSession, data, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Computes the twelve indicators for one as_of and stores each under ``root``.
 
-    Returns one row per stored table with its row count.  A rerun on the same
-    inputs replaces every table with identical content.
+    Returns one row per stored table with its row count.  Readers see the new
+    tables together once all are stored; until then they get the last complete
+    run (see :mod:`monthwise.sources.bundle`).
     """
     return _store(spark, indicator_tables(spark, data, as_of), root)
 

@@ -1,38 +1,54 @@
-"""The indicator bundle on disk: one Parquet table per indicator under a root.
+"""The stored indicator tables: complete runs side by side under one root.
 
-Tables are written with Spark's overwrite mode, so a run replaces the
-previous run's table.  Spark's commit protocol writes ``_SUCCESS`` only when
-every task of a table has committed; :func:`read_bundle_table` refuses a
-table without it, so a write that was stopped part-way is never read as a
-result, and the next run overwrites it.
+A run writes its tables into a folder of its own and marks that folder as
+complete after the last one.  Readers take the newest complete run, so all
+tables they see come from the same run, and a run that stops part-way changes
+nothing for them.  Earlier runs stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+COMPLETE = "_COMPLETE"
+
 
-def bundle_table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}"
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def write_bundle_table(df: DataFrame, root: str, name: str) -> str:
-    """Stores one indicator table under the bundle root, replacing earlier content."""
-    path = bundle_table_path(root, name)
-    df.write.mode("overwrite").parquet(path)
-    return path
+def store_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> str:
+    """Stores all ``tables`` as one new run under ``root`` and returns the run's folder."""
+    started = dt.datetime.now(dt.timezone.utc)
+    run = f"{root.rstrip('/')}/run-{started:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    for name, df in tables.items():
+        df.write.parquet(f"{run}/{name}")
+    fs, marker = _file_system(spark, f"{run}/{COMPLETE}")
+    fs.create(marker).close()
+    return run
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+def latest_run(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete run under ``root``."""
+    fs, path = _file_system(spark, root)
+    runs = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
+    path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    complete = [r for r in runs if r.getName().startswith("run-") and fs.exists(path_class(r, COMPLETE))]
+    if not complete:
+        raise FileNotFoundError(f"no complete run under {root!r}")
+    return max(complete, key=lambda r: r.getName()).toString()
 
 
 def read_bundle_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Loads one stored indicator table by name; a partly written table is an error."""
-    path = bundle_table_path(root, name)
-    if not _committed(spark, path):
-        raise FileNotFoundError(f"no complete table {name!r} under {root!r}")
-    return spark.read.parquet(path)
+    """One stored table of the newest complete run."""
+    return spark.read.parquet(f"{latest_run(spark, root)}/{name}")
+
+
+def remove_run(spark: SparkSession, run: str) -> None:
+    """Removes the folder of a run; only for one that the caller's own process has stored."""
+    fs, path = _file_system(spark, run)
+    fs.delete(path, True)

@@ -102,6 +102,10 @@ def _decode_all(values: pd.Series) -> pd.Series:
     return values.map(lambda arr: None if arr is None else [decode_attribute(v) for v in arr])
 
 
+# Keeps the optimiser from copying the step into filters, which would read every page twice.
+_decode_all = _decode_all.asNondeterministic()
+
+
 def link_hrefs(html_col: Column) -> Column:
     """Raw ``href`` values of the page's ``<a>`` elements, in document order."""
     tokens = F.regexp_extract_all(html_col, F.lit(TOKEN_PATTERN), 0)

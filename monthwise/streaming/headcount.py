@@ -13,8 +13,7 @@ Only a new member-month reaches the count, so resubmitted copies and second
 employers never raise it.  The checkpoint holds the file log and both state
 stores, so a restart resumes where it stopped, without loss or double
 counting.  The key state grows with the number of distinct member-months;
-the RocksDB state store keeps it off the JVM heap, and ``max_lateness``
-bounds it where closing old months is acceptable.
+the RocksDB state store keeps it off the JVM heap.
 """
 
 from __future__ import annotations
@@ -24,24 +23,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from monthwise.operators.membership import paying_rows, with_member_attributes
+from monthwise.sources.bundle import read_bundle_table, remove_run, store_tables
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def headcount_stream(contributions: DataFrame, members: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """The streaming plan: ``date, sex, members`` over a streaming contribution source.
-
-    ``max_lateness`` (for example ``"800 days"``) bounds the key state: the
-    month becomes the event time with that watermark, keys of months older
-    than the watermark leave the state, and reports for such months that
-    arrive later still are ignored.  The default keeps every month open.
-    """
-    rows = paying_rows(contributions)
-    if max_lateness:
-        rows = rows.withColumn("_month", F.to_timestamp("date")).withWatermark("_month", max_lateness)
-        keys = rows.select("member_id", "date", "_month").dropDuplicates(["member_id", "_month"]).drop("_month")
-    else:
-        keys = rows.select("member_id", "date").dropDuplicates(["member_id", "date"])
+def headcount_stream(contributions: DataFrame, members: DataFrame) -> DataFrame:
+    """The streaming plan: ``date, sex, members`` over a streaming contribution source."""
+    keys = paying_rows(contributions).select("member_id", "date").dropDuplicates(["member_id", "date"])
     return (
         with_member_attributes(keys, members, "sex")
         .groupBy("date", "sex")
@@ -58,13 +47,13 @@ def start_headcount(
     schema=None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
-    max_lateness: str | None = None,
 ) -> StreamingQuery:
     """Starts the headcount stream from a landing folder of contribution files.
 
-    Every micro-batch replaces the Parquet table at ``output`` with the full,
-    current count table (it has one row per month and sex, so it stays
-    small); rewriting a batch after a restart gives the same table.
+    Every micro-batch stores the full, current count table (one row per month
+    and sex, so it stays small) as a new run under ``output``; read it with
+    :func:`live_headcount`.  The last two tables are kept, so a reader can
+    finish, and older ones that this stream has stored are removed.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -73,13 +62,22 @@ def start_headcount(
         reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = headcount_stream(reader.parquet(landing), members, max_lateness)
+    counts = headcount_stream(reader.parquet(landing), members)
+
+    stored: list[str] = []
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output)
+        stored.append(store_tables(spark, {"headcount": batch}, output))
+        while len(stored) > 2:
+            remove_run(spark, stored.pop(0))
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(publish).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def live_headcount(spark: SparkSession, output: str) -> DataFrame:
+    """The newest count table that a headcount stream has stored: ``date, sex, members``."""
+    return read_bundle_table(spark, output, "headcount")

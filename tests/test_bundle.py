@@ -24,13 +24,20 @@ def test_bundle_round_trip_and_rerun(spark, data_root, scratch):
     assert diff(stored, again) is None
 
 
-def test_partial_table_is_refused(spark, data_root, scratch):
+def test_a_run_that_fails_leaves_the_last_one_in_place(spark, scratch):
     root = os.path.join(scratch, "bundle")
-    df = membership.age_distribution(spark, f"{data_root}/sf0.001")
-    bundle.write_bundle_table(df, root, "age_distribution")
-    os.remove(os.path.join(root, "age_distribution", "_SUCCESS"))
     with pytest.raises(FileNotFoundError):
-        bundle.read_bundle_table(spark, root, "age_distribution")
+        bundle.read_bundle_table(spark, root, "t0")
+    tables = {f"t{k}": spark.range(k + 1) for k in range(12)}
+    bundle.store_tables(spark, tables, root)
+    broken = {n: df.selectExpr("id + 100 AS id") for n, df in tables.items()}
+    broken["t5"] = spark.range(3).selectExpr("raise_error('stopped') AS id")
+    with pytest.raises(Exception, match="stopped"):
+        bundle.store_tables(spark, broken, root)
+    assert [bundle.read_bundle_table(spark, root, n).count() for n in tables] == list(range(1, 13))
+    assert bundle.read_bundle_table(spark, root, "t0").first().id == 0
+    bundle.store_tables(spark, broken | {"t5": spark.range(1)}, root)
+    assert bundle.read_bundle_table(spark, root, "t0").first().id == 100
 
 
 def test_membership_indicators_from_one_snapshot(spark, data_root, scratch):

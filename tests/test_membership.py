@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from monthwise.operators import membership as mem
 from monthwise.plans import membership as plans
 from monthwise.plans.inputs import Inputs
@@ -175,8 +177,10 @@ def test_headcount_revisions_hand_case(spark):
     )
     got = [(r.months_after, r.known, r.members) for r in
            mem.headcount_revisions(mm, dt.date(2026, 4, 15), 24).orderBy("months_after").collect()]
-    # a report that arrived before the month counts from the month itself; the grid stops at as_of
-    assert got == [(0, 1, 4), (1, 3, 4), (2, 3, 4), (3, 4, 4)]
+    # a report that arrived before the month counts from the month itself; April has not ended yet
+    assert got == [(0, 1, 4), (1, 3, 4), (2, 3, 4)]
+    early = mem.headcount_revisions(mm, dt.date(2026, 3, 31), 24).orderBy("months_after").collect()
+    assert [(r.months_after, r.known, r.members) for r in early] == [(0, 1, 3), (1, 3, 3), (2, 3, 3)]
 
 
 def test_balanced_join_without_hot_keys_is_plain(spark):
@@ -198,11 +202,11 @@ def test_wage_deciles_within_rank_error(spark, data_root):
     rows = mem.paying_rows(spark.read.parquet(f"{d}/contributions.parquet"), dt.date(2021, 1, 1), dt.date(2026, 10, 1))
     from monthwise.functions.labels import age_band
 
-    raw = rows.where("wage IS NOT NULL").select("date", age_band(rows["age"]).alias("b"), "wage").toPandas()
-    groups = {k: np.sort(g["wage"].to_numpy()) for k, g in raw.groupby(["date", "b"])}
+    raw = rows.where("wage IS NOT NULL").select("date", F.when(rows["age"].isNotNull(), age_band(rows["age"])).alias("b"), "wage").toPandas()
+    groups = {k: np.sort(g["wage"].to_numpy()) for k, g in raw.fillna({"b": "unknown"}).groupby(["date", "b"])}
     assert len(got) == len(groups)
     for r in got.itertuples():
-        values = groups[(r.date, r.aldurshopur)]
+        values = groups[(r.date, r.aldurshopur or "unknown")]
         n = len(values)
         assert r.lines == n
         for k in range(1, 10):

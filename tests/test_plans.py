@@ -80,3 +80,22 @@ def test_status_and_window_reach_the_scan(spark, data_root):
     assert "GreaterThanOrEqual(period,2021)" in plan and "LessThan(period,2027)" in plan
     scan = _plan(report.chart_series(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<member_id:bigint,period:string,status:string>" in scan
+
+
+def test_pages_are_decoded_once_and_series_decomposed_once(spark, data_root):
+    from monthwise.plans import economy, membership, web
+
+    data = f"{data_root}/sf0.001"
+
+    def plan(df):
+        return df._jdf.queryExecution().executedPlan().toString()
+
+    for job in (web.extract_links, web.absolute_links, web.first_matching_link):
+        assert plan(job(spark, data)).count("ArrowEvalPython") == 1
+    assert plan(economy.flag_anomalies(spark, data)).count("FlatMapGroupsInPandas") == 1
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "CartesianProduct" not in plan(membership.member_market_share(spark, data))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)

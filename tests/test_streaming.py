@@ -33,7 +33,7 @@ def test_headcount_stream_with_late_rows_and_restart(spark, scratch):
     stream_headcount.start_headcount(spark, f"{landing}/*", members, out, ckpt, schema=schema).awaitTermination()
     everything = spark.createDataFrame([r for rows in rounds for r in rows], CONTRIB)
     batch = mem.headcount(everything, members, "sex").toPandas()
-    assert diff(spark.read.parquet(out).select("date", "sex", "members").toPandas(), batch) is None
+    assert diff(stream_headcount.live_headcount(spark, out).toPandas(), batch) is None
 
 
 def test_extract_stream_equals_batch_ingest(spark, scratch):
@@ -56,22 +56,3 @@ def test_extract_stream_equals_batch_ingest(spark, scratch):
     all_lines = spark.createDataFrame([(r[0], r[4], r[5]) for r in landed], "file_id long, line_no int, line string")
     assert diff(got, ex.ingest_extracts(all_files, all_lines).toPandas()) is None
     assert [r.file_id for r in stream_extracts.rejected_files(spark, out).collect()] == [2]
-
-
-def test_headcount_stream_bounded_state_drops_only_beyond_lateness(spark, scratch):
-    t = dt.datetime(2026, 1, 5)
-    rounds = [
-        [(1, "202601", "A", 30, 1, t), (2, "202512", "A", 30, 1, t)],
-        [(3, "202607", "A", 30, 1, t)],
-        # December 2025 is 212 days before July 2026, inside 250 days; January 2025 is 546 days before
-        [(4, "202512", "A", 30, 1, t), (5, "202501", "A", 30, 1, t), (1, "202601", "A", 30, 2, t)],
-    ]
-    members = spark.createDataFrame([], MEMBERS)
-    landing, out, ckpt = (os.path.join(scratch, p) for p in ("landing", "counts", "ckpt"))
-    schema = spark.createDataFrame([], CONTRIB).schema
-    for i, rows in enumerate(rounds):
-        spark.createDataFrame(rows, CONTRIB).coalesce(1).write.parquet(f"{landing}/batch-{i:04d}")
-        stream_headcount.start_headcount(spark, f"{landing}/*", members, out, ckpt, schema=schema,
-                                         max_lateness="250 days").awaitTermination()
-    got = {r.date: r.members for r in spark.read.parquet(out).collect()}
-    assert got == {dt.date(2025, 12, 1): 2, dt.date(2026, 1, 1): 1, dt.date(2026, 7, 1): 1}
