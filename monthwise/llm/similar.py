@@ -3,12 +3,13 @@
 Two documents are linked when the Jaccard similarity of their shingle sets
 reaches a threshold.  The search is a token-group matrix:
 
-1. Similar documents are put into groups (by the smallest hash of their
-   shingles), and each group keeps the union of its documents' shingles.  The
-   matrix says which shingle is in which group.
+1. Similar documents are put into groups (by the smallest hash among the
+   shingles that other documents have too), and each group keeps the union of
+   those shingles.  The matrix says which shingle is in which group.
 2. A document can only be linked into a group that holds as large a share of
    its shingles as the threshold asks for.  Hence one of its rarest few
-   shingles must be there, and only groups that share one are looked at.
+   shingles must be there, and a group's documents only visit groups that have
+   one of theirs.
 3. Of these, only groups whose whole union overlaps the document enough are
    opened, and the document is compared with their members.
 
@@ -133,7 +134,6 @@ def _explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sizes = [len(s) for s in sets]
             yield pa.record_batch({
                 "doc_id": pa.array(np.repeat(part.column("doc_id").to_numpy(), sizes)),
-                "group": pa.array(np.repeat(part.column("group").to_numpy(), sizes)),
                 "shingle": pa.array(np.concatenate(sets))})
 
 
@@ -178,28 +178,28 @@ def links_between(sets: DataFrame, percent: int, unit_documents: int = UNIT_DOCU
     ``sets`` has distinct ``doc_id`` with different sets: ``n_shingles`` and
     ``shingles``, the sorted hashes as bytes.
     """
-    smallest = F.conv(F.hex(F.reverse(F.substring("shingles", 1, 8))), 16, -10).cast("long")
-    keyed = sets.withColumn("smallest", smallest)
-    sizes = keyed.groupBy("smallest").agg(F.ceil(F.count("doc_id") / unit_documents).alias("parts"))
-    grouped = materialise(keyed.join(sizes, "smallest").select(
-        "doc_id", "n_shingles", "shingles",
-        F.xxhash64("smallest", F.pmod(F.xxhash64("doc_id"), "parts")).alias("group")))
-
-    held = grouped.select("doc_id", "group", "shingles").mapInArrow(_explode, "doc_id long, group long, shingle long")
-    matrix = held.select("shingle", "group").distinct()
-    spread = matrix.groupBy("shingle").agg(F.count("group").alias("groups")).where("groups > 1")
-    # All but so many of a document's shingles are in any group it is linked to, so one of its rarest is.
-    rarest = F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1
-    probes = (
-        held.join(spread, "shingle").groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("groups", "shingle"))).alias("spread"))
-        .join(grouped.select("doc_id", "group", "n_shingles"), "doc_id")
-        .withColumn("left", rarest - (F.col("n_shingles") - F.size("spread")))  # those in no other group come first
-        .where("left > 0")
-        .select("doc_id", F.col("group").alias("own"), F.explode(F.slice("spread", 1, F.col("left").cast("int"))).alias("s"))
-        .select("doc_id", "own", F.col("s.shingle").alias("shingle"))
+    sets = materialise(sets)
+    held = sets.select("doc_id", "shingles").mapInArrow(_explode, "doc_id long, shingle long")
+    several = held.groupBy("shingle").agg(F.count("doc_id").alias("texts")).where("texts > 1")
+    # All but so many of a document's shingles are in any group it is linked to. Those that no other document has
+    # come first, then the rarest; what is left of the number must be looked for.
+    spare = F.floor(F.col("n_shingles") * (100 - percent) / 100) + 1
+    rarest_first = F.sort_array(F.collect_list(F.struct("texts", "shingle")))["shingle"]
+    described = materialise(
+        held.join(several, "shingle").groupBy("doc_id").agg(rarest_first.alias("shared"))
+        .join(sets.select("doc_id", "n_shingles"), "doc_id")
+        .withColumn("left", (spare - F.col("n_shingles") + F.size("shared")).cast("int")).where("left > 0")
+        .withColumn("smallest", F.array_min("shared"))
     )
-    visits = materialise(probes.join(matrix, "shingle").where("group > own").select("doc_id", "group").distinct())
+    sizes = described.groupBy("smallest").agg(F.ceil(F.count("doc_id") / unit_documents).alias("parts"))
+    named = materialise(described.join(sizes, "smallest").select(
+        "doc_id", "shared", "left", F.xxhash64("smallest", F.pmod(F.xxhash64("doc_id"), "parts")).alias("group")))
+
+    matrix = named.select("group", F.explode("shared").alias("shingle")).distinct()
+    probes = named.select(F.col("group").alias("own"), F.explode(F.slice("shared", 1, F.col("left"))).alias("shingle")).distinct()
+    pairs = probes.join(matrix, "shingle").where("group > own").select("own", "group").distinct()
+    visits = materialise(named.select("doc_id", F.col("group").alias("own")).join(pairs, "own").select("doc_id", "group"))
+    grouped = named.select("doc_id", "group").join(sets, "doc_id")
 
     slices = visits.groupBy("group").agg(F.ceil(F.count("doc_id") / unit_documents).alias("slices"))
     members = (
