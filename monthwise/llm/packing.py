@@ -34,7 +34,7 @@ END_ID = 2
 SENTENCE_PENALTY = 8
 INNER_PENALTY = 32
 INNER_STEP = 64
-WORDS_KEPT = 300_000
+WORDS_KEPT = 1_000_000
 
 #: Words that the tokenizer lower-cases and splits before the marks, without changing them otherwise.
 PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?*%&#$|]*)")

@@ -27,7 +27,7 @@ from monthwise.llm.batches import list_array, text_pieces, texts_of
 from monthwise.sources.tables import read_table
 
 BLANK = "▁"  # stands for a space in the pieces
-WORDS_KEPT = 300_000
+WORDS_KEPT = 1_000_000
 ENCODED_SCHEMA = "doc_id long, token_ids array<int>, decoded string"
 
 
