@@ -28,6 +28,8 @@ from monthwise.functions.periods import days_since, parse_yyyymm, period_text_bo
 
 # Contribution status codes that count as paying.
 PAYING_STATUSES = ("A", ".")
+# Stored sex codes of women and men.
+WOMAN, MAN = "Kona", "Karl"
 
 
 def paying_rows(
@@ -377,3 +379,71 @@ def wage_deciles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("wage", DECILES, accuracy).alias("q"),
     )
     return agg.select("date", "aldurshopur", "lines", *[F.col("q")[i].alias(f"d{i + 1}") for i in range(9)])
+
+
+def report_gaps(contributions: DataFrame, as_of: dt.date, end: dt.date) -> DataFrame:
+    """Runs of months up to ``end`` without a report from an employer that had reported before.
+
+    Any report received by the end of as_of counts, whatever its status.
+    ``members`` are the distinct members of the employer's last report before
+    the gap; ``open`` gaps have no later report.  The window of an employer
+    holds one row per reported month.
+
+    Columns: ``employer_id, first_missing, last_missing, months, open, members``.
+    """
+    received = contributions.where(
+        (F.col("received_at") < F.lit(as_of + dt.timedelta(days=1))) & period_text_bounds(None, end)
+    )
+    reported = (
+        received.select("employer_id", "member_id", parse_yyyymm(F.col("period")).alias("date"))
+        .where(F.col("date") <= F.lit(end))
+        .groupBy("employer_id", "date")
+        .agg(F.count_distinct("member_id").alias("members"))
+    )
+    after = F.lead("date").over(Window.partitionBy("employer_id").orderBy("date"))
+    gaps = reported.withColumn("next", after).select(
+        "employer_id",
+        F.add_months("date", 1).alias("first_missing"),
+        F.add_months(F.coalesce("next", F.add_months(F.lit(end), 1)), -1).alias("last_missing"),
+        F.col("next").isNull().alias("open"),
+        "members",
+    ).where(F.col("first_missing") <= F.col("last_missing"))
+    months = _month_index(F.col("last_missing")) - _month_index(F.col("first_missing")) + 1
+    return gaps.select(
+        "employer_id", "first_missing", "last_missing", months.cast("int").alias("months"), "open", "members"
+    )
+
+
+def gender_pay(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Women's mean wage over men's per month, overall and within employer and age band.
+
+    Input: paying rows with ``date``; rows equal in every column are copies
+    and count once.  Only members stored as a woman or a man count, so
+    payments not matched to a person leave with the join.  Wages are summed
+    per month, employer and age band (no age is a band of its own) before
+    months are formed.  ``matched_ratio`` sets women's wages against the mean
+    wage of the men in the same cell.
+
+    Columns: ``date, women, men, ratio, matched_women, matched_ratio``.
+    """
+    sexes = members.where(F.col("sex").isin(WOMAN, MAN)).select("member_id", (F.col("sex") == WOMAN).alias("woman"))
+    band = F.when(F.col("age").isNotNull(), age_band(F.col("age")))
+    wages = rows.where(F.col("wage") > 0).distinct().join(sexes, "member_id")
+    woman, wage = F.col("woman"), F.col("wage")
+    cells = wages.groupBy("date", "employer_id", band.alias("band")).agg(
+        F.count_if(woman).alias("w"), F.count_if(~woman).alias("m"),
+        F.sum(F.when(woman, wage)).alias("w_sum"), F.sum(F.when(~woman, wage)).alias("m_sum"),
+    )
+    matched = (F.col("w") > 0) & (F.col("m") > 0)
+    months = cells.groupBy("date").agg(
+        F.sum("w").alias("women"), F.sum("m").alias("men"), F.sum("w_sum").alias("w_sum"), F.sum("m_sum").alias("m_sum"),
+        F.sum(F.when(matched, F.col("w")).otherwise(0)).alias("matched_women"),
+        F.sum(F.when(matched, F.col("w_sum"))).alias("matched_sum"),
+        F.sum(F.when(matched, F.col("w") * F.col("m_sum") / F.col("m"))).alias("expected_sum"),
+    )
+    return months.select(
+        "date", "women", "men",
+        F.try_divide(F.try_divide("w_sum", "women"), F.try_divide("m_sum", "men")).alias("ratio"),
+        "matched_women",
+        F.try_divide("matched_sum", "expected_sum").alias("matched_ratio"),
+    )

@@ -116,6 +116,21 @@ def wage_index(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> Dat
     return union_series(sector, member)
 
 
+def real_wages(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Sector wage indices over consumer prices per area, rebased to 100 at report start.
+
+    Each area's newest wage extract meets its newest price extract on the
+    months that both have.
+    """
+    t = inputs(spark, data)
+    dated = counted_extract_lines(t, ["sector_wages", "cpi"]).where(F.col("date").isNotNull())
+    newest = _since(dated.join(ex.latest_extracts(dated, t.extract_files), "file_id", "left_semi"), as_of)
+    prices = newest.where(F.col("kind") == "cpi").select("area", "date", F.col("values")[0].alias("prices"))
+    wages = ex.name_fields(ex.rows_from_counted(newest.where(F.col("kind") == "sector_wages")), SECTOR_WAGE_NAMES)
+    real = wages.join(prices, ["area", "date"]).withColumn("value", F.try_divide("value", "prices"))
+    return rebase(real, ["area", "name"]).where(F.col("value").isNotNull()).select("area", "date", "name", "value")
+
+
 def rebase_index(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Median wage of every group rebased to 100 at report start, not seasonally adjusted."""
     t = inputs(spark, data)
@@ -289,3 +304,25 @@ SELECT group_id, date, 'Kaupmáttarvísitala' AS name,
                       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) * 100 AS value
 FROM kept
 """
+
+REAL_WAGES_SQL = EXTRACT_ROWS_CTE + """,
+newest AS (
+  SELECT i.* FROM ingested i JOIN (
+    SELECT f.area, f.kind, f.file_id,
+           row_number() OVER (PARTITION BY f.area, f.kind ORDER BY f.fetched_at DESC, f.file_id) AS n
+    FROM extract_files f WHERE f.file_id IN (SELECT file_id FROM ingested WHERE date IS NOT NULL)
+  ) c ON c.file_id = i.file_id AND c.n = 1
+  WHERE i.date >= DATE '2021-01-01'
+),
+deflated AS (
+  SELECT w.area, w.date, w.field, w.value / NULLIF(p.value, 0) AS deflated
+  FROM newest w JOIN newest p ON p.area = w.area AND p.date = w.date AND p.kind = 'cpi' AND p.field = 1
+  WHERE w.kind = 'sector_wages'
+)
+SELECT * FROM (
+  SELECT area, date, CASE field WHEN 1 THEN 'Almennur vinnumarkaður' ELSE 'Opinberir starfsmenn' END AS name,
+         deflated / NULLIF(first(deflated) OVER (PARTITION BY area, field ORDER BY date
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) * 100 AS value
+  FROM deflated
+) WHERE value IS NOT NULL
+"""

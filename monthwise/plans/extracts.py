@@ -53,6 +53,12 @@ def to_long(spark: SparkSession, data) -> DataFrame:
     return rows.join(names, ["file_id", "field"], "left").select("file_id", "date", "field", "name", "value")
 
 
+def extract_revisions(spark: SparkSession, data) -> DataFrame:
+    """Every change to an already published figure, from successive fetches of the same extract."""
+    t = inputs(spark, data)
+    return ex.revised_figures(ex.ingest_extracts(t.archive_files, t.archive_lines), t.archive_files)
+
+
 def private_sector_employment(spark: SparkSession, data) -> DataFrame:
     """Private-sector employment (total minus public) per extract, month and sex."""
     return private_sector_from(inputs(spark, data))
@@ -236,3 +242,17 @@ SELECT file_id, field_no, header,
        CASE WHEN rk = 1 THEN base ELSE base || '_' || CAST(rk AS VARCHAR) END AS name
 FROM (SELECT *, row_number() OVER (PARTITION BY file_id, base ORDER BY field_no) AS rk FROM named)
 """
+
+EXTRACT_REVISIONS_SQL = EXTRACT_ROWS_CTE.replace("extract_lines", "archive_lines").replace(
+    "extract_files", "archive_files"
+) + """,
+published AS (
+  SELECT i.area, i.kind, i.date, i.sex, i.field, i.file_id, a.fetched_at, i.value,
+         lag(i.value) OVER (PARTITION BY i.area, i.kind, i.date, i.sex, i.field ORDER BY a.fetched_at, i.file_id) AS old
+  FROM ingested i JOIN archive_files a ON a.file_id = i.file_id
+  WHERE i.date IS NOT NULL AND i.value IS NOT NULL
+)
+SELECT area, kind, date, sex, CAST(field AS INTEGER) AS field, file_id, fetched_at AS revised_at,
+       old AS old_value, value AS new_value
+FROM published WHERE value <> old
+"""

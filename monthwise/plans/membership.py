@@ -184,6 +184,17 @@ def wage_distribution(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF,
     return mem.wage_deciles(rows, accuracy)
 
 
+def employer_report_gaps(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Months up to the last settled one without a report from an employer that had reported before."""
+    return mem.report_gaps(inputs(spark, data).contributions, as_of, report_end(as_of))
+
+
+def gender_pay_ratio(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Women's pay relative to men's per settled month, overall and within employer and age band."""
+    t = inputs(spark, data)
+    return mem.gender_pay(mem.paying_rows(t.contributions, *_window(as_of)), t.members)
+
+
 def paying_member_months(spark: SparkSession, data) -> DataFrame:
     """Distinct paying member-months with their row count and first arrival."""
     return mem.member_months(inputs(spark, data).contributions)
@@ -468,3 +479,32 @@ SELECT g.date, g.k AS months_after,
        sum(coalesce(c.n, 0)) OVER (PARTITION BY g.date ORDER BY g.k) / g.members AS share_known
 FROM grid g LEFT JOIN counts c ON c.date = g.date AND c.k = g.k
 """
+
+EMPLOYER_REPORT_GAPS_SQL = "WITH " + PAYING_ROWS_CTE.replace("WHERE status IN ('A', '.')", "") + """,
+reported AS (
+  SELECT employer_id, date, count(DISTINCT member_id) AS members
+  FROM valid WHERE date <= DATE '2026-10-01' AND received_at < TIMESTAMP '2026-12-16' GROUP BY ALL
+),
+followed AS (SELECT *, lead(date) OVER (PARTITION BY employer_id ORDER BY date) AS next FROM reported)
+SELECT employer_id, CAST(date + INTERVAL 1 MONTH AS DATE) AS first_missing,
+       CAST(coalesce(next, DATE '2026-11-01') - INTERVAL 1 MONTH AS DATE) AS last_missing,
+       CAST(date_diff('month', date, coalesce(next, DATE '2026-11-01')) - 1 AS INTEGER) AS months,
+       next IS NULL AS open, members
+FROM followed WHERE date_diff('month', date, coalesce(next, DATE '2026-11-01')) > 1
+"""
+
+GENDER_PAY_RATIO_SQL = "WITH " + PAYING_ROWS_CTE + f""",
+wages AS (
+  SELECT c.date, c.employer_id, CASE WHEN age IS NOT NULL THEN {AGE_BAND_SQL_EXPR} END AS band, c.wage, m.sex
+  FROM (SELECT DISTINCT * FROM settled) c JOIN members m ON m.member_id = c.member_id
+  WHERE c.wage > 0 AND m.sex IN ('Kona', 'Karl')
+),
+compared AS (
+  SELECT *, avg(wage) FILTER (WHERE sex = 'Karl') OVER (PARTITION BY date, employer_id, band) AS men_mean FROM wages
+)
+SELECT date, count(*) FILTER (WHERE sex = 'Kona') AS women, count(*) FILTER (WHERE sex = 'Karl') AS men,
+       avg(wage) FILTER (WHERE sex = 'Kona') / avg(wage) FILTER (WHERE sex = 'Karl') AS ratio,
+       count(men_mean) FILTER (WHERE sex = 'Kona') AS matched_women,
+       sum(wage) FILTER (WHERE sex = 'Kona' AND men_mean IS NOT NULL) / sum(men_mean) FILTER (WHERE sex = 'Kona') AS matched_ratio
+FROM compared GROUP BY date
+"""

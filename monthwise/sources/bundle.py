@@ -32,15 +32,21 @@ def store_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -
     return run
 
 
-def latest_run(spark: SparkSession, root: str) -> str:
-    """The folder of the newest complete run under ``root``."""
+def complete_runs(spark: SparkSession, root: str) -> list[str]:
+    """The folders of all complete runs under ``root``, oldest first."""
     fs, path = _file_system(spark, root)
     runs = [s.getPath() for s in fs.listStatus(path)] if fs.exists(path) else []
     path_class = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     complete = [r for r in runs if r.getName().startswith("run-") and fs.exists(path_class(r, COMPLETE))]
-    if not complete:
+    return [r.toString() for r in sorted(complete, key=lambda r: r.getName())]
+
+
+def latest_run(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete run under ``root``."""
+    runs = complete_runs(spark, root)
+    if not runs:
         raise FileNotFoundError(f"no complete run under {root!r}")
-    return max(complete, key=lambda r: r.getName()).toString()
+    return runs[-1]
 
 
 def read_bundle_table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -208,6 +208,35 @@ def ingest_extracts(files: DataFrame, lines: DataFrame, kinds=None) -> DataFrame
     return rows_from_counted(counted_lines(files, lines, kinds))
 
 
+def latest_extracts(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The newest extract of every area and kind among those in ``rows``: ``file_id``.
+
+    The latest ``fetched_at`` counts, the smallest ``file_id`` among equals.
+    """
+    fetched = rows.select("file_id").distinct().join(files.select("file_id", "kind", "area", "fetched_at"), "file_id")
+    newest = F.max_by("file_id", F.struct("fetched_at", -F.col("file_id")))
+    return fetched.groupBy("area", "kind").agg(newest.alias("file_id")).select("file_id")
+
+
+def revised_figures(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Every change of an already published figure from one fetch to the next.
+
+    ``rows`` are ingest rows.  A figure is one area, kind, month, sex and
+    field; fetches without a value for it are passed over, so a gap is not a
+    change.  The window of a figure holds one row per fetch.
+    """
+    figure = Window.partitionBy("area", "kind", "date", "sex", "field").orderBy("fetched_at", "file_id")
+    published = rows.where(F.col("date").isNotNull() & F.col("value").isNotNull()).join(
+        files.select("file_id", "fetched_at"), "file_id"
+    )
+    return published.withColumn("old_value", F.lag("value").over(figure)).where(
+        F.col("value") != F.col("old_value")
+    ).select(
+        "area", "kind", "date", "sex", "field", "file_id", F.col("fetched_at").alias("revised_at"),
+        "old_value", F.col("value").alias("new_value"),
+    )
+
+
 def name_fields(rows: DataFrame, names: dict[int, str]) -> DataFrame:
     """Adds ``name`` for the numeric field numbers in ``names``."""
     return rows.withColumn(

@@ -10,7 +10,7 @@ import pandas as pd
 
 TABLES = [
     "contributions", "members", "lag_factors", "wage_indices", "extract_files", "extract_lines",
-    "web_pages", "workbook_cells", "rate_observations", "datasets", "country_names",
+    "archive_files", "archive_lines", "web_pages", "workbook_cells", "rate_observations", "datasets", "country_names",
 ]
 
 
