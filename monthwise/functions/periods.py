@@ -100,7 +100,7 @@ def report_end_col(as_of: Column) -> Column:
     return F.trunc(F.date_sub(as_of, SETTLING_DAYS), "month")
 
 
-def days_since(date: Column, as_of: dt.date) -> Column:
+def days_since(date: Column, as_of: dt.date | Column) -> Column:
     """Whole days from a month start to as_of (negative for later months)."""
     return F.datediff(F.lit(as_of), date)
 

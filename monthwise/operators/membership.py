@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from monthwise.functions.labels import (
@@ -107,7 +107,7 @@ def monthly_headcount(
 def adjust_reporting_lag(
     counts: DataFrame,
     lag_factors: DataFrame,
-    as_of: dt.date,
+    as_of: dt.date | Column,
     count_col: str = "members",
     out_col: str = "adjusted",
 ) -> DataFrame:
