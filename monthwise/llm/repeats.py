@@ -212,8 +212,13 @@ def _search_shards(size: int, ranges: int):
     return search
 
 
-def _merge_shards(size: int):
-    """Looks up the first occurrences of all shards in one sorted list of their hashes."""
+def _merge_shards(size: int, ranges: int):
+    """Looks up the first occurrences of all shards in one sorted list of their hashes.
+
+    The spans to remove are dealt out by document, one row for each range of
+    documents, so that the rows do not multiply with the places a document's
+    strings were sent to.
+    """
 
     def merge(rows: pa.Table) -> pa.Table:
         runs = np.frombuffer(b"".join(rows["runs"].to_pylist()), RUN)
@@ -232,14 +237,24 @@ def _merge_shards(size: int):
             repeated = np.sort(order[owners > first[np.searchsorted(hashes[heads], hashes)]])
             spans.append(_spans(place[repeated], owner[repeated], size))
         found = np.concatenate(spans) if spans else np.empty((0, 3), np.int64)
-        found = found[np.argsort(found[:, 0], kind="stable")]
-        heads = np.flatnonzero(np.append(True, np.diff(found[:, 0]) != 0)) if len(found) else np.empty(0, np.int64)
-        return pa.table({"doc_id": pa.array(found[heads, 0]),
-                         "spans": binary_array(found[:, 1:].ravel(), np.append(heads, len(found)) * 2)})
+        part = (((mix(found[:, 0].astype(np.uint64)) >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)).astype(np.int32)
+        found, part = found[order := np.argsort(part, kind="stable")], part[order]
+        heads = np.flatnonzero(np.append(True, np.diff(part) != 0)) if len(part) else np.empty(0, np.int64)
+        return pa.table({"part": pa.array(part[heads]),
+                         "found": binary_array(found.ravel(), np.append(heads, len(found)) * 3)})
 
     return merge
 
 
+def _spans_by_document(rows: pa.Table) -> pa.Table:
+    """All spans (start, end) of each document in a range of documents."""
+    found = np.concatenate([np.frombuffer(b, np.int64).reshape(-1, 3) for b in rows["found"].to_pylist()])
+    found = found[np.argsort(found[:, 0], kind="stable")]
+    heads = np.flatnonzero(np.append(True, np.diff(found[:, 0]) != 0))
+    return pa.table({"doc_id": pa.array(found[heads, 0]),
+                     "spans": binary_array(found[:, 1:].ravel(), np.append(heads, len(found)) * 2)})
+
+
 def _cut(as_text: bool):
     """Cuts the spans out of the texts; all columns but ``text`` and ``spans`` pass through."""
 
@@ -249,10 +264,9 @@ def _cut(as_text: bool):
             kept, removed, count = [], [], []
             for a, b, spans in zip(offsets[:-1], offsets[1:], piece.column("spans").to_pylist()):
                 edges = np.zeros(b - a + 1, np.int32)
-                for blob in spans or ():
-                    start, end = np.frombuffer(blob, np.int64).reshape(-1, 2).T
-                    np.add.at(edges, start, 1)
-                    np.subtract.at(edges, end, 1)
+                start, end = np.frombuffer(spans or b"", np.int64).reshape(-1, 2).T
+                np.add.at(edges, start, 1)
+                np.subtract.at(edges, end, 1)
                 gone = np.cumsum(edges[:-1]) > 0
                 left = raw[a:b][~gone].tobytes()
                 kept.append(left.decode("utf-8", "ignore") if as_text else left)
@@ -296,8 +310,10 @@ def _without_repeats(texts: DataFrame, size: int, as_text: bool) -> DataFrame:
               .groupBy("slice").applyInArrow(by_document, "doc_id long, anchors binary"))
     # Both joins read the same texts in the same partitions, so these are shuffled once.
     opened = texts.join(shared, "doc_id", "left").mapInArrow(_search_shards(size, ranges), OPEN_SCHEMA)
-    spans = (opened.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(_merge_shards(size), "doc_id long, spans binary")
-             .groupBy("doc_id").agg(F.collect_list("spans").alias("spans")))
+    found = (opened.repartitionById(ranges, F.col("part")).groupBy("part")
+             .applyInArrow(_merge_shards(size, ranges), "part int, found binary"))
+    spans = (found.repartitionById(ranges, F.col("part")).groupBy("part")
+             .applyInArrow(_spans_by_document, "doc_id long, spans binary"))
     carried = [f for f in texts.schema.fields if f.name != "text"]
     kept = StructType([*carried, StructField("kept", StringType() if as_text else BinaryType()),
                        *(StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans"))])
