@@ -4,9 +4,10 @@ The elements of all pages of one host are merged into a style tree, where
 elements with the same tags and classes from the root down share a node.  Each
 node keeps how often each content and each sequence of child tags occurred.
 Their entropies tell its importance: a menu that is the same on every page has
-none, while articles differ everywhere.  Branches of low importance are
-removed from each page, together with those that their own markup declares as
-menus, adverts, forms and so on.
+none, while articles differ everywhere.  Copies of a page count as one, as they
+say nothing about the site's template.  Texts that recur in nodes of low
+importance are removed from each page, together with branches that their own
+markup declares as menus, adverts, forms and so on.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from monthwise.llm.batches import text_pieces, texts_of
 from monthwise.sources.tables import read_table
 
-#: Nodes seen at least so often with an importance (0 to 1) below the second figure are boilerplate.
+#: A text seen at least so often in a node with an importance (0 to 1) below the second figure is boilerplate.
 LEAST_SEEN = 8
 LEAST_IMPORTANCE = 0.2
 
@@ -48,6 +51,8 @@ complementary consent contentinfo cookie cookies dialog disqus footer masthead m
 newsletter notice pagination popup promo promoted related replies search share sharing sidebar social sponsor
 sponsored subscribe toolbar widget""".split())
 ROOTS = {"html", "body", "main", "article"}
+#: Elements that hold the whole page and so are never boilerplate.
+WHOLE = {"html", "body"}
 
 
 class Page:
@@ -55,11 +60,11 @@ class Page:
 
     def __init__(self, source: str, removed: frozenset[int] = frozenset()):
         self.blocks: list[tuple[str, int]] = []  # text, and 2 in an article, 1 in main, 0 elsewhere
-        self.branches: list[tuple[int, int, int]] = []  # node, hash of its text, hash of its child tags
+        self.branches: list[tuple[int, int, int]] = []  # node, hash of its text (never 0), hash of its child tags
         self.removed = removed
         self.text: list[str] = []
-        # tag, node, whether boilerplate, place as in blocks, hash of the text so far, hash of the child tags so far
-        self.open: list[list] = [["", 0, False, 0, 0, 0]]
+        # tag, node, whether boilerplate, place as in blocks, hashes of the text and child tags so far, blocks before it
+        self.open: list[list] = [["", 0, False, 0, 0, 0, 0]]
         at = 0
         while token := TOKEN.search(source, at):
             self.say(source[at : token.start()])
@@ -80,8 +85,8 @@ class Page:
     def say(self, raw: str) -> None:
         if raw and not self.open[-1][2]:
             self.text.append(raw)
-        if raw:
-            self.open[-1][4] = crc32(raw.encode(), self.open[-1][4])
+            if not raw.isspace():
+                self.open[-1][4] = crc32(raw.encode(), self.open[-1][4])
 
     def end_block(self) -> None:
         if self.text:
@@ -104,12 +109,12 @@ class Page:
         if tag in VOID:
             return
         names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if "=" in attributes else ""
-        node = crc32(f"/{tag} {names}".encode(), parent[1])
+        node = crc32(f"/{tag} {names}".encode(), parent[1]) & 0x7FFFFFFF
         place = 2 if tag == "article" or parent[3] == 2 else 1 if tag == "main" or "main" in names.split() else parent[3]
         noise = parent[2] or tag in NOISE_TAGS or tag == "header" and place != 2
         if not noise and names and tag not in ROOTS - {"article"}:
             noise = not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
-        self.open.append([tag, node, noise or place == 0 and node in self.removed, place, 0, 0])
+        self.open.append([tag, node, noise, place, 0, 0, len(self.blocks)])
 
     def end_open(self, tags: set[str], walls: set[str]) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -129,10 +134,15 @@ class Page:
 
     def pop_to(self, size: int) -> None:
         while len(self.open) > size:
-            tag, node, _, _, text, children = self.open.pop()
+            tag, node, _, place, text, children, before = self.open.pop()
+            if not text:
+                continue
             self.open[-1][4] = crc32(text.to_bytes(4, "little"), self.open[-1][4])
-            if tag in BLOCKS:
+            if tag in BLOCKS and tag not in WHOLE:
                 self.branches.append((node, text, children))
+                if place == 0 and node << 32 | text in self.removed:
+                    self.end_block()
+                    del self.blocks[before:]
 
     def main_text(self) -> str:
         """The blocks of the page's articles, or else of its main element, or else all that are left."""
@@ -140,11 +150,19 @@ class Page:
         return "\n".join(text for text, place in self.blocks if place == best)
 
 
-def _count_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches, "html"):
+        pages = [Page(source) for source in texts_of(piece, "html")]
+        copies = [int.from_bytes(blake2b(p.main_text().encode(), digest_size=8).digest(), "little", signed=True) for p in pages]
+        yield pa.record_batch({"host": piece.column("host"), "copy": pa.array(copies, pa.int64()),
+                               "branches": pa.array([np.array(p.branches, np.int64).tobytes() for p in pages], pa.binary())})
+
+
+def _count_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in text_pieces(batches, "branches"):
         seen: Counter = Counter()
-        for host, source in zip(piece.column("host").to_pylist(), texts_of(piece, "html")):
-            for node, text, children in Page(source).branches:
+        for host, branches in zip(piece.column("host").to_pylist(), piece.column("branches").to_pylist()):
+            for node, text, children in np.frombuffer(branches, np.int64).reshape(-1, 3).tolist():
                 seen[host, node, 0, text] += 1
                 seen[host, node, 1, children] += 1
         rows = [(*key, n) for key, n in seen.items()]
@@ -154,22 +172,29 @@ def _count_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                "n": pa.array(n, pa.int64())})
 
 
-def style_tree(pages: DataFrame) -> DataFrame:
-    """The merged nodes of every host: ``host, node, seen`` and their ``importance``.
+def style_tree(pages: DataFrame, least_seen: int = LEAST_SEEN) -> DataFrame:
+    """The merged nodes of every host: ``host, node``, their ``importance`` and ``recurring`` texts.
 
-    ``pages`` has ``host`` and ``html``.  The importance is the larger entropy
-    of the node's contents and of its sequences of child tags, as a share of
-    the largest possible one.
+    ``pages`` has ``host`` and ``html``.  Pages of a host with the same main
+    text count once.  The importance is the larger entropy of the node's
+    contents and of its sequences of child tags, as a share of the largest
+    possible one.  Texts, as hashes, recur if they were seen ``least_seen`` times.
     """
-    counts = pages.select("host", "html").mapInArrow(
-        _count_branches, "host string, node long, kind int, content long, n long")
+    counts = (
+        pages.select("host", "html").mapInArrow(_read_branches, "host string, copy long, branches binary")
+        .groupBy("host", "copy").agg(F.min("branches").alias("branches"))
+        .mapInArrow(_count_branches, "host string, node long, kind int, content long, n long")
+    )
     n = F.col("n")
     return (
         counts.groupBy("host", "node", "kind", "content").agg(F.sum("n").alias("n"))
-        .groupBy("host", "node", "kind").agg(F.sum("n").alias("seen"), F.sum(n * F.log(n)).alias("weighted"))
+        .groupBy("host", "node", "kind").agg(
+            F.sum("n").alias("seen"), F.sum(n * F.log(n)).alias("weighted"),
+            F.collect_list(F.when((F.col("kind") == 0) & (n >= least_seen), F.col("content"))).alias("recurring"))
         .withColumn("entropy", F.when(F.col("seen") > 1, 1 - F.col("weighted") / F.col("seen") / F.log("seen"))
                     .otherwise(1.0))
-        .groupBy("host", "node").agg(F.max("seen").alias("seen"), F.max("entropy").alias("importance"))
+        .groupBy("host", "node").agg(F.max("entropy").alias("importance"),
+                                     F.flatten(F.collect_list("recurring")).alias("recurring"))
     )
 
 
@@ -194,8 +219,10 @@ def extract_articles(pages: DataFrame, least_seen: int = LEAST_SEEN,
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[^:/?#]*:?//([^/?#]*)", 1)), F.lit(""))
     p = pages.select(F.col("page_id").cast("long"), host.alias("host"), F.col("html").cast("string"))
     boilerplate = (
-        style_tree(p).where((F.col("seen") >= least_seen) & (F.col("importance") < least_importance))
-        .groupBy("host").agg(F.collect_list("node").alias("removed"))  # as many as the site's templates have elements
+        style_tree(p, least_seen).where(F.col("importance") < least_importance)
+        .select("host", "node", F.explode("recurring").alias("text"))
+        .groupBy("host").agg(  # about as many as the site's templates have elements
+            F.collect_list(F.shiftleft("node", 32).bitwiseOR(F.col("text"))).alias("removed"))
     )
     return p.join(boilerplate, "host", "left").select("page_id", "html", "removed").mapInArrow(
         _extract, "page_id long, text string")

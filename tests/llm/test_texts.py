@@ -145,6 +145,22 @@ def test_article_text(spark):
     assert articles.extract_articles(df.where("page_id < 0")).count() == 0
 
 
+def article_texts(spark, pages):
+    """Texts of made-up pages of one site, in their order."""
+    rows = [(k, "https://site.example/x", page) for k, page in enumerate(pages)]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(3)
+    return [r.text for r in articles.extract_articles(df).sort("page_id").collect()]
+
+
+def test_copies_of_a_page_keep_their_text_and_that_of_others(spark):
+    texts = ["The same news"] * 40 + ["Other news", "More news"]
+    pages = [f"<html><body><div class=top>Our site</div><div class=story><p>{t}</p></div></body></html>" for t in texts]
+    assert article_texts(spark, pages) == [f"Our site\n{t}" for t in texts]  # three pages are no evidence
+    more = [f"News of day {k}" for k in range(9)]
+    pages += [pages[-1].replace("More news", t) for t in more]
+    assert article_texts(spark, pages) == texts + more
+
+
 def test_quality_on_texts_held_out(spark, odd, data_root):
     got = quality.document_quality(spark, f"{data_root}/sf0.01").join(
         spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").toPandas()
