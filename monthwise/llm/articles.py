@@ -134,13 +134,13 @@ class Page:
 
     def pop_to(self, size: int) -> None:
         while len(self.open) > size:
-            tag, node, _, place, text, children, before = self.open.pop()
+            tag, node, _, _, text, children, before = self.open.pop()
             if not text:
                 continue
             self.open[-1][4] = crc32(text.to_bytes(4, "little"), self.open[-1][4])
             if tag in BLOCKS and tag not in WHOLE:
                 self.branches.append((node, text, children))
-                if place == 0 and node << 32 | text in self.removed:
+                if node << 32 | text in self.removed:
                     self.end_block()
                     del self.blocks[before:]
 
@@ -210,9 +210,9 @@ def extract_articles(pages: DataFrame, least_seen: int = LEAST_SEEN,
     """The main text of every page of ``pages`` (``page_id, url, html``): ``page_id, text``.
 
     White space inside a block becomes one space, blocks are joined by line
-    ends, and character references are decoded.  Text inside an article
-    element is never removed for being common on its site, so copied pages
-    keep theirs.  A null or empty page has an empty text; pages without a host
+    ends, and character references are decoded.  What recurs on a site is
+    removed inside articles too; copied pages keep their text, as they count
+    as one page.  A null or empty page has an empty text; pages without a host
     form one site; an empty table gives no rows; equal rows get equal texts;
     other columns are ignored.
     """

@@ -161,6 +161,12 @@ def test_copies_of_a_page_keep_their_text_and_that_of_others(spark):
     assert article_texts(spark, pages) == texts + more
 
 
+def test_what_recurs_inside_articles_is_removed(spark):
+    texts = [f"News of day {k}" for k in range(12)] + ["Copied news"] * 80
+    pages = [f"<nav>{k}</nav><article><p>{t}</p><div class=c7>Join our club</div></article>" for k, t in enumerate(texts)]
+    assert article_texts(spark, pages) == texts
+
+
 def test_quality_on_texts_held_out(spark, odd, data_root):
     got = quality.document_quality(spark, f"{data_root}/sf0.01").join(
         spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").toPandas()
