@@ -30,15 +30,17 @@ from monthwise.sources.tables import read_table
 #: A text seen at least so often in a node with an importance (0 to 1) below the second figure is boilerplate.
 LEAST_SEEN = 8
 LEAST_IMPORTANCE = 0.2
+#: The same for nodes in articles whose names hint at boilerplate.
+LEAST_HINTED = 0.5
 
 TOKEN = re.compile(
     r"""<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)"""
     r"""|<(/?)([A-Za-z][^\s/>]*)([^>=]*+(?:=\s*(?:"[^"]*"|'[^']*')?[^>=]*+)*+)(?:>|\Z)""", re.DOTALL)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no text of the page; it is skipped up to their end tag.
-OPAQUE = set("script style noscript template textarea title iframe object svg math select".split())
+OPAQUE = set("script style noscript template textarea title iframe object svg select annotation annotation-xml".split())
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary
 table tbody tfoot thead tr ul""".split())
@@ -50,11 +52,22 @@ NOISE_NAMES = set("""ad ads advert adverts advertisement advertising banner brea
 complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar navigation
 newsletter notice pagination popup promo promoted related replies search share sharing sidebar social sponsor
 sponsored subscribe toolbar widget""".split())
+#: Whole names that mark it in articles too, where the other words may belong to the subject and are only hints.
+SURE_NAMES = set("ad ads advert adverts advertisement advertising comments disqus".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 ROOTS = {"html", "body", "main", "article"}
 #: Elements that hold the whole page and so are never boilerplate.
 WHOLE = {"html", "body"}
 
 
+def _is_noise(attribute: str, name: str, place: int) -> bool:
+    """Whether a name marks boilerplate.  In main elements an id must do so with all its words, as it may be an anchor."""
+    if place == 2:
+        return name in SURE_NAMES
+    words = [word in NOISE_NAMES for word in re.split("[_-]+", name)]
+    return all(words) if place == 1 and attribute == "id" else any(words)
+
+
 class Page:
     """One pass over a page's markup: its text blocks, and what its branches contribute to the style tree."""
 
@@ -63,7 +76,7 @@ class Page:
         self.branches: list[tuple[int, int, int]] = []  # node, hash of its text (never 0), hash of its child tags
         self.removed = removed
         self.text: list[str] = []
-        # tag, node, whether boilerplate, place as in blocks, hashes of the text and child tags so far, blocks before it
+        # tag, node, whether boilerplate (2 if only by its id), place as in blocks, hashes of the text and child tags so far, blocks before it
         self.open: list[list] = [["", 0, False, 0, 0, 0, 0]]
         at = 0
         while token := TOKEN.search(source, at):
@@ -105,15 +118,23 @@ class Page:
             if tag in group:
                 self.end_open(group, walls)
         parent = self.open[-1]
+        if tag in HEADINGS and parent[2] == 2 and not parent[5]:
+            parent[2] = False  # the id is the anchor of a section of the text
         parent[5] = crc32(tag.encode(), parent[5])
         if tag in VOID:
             return
-        names = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if "=" in attributes else ""
-        node = crc32(f"/{tag} {names}".encode(), parent[1]) & 0x7FFFFFFF
+        named = [(a.lower(), (b or c or d).lower()) for a, b, c, d in NAMES.findall(attributes)] if "=" in attributes else []
+        names = " ".join(name for _, name in named)
         place = 2 if tag == "article" or parent[3] == 2 else 1 if tag == "main" or "main" in names.split() else parent[3]
-        noise = parent[2] or tag in NOISE_TAGS or tag == "header" and place != 2
+        noise = bool(parent[2]) or tag in NOISE_TAGS or tag == "header" and place != 2
+        hinted = False
         if not noise and names and tag not in ROOTS - {"article"}:
-            noise = not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+            marks = {a for a, value in named for name in value.split() if _is_noise(a, name, parent[3])}
+            if tag in HEADINGS:
+                marks.discard("id")
+            noise = 2 if marks == {"id"} and (tag == "section" or parent[3]) else bool(marks)
+            hinted = place == 2 and not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+        node = crc32(f"/{tag} {names}".encode(), parent[1]) & 0x7FFFFFFE | hinted  # odd if hinted
         self.open.append([tag, node, noise, place, 0, 0, len(self.blocks)])
 
     def end_open(self, tags: set[str], walls: set[str]) -> None:
@@ -206,7 +227,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def extract_articles(pages: DataFrame, least_seen: int = LEAST_SEEN,
-                     least_importance: float = LEAST_IMPORTANCE) -> DataFrame:
+                     least_importance: float = LEAST_IMPORTANCE, least_hinted: float = LEAST_HINTED) -> DataFrame:
     """The main text of every page of ``pages`` (``page_id, url, html``): ``page_id, text``.
 
     White space inside a block becomes one space, blocks are joined by line
@@ -219,7 +240,8 @@ def extract_articles(pages: DataFrame, least_seen: int = LEAST_SEEN,
     host = F.coalesce(F.lower(F.regexp_extract(F.col("url").cast("string"), r"^[^:/?#]*:?//([^/?#]*)", 1)), F.lit(""))
     p = pages.select(F.col("page_id").cast("long"), host.alias("host"), F.col("html").cast("string"))
     boilerplate = (
-        style_tree(p, least_seen).where(F.col("importance") < least_importance)
+        style_tree(p, least_seen)
+        .where(F.col("importance") < F.when(F.col("node") % 2 == 1, least_hinted).otherwise(least_importance))
         .select("host", "node", F.explode("recurring").alias("text"))
         .groupBy("host").agg(  # about as many as the site's templates have elements
             F.collect_list(F.shiftleft("node", 32).bitwiseOR(F.col("text"))).alias("removed"))

@@ -167,6 +167,17 @@ def test_what_recurs_inside_articles_is_removed(spark):
     assert article_texts(spark, pages) == texts
 
 
+def test_names_in_articles_are_only_hints(spark):
+    page = """<article><section id=related-work><h2 id=related>Related work</h2><p>A</p></section><div id=search-algorithms>B</div>
+    <div id=social-history>C</div><section id=comments><h2>Comments</h2><p>D</p></section><p class=notice>E
+    <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math></p></article>"""
+    anchors = "<main><div id=social-history>F</div><section id=search><h2>Search</h2>G</section><div id=sidebar>H</div></main>"
+    assert article_texts(spark, [page, anchors]) == ["Related work\nA\nB\nC\nComments\nD\nE x=1", "F\nSearch\nG"]
+    pages = [f"<article><p>Day {k}</p><div class=share-box>Tell {k % 2}</div><div class=c8>Part {k % 2}</div></article>"
+             for k in range(20)]
+    assert article_texts(spark, pages) == [f"Day {k}\nPart {k % 2}" for k in range(20)]
+
+
 def test_quality_on_texts_held_out(spark, odd, data_root):
     got = quality.document_quality(spark, f"{data_root}/sf0.01").join(
         spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").toPandas()
