@@ -55,6 +55,9 @@ sponsored subscribe toolbar widget""".split())
 #: Whole names that mark it in articles too, where the other words may belong to the subject and are only hints.
 SURE_NAMES = set("ad ads advert adverts advertisement advertising comments disqus".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
+#: How much a character in a link counts as text, and the share of the longest part's text that other places need.
+LINKED = 0.25
+ENOUGH = 1 / 3
 ROOTS = {"html", "body", "main", "article"}
 #: Elements that hold the whole page and so are never boilerplate.
 WHOLE = {"html", "body"}
@@ -72,10 +75,13 @@ class Page:
     """One pass over a page's markup: its text blocks, and what its branches contribute to the style tree."""
 
     def __init__(self, source: str, removed: frozenset[int] = frozenset()):
-        self.blocks: list[tuple[str, int]] = []  # text, and 2 in an article, 1 in main, 0 elsewhere
+        # text, place (2 in an article, 1 in main, 0 elsewhere), number of the outermost article, amount of text
+        self.blocks: list[tuple[str, int, int, float]] = []
         self.branches: list[tuple[int, int, int]] = []  # node, hash of its text (never 0), hash of its child tags
         self.removed = removed
         self.text: list[str] = []
+        self.amount = 0.0
+        self.articles = 0
         # tag, node, whether boilerplate (2 if only by its id), place as in blocks, hashes of the text and child tags so far, blocks before it
         self.open: list[list] = [["", 0, False, 0, 0, 0, 0]]
         at = 0
@@ -98,6 +104,7 @@ class Page:
     def say(self, raw: str) -> None:
         if raw and not self.open[-1][2]:
             self.text.append(raw)
+            self.amount += len(raw) * (LINKED if any(o[0] == "a" for o in self.open) else 1)
             if not raw.isspace():
                 self.open[-1][4] = crc32(raw.encode(), self.open[-1][4])
 
@@ -105,8 +112,9 @@ class Page:
         if self.text:
             text = " ".join(html.unescape("".join(self.text)).split())
             if text:
-                self.blocks.append((text, self.open[-1][3]))
-            self.text = []
+                place = self.open[-1][3]
+                self.blocks.append((text, place, self.articles if place == 2 else 0, self.amount))
+            self.text, self.amount = [], 0.0
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -126,6 +134,7 @@ class Page:
         named = [(a.lower(), (b or c or d).lower()) for a, b, c, d in NAMES.findall(attributes)] if "=" in attributes else []
         names = " ".join(name for _, name in named)
         place = 2 if tag == "article" or parent[3] == 2 else 1 if tag == "main" or "main" in names.split() else parent[3]
+        self.articles += place == 2 != parent[3]
         noise = bool(parent[2]) or tag in NOISE_TAGS or tag == "header" and place != 2
         hinted = False
         if not noise and names and tag not in ROOTS - {"article"}:
@@ -165,16 +174,38 @@ class Page:
                     self.end_block()
                     del self.blocks[before:]
 
+    def amounts(self) -> tuple[Counter, Counter]:
+        """Amounts of text by place, and by place and article."""
+        places, parts = Counter(), Counter()
+        for _, place, article, amount in self.blocks:
+            places[place] += amount
+            parts[place, article] += amount
+        return places, parts
+
+    def text_at(self, places: set[int]) -> str:
+        return "\n".join(text for text, place, _, _ in self.blocks if place in places)
+
     def main_text(self) -> str:
-        """The blocks of the page's articles, or else of its main element, or else all that are left."""
-        best = max((place for _, place in self.blocks), default=0)
-        return "\n".join(text for text, place in self.blocks if place == best)
+        """The blocks of all places that have enough text beside the page's longest part.
+
+        The parts are each article, the rest of main, and the rest of the page.
+        """
+        places, parts = self.amounts()
+        return self.text_at({p for p, amount in places.items() if amount >= ENOUGH * max(parts.values())})
+
+    def own_text(self) -> str:
+        """What tells a page from its copies: the text its markup declares as main, and the place with the longest part.
+
+        Either alone could be the same on all pages of a site.
+        """
+        places, parts = self.amounts()
+        return self.text_at({max(places), max(parts, key=parts.get)[0]}) if places else ""
 
 
 def _read_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches, "html"):
         pages = [Page(source) for source in texts_of(piece, "html")]
-        copies = [int.from_bytes(blake2b(p.main_text().encode(), digest_size=8).digest(), "little", signed=True) for p in pages]
+        copies = [int.from_bytes(blake2b(p.own_text().encode(), digest_size=8).digest(), "little", signed=True) for p in pages]
         yield pa.record_batch({"host": piece.column("host"), "copy": pa.array(copies, pa.int64()),
                                "branches": pa.array([np.array(p.branches, np.int64).tobytes() for p in pages], pa.binary())})
 

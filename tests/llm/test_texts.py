@@ -178,6 +178,16 @@ def test_names_in_articles_are_only_hints(spark):
     assert article_texts(spark, pages) == [f"Day {k}\nPart {k % 2}" for k in range(20)]
 
 
+def test_a_story_outside_articles_is_kept(spark):
+    story = "A long story about the harbour and its boats. " * 5
+    cards = "".join(f"<article class=card><a href=/{k}>Other news {k}</a></article>" for k in range(6))
+    pages = [f"<{tag}><p>{story}</p></{tag.split()[0]}>{cards}" for tag in ("main", "div class=text")]
+    assert article_texts(spark, pages) == [story.strip()] * 2
+    # A long notice outside short articles is the site's, and does not hide them.
+    pages = [f"<div class=c1>{story * 9}</div><article>Flash {k}</article>" for k in range(12)]
+    assert article_texts(spark, pages) == [f"Flash {k}" for k in range(12)]
+
+
 def test_quality_on_texts_held_out(spark, odd, data_root):
     got = quality.document_quality(spark, f"{data_root}/sf0.01").join(
         spark.read.parquet(f"{data_root}/sf0.01/labels.parquet"), "doc_id").toPandas()
