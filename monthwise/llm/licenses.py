@@ -1,7 +1,8 @@
 """Finding licence identifiers and notices in texts.
 
-One Aho-Corasick pass over a text's words finds the notice phrases.  Tags of
-the form ``SPDX-License-Identifier: <expression>`` are read by a small
+One Aho-Corasick pass over a text's words finds the notice phrases and whether
+there are tags of the form ``SPDX-License-Identifier: <expression>``.  Only then
+a second one finds where they stand.  Their expressions are read by a small
 shunting-yard parser that knows ``and``, ``or``, ``with`` and parentheses.
 """
 
@@ -34,12 +35,16 @@ MORE_PHRASES = {
     "creative commons attribution": "cc-by",
     "all rights reserved": "all-rights-reserved",
 }
-#: Starts of licence identifiers in tags, longest first, and their labels.
+#: Starts of licence identifiers in tags and their labels; other identifiers are their own labels.
 IDENTIFIERS = {
     "apache": "apache", "agpl": "agpl", "cc-by": "cc-by", "lgpl": "lgpl", "bsd": "bsd", "gpl": "gpl",
     "mit": "mit", "mpl": "mpl", "cc0": "cc0",
 }
-TAG = re.compile(r"spdx-license-identifier:[ \t]*([^\r\n]*)", re.IGNORECASE)
+#: What tags hold instead of an identifier if there is no licence or nothing is said about it.
+NO_LICENSE = {"none", "noassertion"}
+TAG = "spdx-license-identifier:"
+TAG_WORDS = "spdx license identifier "
+LINE_END = re.compile(rb"[\r\n]|\Z")
 PART = re.compile(r"[()]|[a-z0-9][a-z0-9.+:-]*", re.IGNORECASE)
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 #: ASCII letters in lower case, digits and all bytes of other characters as they are, anything else a blank.
@@ -98,7 +103,8 @@ def expression_labels(expression: str) -> tuple[set[str], bool]:
             (right, choice_right), (left, choice) = stack.pop(), stack.pop()
             stack.append((left, choice) if part == "with" else (left | right, choice or choice_right or part == "or"))
         else:
-            stack.append(({v for k, v in IDENTIFIERS.items() if part.startswith(k)}, False))
+            known = {v for k, v in IDENTIFIERS.items() if part.startswith(k)}
+            stack.append((known or {part.rstrip("+")} - NO_LICENSE, False))
     return (set().union(*(s[0] for s in stack)), any(s[1] for s in stack)) if stack else (set(), False)
 
 
@@ -106,16 +112,35 @@ def notice_finder(phrases: dict[str, str]):
     finder = ahocorasick.Automaton()
     for phrase in phrases:
         finder.add_word(f" {phrase} ", phrase)
+    finder.add_word(TAG_WORDS, None)
     finder.make_automaton()
     return finder
 
 
-def scan_text(text: str, finder, base: dict[str, str], more: dict[str, str]):
+def tag_finder():
+    finder = ahocorasick.Automaton()
+    finder.add_word(TAG, TAG)
+    finder.make_automaton()
+    return finder
+
+
+def tag_expressions(text: str, tags) -> Iterator[str]:
+    """What follows each tag marker on its line."""
+    raw = text.encode()
+    for end, _ in tags.iter(raw.lower().decode("latin-1")):  # one character for each byte
+        yield raw[end + 1 : LINE_END.search(raw, end + 1).start()].decode()
+
+
+def scan_text(text: str, finder, tags, base: dict[str, str], more: dict[str, str]):
     """Words, places of base phrases, base labels, all labels and the score of one text."""
     words = text.encode().translate(WORD_BYTES).split()
     line = (b" " + b" ".join(words) + b" ").decode("latin-1")
     places, labels, seen, counted = [], set(), 0, 0
+    has_tags = False
     for end, phrase in finder.iter(line):
+        if phrase is None:
+            has_tags = True
+            continue
         start = end - len(phrase) - 1
         if phrase in base:
             if start < seen:  # a longer phrase may start before one that has ended
@@ -126,8 +151,8 @@ def scan_text(text: str, finder, base: dict[str, str], more: dict[str, str]):
         labels.add(base.get(phrase) or more[phrase])
     base_labels = {p["label"] for p in places}
     tagged = choice = False
-    for tag in TAG.finditer(text):
-        named, either = expression_labels(tag[1])
+    for expression in tag_expressions(text, tags) if has_tags else ():
+        named, either = expression_labels(expression)
         labels |= named
         tagged, choice = tagged or bool(named), choice or either
     score = (0.9 if choice else 1.0) if tagged else 0.8 if base_labels else 0.5 if labels else 0.0
@@ -136,10 +161,10 @@ def scan_text(text: str, finder, base: dict[str, str], more: dict[str, str]):
 
 def _scanner(base: dict[str, str], more: dict[str, str]):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        finder = notice_finder(more | base)
+        finder, tags = notice_finder(more | base), tag_finder()
         place = pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))
         for piece in text_pieces(batches):
-            rows = [scan_text(t, finder, base, more) for t in texts_of(piece)]
+            rows = [scan_text(t, finder, tags, base, more) for t in texts_of(piece)]
             n, places, base_labels, labels, score = zip(*rows)
             yield pa.record_batch({
                 "doc_id": piece.column("doc_id"), "n_words": pa.array(n, pa.int64()),

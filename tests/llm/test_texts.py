@@ -118,6 +118,16 @@ def test_license_places_equal_a_plain_search(spark, odd, data_root):
     assert licenses.scan_licenses(empty(odd)).count() == 0
 
 
+def test_tags_name_any_license(spark):
+    # Made-up tags.
+    tags = {"ISC": "isc", "EPL-2.0+ */": "epl-2.0", "0BSD": "0bsd", "(Zlib OR MIT)": "mit,zlib", "Unlicense": "unlicense",
+            "LicenseRef-x": "licenseref-x", "GPL-2.0-only WITH Some-exception": "gpl", "NONE": "", "": ""}
+    rows = [(k, f"é İ\n©SPDX-License-Identifier: {tag}\r\nnext line") for k, tag in enumerate(tags)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).sort("doc_id").collect()
+    assert [",".join(r.labels) for r in got] == list(tags.values())
+    assert [r.score for r in got] == [1.0, 1.0, 1.0, 0.9, 1.0, 1.0, 1.0, 0.0, 0.0]
+
+
 @pytest.mark.parametrize("text,postfix", [
     ("mit or apache-2.0 and bsd-3-clause", ["mit", "apache-2.0", "bsd-3-clause", "and", "or"]),
     ("(mit or apache-2.0) and gpl-2.0 with x", ["mit", "apache-2.0", "or", "gpl-2.0", "x", "with", "and"]),
