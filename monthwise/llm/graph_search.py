@@ -7,7 +7,9 @@ kept point in different directions.  A query walks each shard's graph with a
 beam of the best vectors found so far; the shards' results are merged.
 
 The search is for the largest inner product.  An added component gives all
-vectors the same length, which turns that into the smallest distance.
+vectors the same length, which turns that into the smallest distance.  A shard
+only holds vectors of similar length, as one that is much longer would make the
+distances between the others vanish beside the added component.
 """
 
 from __future__ import annotations
@@ -35,9 +37,11 @@ QUERY_BLOCK = 2048
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
-    """The vectors with a component that gives them all the length of the longest."""
-    squares = (vectors**2).sum(axis=1)
-    return np.concatenate([vectors, np.sqrt(np.maximum(squares.max() - squares, 0))[:, None]], axis=1).astype(np.float32)
+    """The vectors, scaled so that the longest has length 1, with a component that gives all of them that length."""
+    scaled = vectors / np.abs(vectors).max()
+    squares = (scaled**2).sum(axis=1)
+    lift = np.sqrt(np.maximum(squares.max() - squares, 0))
+    return np.concatenate([scaled, lift[:, None]], axis=1) / np.sqrt(squares.max())
 
 
 def _distances(points: np.ndarray, squares: np.ndarray, at: np.ndarray, queries: np.ndarray) -> np.ndarray:
@@ -54,7 +58,7 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam
     n, q = len(points), len(queries)
     squares = (points**2).sum(axis=1)
     found = np.zeros((q, beam), np.int64)
-    far = np.full((q, beam), np.inf, np.float32)
+    far = np.full((q, beam), np.inf)
     far[:, 0] = _distances(points, squares, np.zeros((q, 1), np.int64), queries)[:, 0]
     opened = np.zeros((q, beam), bool)
     seen = np.zeros((q, n), bool)
@@ -152,14 +156,30 @@ def _index(rows: pa.Table) -> pa.Table:
                      "graph": [graph.astype(np.int32).tobytes()], "ids": [rows["ids"].to_pylist()]})
 
 
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sizes = []
+        for vector in batch.column("vector").to_pylist():
+            values = np.abs(np.frombuffer(vector, np.float64))
+            most = values.max()
+            sizes.append(round(np.log2(most) + np.log2(((values / most) ** 2).sum()) / 2))
+        yield batch.append_column("size", pa.array(sizes, pa.int32()))
+
+
 def build_index(vectors: DataFrame, members: int, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
-    """One row for each shard: its vectors, graph, and the ``members`` smallest ids of each vector."""
-    distinct = materialise(smallest_ids(vectors, members))
-    shards = max(-(-distinct.count() // shard_vectors), 1)
+    """One row for each shard: its vectors, graph, and the ``members`` smallest ids of each vector.
+
+    Vectors share a shard only if their lengths round to the same power of two.
+    """
+    distinct = materialise(smallest_ids(vectors, members).mapInArrow(
+        _measure, "dim int, vector binary, ids array<bigint>, size int"))
+    shards = distinct.groupBy("dim", "size").agg(F.ceil(F.count("*") / shard_vectors).alias("shards"))
+    part = F.pmod(F.xxhash64("vector"), F.col("shards"))
     return materialise(
-        distinct.withColumn("shard", F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int"))
+        distinct.join(F.broadcast(shards), ["dim", "size"])  # a row for each power of two that occurs
+        .withColumn("shard", F.shiftleft(F.col("size").cast("long"), 32) + part)
         .groupBy("dim", "shard").applyInArrow(
-            _index, "dim int, shard int, vectors binary, graph binary, ids array<array<bigint>>"))
+            _index, "dim int, shard long, vectors binary, graph binary, ids array<array<bigint>>"))
 
 
 def _block(rows: pa.Table) -> pa.Table:
@@ -174,7 +194,7 @@ def _search(k: int, beam: int):
             queries = np.frombuffer(row["queries"], np.float64).reshape(-1, row["dim"])
             points = _lifted(vectors)
             graph = np.frombuffer(row["graph"], np.int32).reshape(len(vectors), -1).astype(np.int64)
-            lifted = np.concatenate([queries, np.zeros((len(queries), 1))], axis=1).astype(np.float32)
+            lifted = np.concatenate([queries / np.abs(queries).max(axis=1, keepdims=True), np.zeros((len(queries), 1))], axis=1)
             out = []
             for at in range(0, len(queries), AT_ONCE):
                 found, far = beam_search(points, graph, lifted[at : at + AT_ONCE], beam)

@@ -150,3 +150,19 @@ def test_nearest_vectors_find_nearly_all(vectors):
     few = df.where("vec_id < 6")
     assert graph_search.nearest_vectors(few, few, k=5).count() == 6
     assert graph_search.nearest_vectors(df.where("vec_id < 0"), asked, k=5).count() == 0
+
+
+@pytest.mark.parametrize("longest", [1e4, 1e20])
+def test_one_long_vector_does_not_hide_the_others(spark, longest):
+    random = np.random.default_rng(5)
+    rows = random.normal(size=(1500, 8))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[7] *= longest
+    df = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, embedding array<double>")
+    got = graph_search.nearest_vectors(df, df.where("vec_id % 100 = 0"), k=5).toPandas()
+    hits = 0
+    for query in range(0, 1500, 100):
+        scores = rows @ rows[query]
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:5]) & set(got[got.query_id == query].vec_id))
+    assert hits >= 0.95 * 5 * 15
