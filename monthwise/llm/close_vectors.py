@@ -6,12 +6,16 @@ apart for any of its points is dropped; one so close that all its points are
 near each other is counted as a whole; only the others are opened.  The result
 is exact.
 
-Equal vectors count as one point with a weight.  The points are dealt into
-blocks of bounded size, and every two blocks meet in one task.
+Equal vectors count as one point with a weight.  Points that are close to the
+same one of a few centres are dealt to the same block, so that groups of close
+vectors mostly share a ball.  Every block's tree is built once and stored.  Then
+each two blocks meet in one task, unless they lie too far apart as a whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,60 +26,67 @@ from monthwise.llm.vectors import matrix, usable_vectors
 from monthwise.session import materialise
 from monthwise.sources.tables import read_table
 
-BLOCK_POINTS = 4096
-FIRST_RADIUS = 1.0
+BLOCK_POINTS = 16384
+FIRST_RADIUS = 0.5
 #: Below this radius a ball's points are compared one by one.
 LAST_RADIUS = 0.05
-#: Room for rounding in the bounds; pairs within it are compared themselves.
-SLACK = 1e-9
+#: Room for rounding in distances; pairs within it are compared themselves.
+SLACK = 1e-7
 PAIRS_AT_ONCE = 1 << 20
+CENTERS_AT_ONCE = 256
+
+BLOCK_SCHEMA = "dim int, block int, vec_ids binary, copies binary, points binary, nodes binary, roots int, middle binary, reach double"
+
+
+def split(points: np.ndarray, radius: float) -> Iterator[tuple[np.ndarray, float]]:
+    """Balls of ``radius`` around some of the points that cover all: their members, the centre first, and how far they reach."""
+    left = np.arange(len(points))
+    while len(left):
+        cosines = points[left[:CENTERS_AT_ONCE]] @ points[left].T
+        close, free = cosines >= 1 - radius**2 / 2, np.ones(len(left), bool)
+        for k in range(len(cosines)):
+            if free[k]:
+                close[k, k] = True
+                members = np.flatnonzero(close[k] & free)
+                free[members] = False
+                far = 2 - 2 * cosines[k, members].min() if len(members) > 1 else 0.0
+                yield left[members], float(np.sqrt(max(far, 0.0)))
+        left = left[free]
 
 
 class CoverTree:
     """Unit vectors in nested balls; a node is a row of the arrays, the children of a node are neighbours.
 
-    ``order`` lists the points so that each node has an unbroken stretch of it.
+    The points are in such an order that each node has an unbroken stretch of
+    them that begins with its centre.
     """
 
-    def __init__(self, points: np.ndarray):
-        self.order = np.arange(len(points))
-        centers, begins, ends, reaches, children = [], [], [], [], []
-        level = [(0, len(points), FIRST_RADIUS)]
-        self.roots = self._split(points, *level[0])
-        queue = list(self.roots)
-        nodes = {}
-        while queue:
-            begin, end, radius, center, reach = node = queue.pop()
-            below = self._split(points, begin, end, radius / 2) if end - begin > 1 and reach > LAST_RADIUS else []
-            nodes[node] = below
-            queue += below
-        numbers, listed = {}, list(self.roots)
-        for node in listed:  # breadth first, so that children stand together
-            numbers[node] = len(numbers)
-            listed += nodes[node]
-        at = len(self.roots)
-        for node in listed:
-            begin, end, _, center, reach = node
-            centers.append(center), begins.append(begin), ends.append(end), reaches.append(reach)
-            children.append((at, len(nodes[node])))
-            at += len(nodes[node])
-        self.center, self.begin, self.end = np.array(centers), np.array(begins), np.array(ends)
-        self.reach, self.children = np.array(reaches), np.array(children).reshape(-1, 2)
-
-    def _split(self, points: np.ndarray, begin: int, end: int, radius: float) -> list[tuple]:
-        """Balls of ``radius`` that cover a stretch of points, which is put in their order."""
-        left, out, at = self.order[begin:end].copy(), [], begin
-        own = points[left]
-        while len(left):
-            far = np.sqrt(np.maximum(2 - 2 * (own @ own[0]), 0))
-            far[0] = 0
-            near = far <= radius
-            members = left[near]
-            self.order[at : at + len(members)] = members
-            out.append((at, at + len(members), radius, int(members[0]), float(far[near].max())))
-            at += len(members)
-            left, own = left[~near], own[~near]
-        return out
+    def __init__(self, points: np.ndarray, nodes: np.ndarray, roots: int):
+        self.points, self.roots, self.reach = points, roots, nodes[:, 2]
+        self.begin, self.end = nodes[:, :2].astype(np.int64).T
+        self.children = nodes[:, 3:].astype(np.int64)
+        self.size = self.end - self.begin
+
+    @staticmethod
+    def build(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """The points' order, the nodes as rows (begin, end, reach, first child, children), and the number of roots."""
+        order = np.arange(len(points))
+
+        def balls(begin: int, end: int, radius: float) -> list[tuple]:
+            own, at, found = order[begin:end].copy(), begin, []
+            for members, reach in split(points[own], radius):
+                order[at : at + len(members)] = own[members]
+                found.append((at, at + len(members), reach, radius))
+                at += len(members)
+            return found
+
+        listed = balls(0, len(points), FIRST_RADIUS)
+        roots, nodes = len(listed), []
+        for begin, end, reach, radius in listed:  # grows: breadth first, so that children stand together
+            below = balls(begin, end, radius / 2) if end - begin > 1 and reach > LAST_RADIUS else []
+            nodes.append((begin, end, reach, len(listed), len(below)))
+            listed += below
+        return order, np.array(nodes, np.float64), roots
 
 
 def _pairs_of(a_begin, a_count, b_begin, b_count) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,98 +97,184 @@ def _pairs_of(a_begin, a_count, b_begin, b_count) -> tuple[np.ndarray, np.ndarra
     return which, a_begin[which] + step // b_count[which], b_begin[which] + step % b_count[which]
 
 
-def walk(a: np.ndarray, b: np.ndarray, tree_a: CoverTree, tree_b: CoverTree, least: float):
+def walk(a: CoverTree, b: CoverTree, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
     """Yields arrays (points of a, points of b, whole) of linked pairs.
 
     Where ``whole`` is true, the two numbers are nodes all of whose points are linked.
     """
     reach = np.sqrt(2 - 2 * least)
-    n = len(tree_b.roots)
-    rows = max(1, PAIRS_AT_ONCE // max(n, 1))
     work = []
-    for k in range(0, len(tree_a.roots), rows):
-        top = np.arange(k, min(k + rows, len(tree_a.roots)))
-        far = np.sqrt(np.maximum(2 - 2 * (a[tree_a.center[top]] @ b[tree_b.center[:n]].T), 0))
-        i, j = np.nonzero(far <= reach + tree_a.reach[top][:, None] + tree_b.reach[:n] + SLACK)
-        work.append((top[i], j))
+    # Most roots are single points.  The sum of the reaches is bounded by that of the widest root in a stretch, and
+    # single precision with room for its rounding is enough to leave out nearly all pairs.
+    order = np.argsort(a.reach[: a.roots], kind="stable")
+    others = b.points[b.begin[: b.roots]].astype(np.float32).T.copy()
+    rounding = (len(others) + 4) * 6e-8 + SLACK
+    for top in np.array_split(order, -(-a.roots * b.roots // PAIRS_AT_ONCE)):
+        if len(top):
+            bound = reach + a.reach[top[-1]] + b.reach[: b.roots]
+            near = a.points[a.begin[top]].astype(np.float32) @ others >= (1 - bound**2 / 2 - rounding).astype(np.float32)
+            i, j = np.divmod(np.flatnonzero(near), b.roots)
+            work.append((top[i], j))
     while work:
         i, j = work.pop()
         if len(i) > PAIRS_AT_ONCE:
-            work += [(i[: len(i) // 2], j[: len(i) // 2]), (i[len(i) // 2 :], j[len(i) // 2 :])]
+            work += [(i[: len(i) // 2], j[: len(j) // 2]), (i[len(i) // 2 :], j[len(j) // 2 :])]
             continue
-        far = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", a[tree_a.center[i]], b[tree_b.center[j]]), 0))
-        both = tree_a.reach[i] + tree_b.reach[j]
+        far = np.sqrt(np.maximum(2 - 2 * np.einsum("ij,ij->i", a.points[a.begin[i]], b.points[b.begin[j]]), 0))
+        both = a.reach[i] + b.reach[j]
         whole = far + both < reach - SLACK
         yield i[whole], j[whole], True
         open_ = ~whole & (far <= reach + both + SLACK)
         i, j = i[open_], j[open_]
-        leaf_a, leaf_b = tree_a.children[i, 1] == 0, tree_b.children[j, 1] == 0
-        both_leaves = leaf_a & leaf_b
+        both_leaves = (a.children[i, 1] == 0) & (b.children[j, 1] == 0)
         p, q = i[both_leaves], j[both_leaves]
-        sizes = (tree_a.end[p] - tree_a.begin[p]) * (tree_b.end[q] - tree_b.begin[q])
-        for part in np.split(np.arange(len(p)), np.flatnonzero(np.diff(np.cumsum(sizes) // PAIRS_AT_ONCE)) + 1):
-            _, x, y = _pairs_of(tree_a.begin[p[part]], (tree_a.end - tree_a.begin)[p[part]],
-                                tree_b.begin[q[part]], (tree_b.end - tree_b.begin)[q[part]])
-            x, y = tree_a.order[x], tree_b.order[y]
-            linked = np.einsum("ij,ij->i", a[x], b[y]) >= least
+        parts = np.flatnonzero(np.diff(np.cumsum(a.size[p] * b.size[q]) // PAIRS_AT_ONCE)) + 1
+        for part in np.split(np.arange(len(p)), parts):
+            _, x, y = _pairs_of(a.begin[p[part]], a.size[p[part]], b.begin[q[part]], b.size[q[part]])
+            linked = np.einsum("ij,ij->i", a.points[x], b.points[y]) >= least
             yield x[linked], y[linked], False
         i, j = i[~both_leaves], j[~both_leaves]
         if len(i):  # the ball with the larger reach is opened
-            down_a = (tree_a.children[i, 1] > 0) & ((tree_a.reach[i] >= tree_b.reach[j]) | (tree_b.children[j, 1] == 0))
+            down_a = (a.children[i, 1] > 0) & ((a.reach[i] >= b.reach[j]) | (b.children[j, 1] == 0))
             for down, first in ((down_a, True), (~down_a, False)):
                 p, q = i[down], j[down]
-                begin, count = (tree_a.children[p] if first else tree_b.children[q]).T
+                begin, count = (a.children[p] if first else b.children[q]).T
                 child = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
                 if len(child):
                     work.append((child, np.repeat(q, count)) if first else (np.repeat(p, count), child))
 
 
+def join_labels(label: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Gives the points ``x[k]`` and ``y[k]``, and all that share a label with them, the smallest of their labels."""
+    while True:
+        a, b = label[x], label[y]
+        apart = a != b
+        if not apart.any():
+            return
+        x, y, a, b = x[apart], y[apart], a[apart], b[apart]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (up := label[label]).tobytes() != label.tobytes():
+            label[:] = up
+
+
+def _homes(centers: dict[int, np.ndarray]):
+    """Adds the number of the nearest centre to points; without any of its length, a point gets 0."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dims = batch.column("dim").to_numpy()
+            home = np.zeros(len(dims), np.int32)
+            for dim in set(dims.tolist()) & set(centers):
+                own = np.flatnonzero(dims == dim)
+                home[own] = (matrix(batch.column("vector").take(pa.array(own)), dim) @ centers[dim].T).argmax(axis=1)
+            yield batch.append_column("home", pa.array(home))
+
+    return place
+
+
+def _unit(points: np.ndarray) -> np.ndarray:
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
+
+
+def _block(rows: pa.Table) -> pa.Table:
+    """One row with a block's points and their tree."""
+    dim = rows["dim"][0].as_py()
+    points = _unit(matrix(rows["vector"], dim))
+    order, nodes, roots = CoverTree.build(points)
+    points = points[order]
+    middle = points.mean(axis=0)
+    length = np.linalg.norm(middle)
+    middle = middle / length if length > 1e-3 else points[0]
+    reach = float(np.sqrt(max(2 - 2 * (points @ middle).min(), 0.0)))
+    arrays = {"vec_ids": rows["vec_id"].to_numpy()[order], "copies": rows["copies"].to_numpy()[order], "points": points, "nodes": nodes}
+    return pa.table({"dim": rows["dim"][:1], "block": rows["block"][:1],
+                     **{k: pa.array([v.tobytes()], pa.binary()) for k, v in arrays.items()}, "roots": pa.array([roots], pa.int32()),
+                     "middle": pa.array([middle.tobytes()], pa.binary()), "reach": pa.array([reach])})
+
+
+def _meet(blocks: list, least: float):
+    """Copies every block for each other block that it has to meet, as ``one`` and ``other``, the smaller number first."""
+    far = np.sqrt(2 - 2 * least) + SLACK
+    dims = np.array([b.dim for b in blocks])
+    numbers, reaches = np.array([b.block for b in blocks]), np.array([b.reach for b in blocks])
+    middles = {dim: np.stack([np.frombuffer(b.middle) for b in blocks if b.dim == dim]) for dim in set(dims.tolist())}
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                dim, block, reach = (row.column(c)[0].as_py() for c in ("dim", "block", "reach"))
+                same = dims == dim
+                apart = np.sqrt(np.maximum(2 - 2 * middles[dim] @ np.frombuffer(row.column("middle")[0].as_py()), 0))
+                for other in numbers[same][(apart <= reach + reaches[same] + far) | (numbers[same] == block)].tolist():
+                    yield (row.append_column("one", pa.array([min(block, other)], pa.int32()))
+                           .append_column("other", pa.array([max(block, other)], pa.int32())))
+
+    return meet
+
+
 def _compare(least: float):
     def compare(unit: pa.Table) -> pa.Table:
-        dim = unit["dim"][0].as_py()
-        points = matrix(unit["vector"], dim)
-        points = points / np.linalg.norm(points, axis=1, keepdims=True)
-        ids, weights, block = (unit[c].to_numpy() for c in ("vec_id", "copies", "block"))
-        sides = [np.flatnonzero(block == k) for k in np.unique(block)]
-        if unit["one"][0].as_py() == unit["other"][0].as_py():
-            sides = [sides[0], sides[0]]
-        links, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
-
-        def join(some: np.ndarray) -> None:
-            """Gives the points, and all joined to them, one label."""
-            labels = np.unique(label[some])
-            if len(labels) > 1:
-                label[np.isin(label, labels)] = labels[0]
-
-        if len(sides) == 2:
-            x, y = sides
-            trees = [CoverTree(points[side]) for side in sides]
-            for i, j, whole in walk(points[x], points[y], *trees, least):
-                if whole:
-                    for p, q in zip(i.tolist(), j.tolist()):
-                        one = x[trees[0].order[trees[0].begin[p] : trees[0].end[p]]]
-                        other = y[trees[1].order[trees[1].begin[q] : trees[1].end[q]]]
-                        links[one] += weights[other].sum()
-                        if x is not y:
-                            links[other] += weights[one].sum()
-                        if p != q or x is not y or len(one) > 1:
-                            join(np.append(one, other))
-                    continue
-                np.add.at(links, x[i], weights[y[j]])
-                if x is not y:
-                    np.add.at(links, y[j], weights[x[i]])
-                order = np.argsort(i, kind="stable")
-                for some in np.split(order, np.flatnonzero(np.diff(i[order])) + 1):
-                    if len(some):
-                        join(np.append(x[i[some[:1]]], y[j[some]]))
-            if x is y:
-                links -= weights  # each point met itself
-        moved = (links > 0) | (label != np.arange(len(ids)))
-        return pa.table({"vec_id": ids[moved], "links": links[moved], "root": ids[label[moved]]})
+        trees, ids, weights = [], [], []
+        for row in unit.to_pylist():
+            nodes = np.frombuffer(row["nodes"]).reshape(-1, 5)
+            trees.append(CoverTree(np.frombuffer(row["points"]).reshape(-1, row["dim"]), nodes, row["roots"]))
+            ids.append(np.frombuffer(row["vec_ids"], np.int64)), weights.append(np.frombuffer(row["copies"], np.int64))
+        alone = unit["one"][0].as_py() == unit["other"][0].as_py()
+        if len(trees) < 2 and not alone:  # the other block ruled this one out by rounding
+            return pa.table({"vec_id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "root": pa.array([], pa.int64())})
+        a, b = trees[0], trees[-1]
+        shift = 0 if alone else len(ids[0])  # points of b are numbered after those of a
+        every = np.concatenate(ids)
+        links, label = np.zeros(len(every), np.int64), np.arange(len(every))
+        # For pairs of nodes, what their stretches of points gain is noted at the ends of the stretches.
+        # A block that meets itself meets every pair both ways.
+        gains = np.zeros(len(every) + 1, np.int64)
+        sums = [np.append(0, np.cumsum(w)) for w in (weights[0], weights[-1])]
+        for i, j, whole in walk(a, b, least):
+            if whole:
+                sides = [(i, j, a, b, 0, sums[1]), (j, i, b, a, shift, sums[0])]
+                for p, q, one, other, start, total in sides[:1] if alone else sides:
+                    gain = total[other.end[q]] - total[other.begin[q]]
+                    np.add.at(gains, start + one.begin[p], gain)
+                    np.subtract.at(gains, start + one.end[p], gain)
+                for p, one, start in ((np.unique(i), a, 0), (np.unique(j), b, shift)):
+                    _, x, y = _pairs_of(start + one.begin[p], np.ones_like(p), start + one.begin[p], one.size[p])
+                    join_labels(label, x, y)
+                join_labels(label, a.begin[i], shift + b.begin[j])
+                continue
+            np.add.at(links, i, weights[-1][j])
+            if not alone:
+                np.add.at(links, shift + j, weights[0][i])
+            join_labels(label, i, shift + j)
+        links += np.cumsum(gains[:-1])
+        if alone:
+            links -= weights[0]  # each point met itself
+        moved = (links > 0) | (label != np.arange(len(every)))
+        return pa.table({"vec_id": every[moved], "links": links[moved], "root": every[label[moved]]})
 
     return compare
 
 
+def _blocks(points: DataFrame, block_points: int) -> DataFrame:
+    """The points in blocks of about ``block_points`` at most, close ones mostly together, as rows of ``BLOCK_SCHEMA``."""
+    wanted = -(-points.count() // block_points)
+    centers: dict[int, list] = {}
+    # One centre for each block: their number is that of the points by ``block_points``.
+    for r in points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("dim", "vector").collect():
+        centers.setdefault(r.dim, []).append(np.frombuffer(r.vector, np.float64))
+    placed = points.mapInArrow(_homes({dim: _unit(np.stack(own)) for dim, own in centers.items()}),
+                               "dim int, vector binary, vec_id long, copies long, home int")
+    homes, first = [], 0
+    for r in placed.groupBy("dim", "home").count().collect():
+        pieces = -(-r["count"] // block_points)
+        homes.append((r.dim, r.home, first, pieces))
+        first += pieces
+    dealt = placed.join(F.broadcast(points.sparkSession.createDataFrame(homes, "dim int, home int, first int, pieces int")), ["dim", "home"])
+    block = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("pieces")).cast("int")
+    return dealt.withColumn("block", block).groupBy("block").applyInArrow(_block, BLOCK_SCHEMA)
+
+
 def close_vectors(embeddings: DataFrame, least: float = 0.95, block_points: int = BLOCK_POINTS) -> DataFrame:
     """Links between all vectors of ``embeddings`` (``vec_id, embedding``) with a cosine of ``least`` or more.
 
@@ -186,18 +283,16 @@ def close_vectors(embeddings: DataFrame, least: float = 0.95, block_points: int
     its own.  Null, empty and zero vectors and those with null or non-finite
     components are linked with nothing, as are vectors of different length.
     Equal vectors are linked; an empty table gives no rows; other columns are
-    ignored.  The number of block pairs grows with the square of the number of
-    distinct vectors.
+    ignored.  The time grows with the number of balls that the vectors fill: for
+    vectors without close neighbours, with the square of their number.
     """
     vectors = materialise(usable_vectors(embeddings))
     points = materialise(vectors.groupBy("dim", "vector").agg(F.min("vec_id").alias("vec_id"), F.count("vec_id").alias("copies")))
-    blocks = -(-points.count() // block_points)
-    own = F.pmod(F.xxhash64("vec_id"), F.lit(max(blocks, 1))).cast("int")
-    # Block k meets itself and every other block once.
-    units = points.withColumn("block", own).withColumn("with", F.explode(F.sequence(F.lit(0), F.lit(max(blocks - 1, 0)))))
-    units = units.withColumn("one", F.least("block", "with")).withColumn("other", F.greatest("block", "with"))
-    found = materialise(units.groupBy("dim", "one", "other").applyInArrow(
-        _compare(least), "vec_id long, links long, root long"))
+    blocks = materialise(_blocks(points, block_points))
+    # One row for each block, with its middle.
+    known = blocks.select("dim", "block", "middle", "reach").collect()
+    units = blocks.mapInArrow(_meet(known, least), BLOCK_SCHEMA + ", one int, other int")
+    found = materialise(units.groupBy("one", "other").applyInArrow(_compare(least), "vec_id long, links long, root long"))
     components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     linked = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     named = (points.join(linked, "vec_id", "left").join(components, points["vec_id"] == components["id"], "left")
