@@ -1,15 +1,15 @@
 """Links of stored web pages.
 
 A page's ``html`` is tokenised in the JVM by one left-to-right regular
-expression whose alternatives are, in order: a comment, a raw-text element
-(``<script>``, ``<style>``, ``<title>``, ``<textarea>`` ...), an ``<a>`` start
-tag, and any other tag.  Whichever construct starts first wins, the way a
-browser's tokeniser sees it, so an ``<a>`` inside a comment, a script string
-or another tag's quoted attribute is not a link.  The ``href`` of each
-``<a>`` tag is read attribute by attribute (double-quoted, single-quoted or
-unquoted; the first ``href`` wins).  Character references in the value are
-decoded by a small vectorised Python helper, the only step that leaves the
-JVM, because the HTML named-reference table is large.
+expression whose alternatives are comments, declarations, raw-text elements
+(``<script>``, ``<style>``, ``<title>``, ``<textarea>`` ...), ``<a>`` start tags
+and all other tags.  Whichever construct starts first wins, the way a browser's
+tokeniser sees it, so an ``<a>`` inside a comment, a script string or another
+tag's quoted attribute is not a link.  The ``href`` of each ``<a>`` tag is read
+attribute by attribute (double-quoted, single-quoted or unquoted; the first
+``href`` wins).  Character references in the value are decoded by a small
+vectorised Python helper, the only step that leaves the JVM, because the HTML
+named-reference table is large.
 
 Everything is per page, as array expressions on the page row: no shuffle.
 """
@@ -34,34 +34,36 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from monthwise.functions.text import absolute_url, url_origin
 
+# Elements whose content is text up to their own end tag.
 _RAW_TEXT = "script|style|textarea|title|xmp|iframe|noembed|noframes|noscript"
-# Attribute text of a tag: unquoted runs and quoted values.  Whole runs per
-# iteration and possessive quantifiers keep Java's regex engine from
-# recursing once per character, which overflows its stack on long tags.
-_ATTRS = r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+"""
+_WS = r" \t\n\f\r"
+# One attribute: a name, which may hold quotes, then perhaps "=" and a value.
+# A quote opens a value only right after "="; an unclosed one runs to the end of
+# the page.  Possessive quantifiers keep Java's regex engine from recursing once
+# per character, which overflows its stack on long tags.
+_NAME = rf"[^{_WS}/>][^{_WS}/>=]*+"
+_ATTRIBUTE = rf"""{_NAME}(?:[{_WS}]*+=[{_WS}]*+(?:"[^"]*+(?:"|\z)|'[^']*+(?:'|\z)|[^{_WS}>"'][^{_WS}>]*+|(?=>)|\z))?+"""
+_ATTRIBUTES = rf"(?:[{_WS}/]++|{_ATTRIBUTE})*+"
 TOKEN_PATTERN = (
-    r"(?is)<!--.*?(?:-->|\z)"
-    rf"|<({_RAW_TEXT})(?=[\s/>])[^>]*>.*?(?:</\1[^>]*>|\z)"
-    rf"|<a(?=[\s/>]){_ATTRS}>"
-    rf"|<[a-z][^\s/>]*{_ATTRS}>"
+    r"(?is)<!--(?:-?>|.*?(?:--!?>|\z))"  # comments
+    r"|<(?:[!?]|/[^a-z>])[^>]*+>?+"  # declarations and malformed end tags
+    rf"|<({_RAW_TEXT})(?=[{_WS}/>]){_ATTRIBUTES}>.*?(?=</\1[{_WS}/>]|\z)"
+    rf"|<plaintext(?=[{_WS}/>]){_ATTRIBUTES}>.*+"
+    rf"|<a(?=[{_WS}/>])({_ATTRIBUTES})>"
+    rf"|</?[a-z][^{_WS}/>]*+{_ATTRIBUTES}>"
+    r"|</?[a-z].*+"  # a tag that the page never closes
 )
-_A_TAG = r"(?is)^<a[\s/>]"
-_ATTRIBUTE = r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?"""
+_LINK_GROUP = 2
 
 DEFAULT_SUFFIX = ".xlsx"
 
 
-def _attribute_href(tag: Column) -> Column:
-    """Raw value of the first ``href`` attribute of an ``<a>`` tag, else NULL."""
-    body = F.regexp_replace(tag, r"(?is)^<a|>\z", "")
-    attrs = F.regexp_extract_all(body, F.lit(_ATTRIBUTE), 0)
-    hrefs = F.filter(
-        attrs, lambda a: F.lower(F.regexp_extract(a, r"^([^\s/>=]+)", 1)) == F.lit("href")
-    )
-    first = F.try_element_at(hrefs, F.lit(1))
-    raw = F.regexp_extract(first, r"""(?s)^[^\s/>=]+\s*(?:=\s*(.*))?$""", 1)
-    unquoted = F.regexp_replace(raw, r"""(?s)^"(.*)"\z|^'(.*)'\z""", "$1$2")
-    return F.when(first.isNotNull(), unquoted)
+def _attribute_href(attributes: Column) -> Column:
+    """Raw value of the first ``href`` among a tag's attributes, else NULL."""
+    found = F.regexp_extract_all(attributes, F.lit(_ATTRIBUTE), 0)
+    first = F.try_element_at(F.filter(found, lambda a: F.lower(F.regexp_extract(a, _NAME, 0)) == "href"), F.lit(1))
+    value = F.regexp_replace(first, rf"^{_NAME}[{_WS}]*+(?:=[{_WS}]*+)?+", "")
+    return F.regexp_replace(value, r"""(?s)^(["'])(.*)\1\z""", "$2")
 
 
 _REF = re.compile(r"&(#[0-9]+;?|#[xX][0-9a-fA-F]+;?|[A-Za-z][A-Za-z0-9]*;?)")
@@ -108,9 +110,8 @@ _decode_all = _decode_all.asNondeterministic()
 
 def link_hrefs(html_col: Column) -> Column:
     """Raw ``href`` values of the page's ``<a>`` elements, in document order."""
-    tokens = F.regexp_extract_all(html_col, F.lit(TOKEN_PATTERN), 0)
-    tags = F.filter(tokens, lambda t: t.rlike(_A_TAG))
-    return F.filter(F.transform(tags, _attribute_href), lambda h: h.isNotNull())
+    tokens = F.regexp_extract_all(html_col, F.lit(TOKEN_PATTERN), _LINK_GROUP)
+    return F.filter(F.transform(F.filter(tokens, lambda t: t != ""), _attribute_href), lambda h: h.isNotNull())
 
 
 def page_links(pages: DataFrame) -> DataFrame:

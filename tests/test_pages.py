@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import string
 from html.parser import HTMLParser
 
 import duckdb
@@ -31,6 +33,71 @@ def _brute_force(html: str) -> list[str]:
     return p.links
 
 
+def _character_by_character(page: str) -> list[str]:
+    """Raw hrefs as the states of the HTML standard's tokeniser give them, one character after the other."""
+    blank, letters, links, at, n = " \t\n\f\r", {*string.ascii_letters}, [], 0, len(page)
+    raw_text = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes", "noscript"}
+    while at < n:
+        if page[at] != "<":
+            at += 1
+        elif page.startswith("<!--", at):
+            at += 4
+            if page.startswith(">", at) or page.startswith("->", at):
+                at = page.index(">", at) + 1
+                continue
+            while at < n and not page.startswith(("-->", "--!>"), at):
+                at += 1
+            at = page.find(">", at) + 1 or n
+        elif page[at + 1 : at + 2] in ("!", "?") or page[at + 1 : at + 2] == "/" and page[at + 2 : at + 3] not in letters:
+            at = at + 3 if page[at + 1 : at + 3] == "/>" else page.find(">", at) + 1 or n
+        elif page[at + 1 : at + 2] in letters or page[at + 1 : at + 2] == "/":
+            closing = page[at + 1] == "/"
+            at += 2 if closing else 1
+            name, attributes = "", []
+            while at < n and page[at] not in blank + "/>":
+                name += page[at].lower()
+                at += 1
+            while at < n and page[at] != ">":
+                if page[at] in blank + "/":
+                    at += 1
+                    continue
+                key, value = page[at].lower(), ""
+                at += 1
+                while at < n and page[at] not in blank + "/>=":
+                    key += page[at].lower()
+                    at += 1
+                ahead = at
+                while ahead < n and page[ahead] in blank:
+                    ahead += 1
+                if page[ahead : ahead + 1] == "=":
+                    at = ahead + 1
+                    while at < n and page[at] in blank:
+                        at += 1
+                    quote = page[at : at + 1]
+                    if quote and quote in "\"'":
+                        end = page.find(quote, at + 1)
+                        value, at = page[at + 1 : end], end + 1 if end >= 0 else n
+                    else:
+                        while at < n and page[at] not in blank + ">":
+                            value += page[at]
+                            at += 1
+                attributes.append((key, value))
+            if at >= n:
+                return links
+            at += 1
+            if name == "a" and not closing:
+                links += [v for k, v in attributes if k == "href"][:1]
+            elif name == "plaintext" and not closing:
+                return links
+            elif name in raw_text and not closing:
+                while at < n and not (page[at : at + 2 + len(name)].lower() == "</" + name
+                                      and page[at + 2 + len(name) : at + 3 + len(name)] in [*blank, "/", ">"]):
+                    at += 1
+        else:
+            at += 1
+    return links
+
+
 # A made-up page with the decoys a stored page can hold.
 DECOY_PAGE = """<!DOCTYPE html><html><head><title>T <a href="/t.xlsx"></title>
 <script>var s = '<a href="/s.xlsx">';</script><style>a[href$=".xlsx"] {}</style></head><body>
@@ -49,6 +116,47 @@ def test_decoy_page(spark):
     assert [(r.page_id, r.area, r.link) for r in first] == [(1, "A1", "https://www.example.org/c.xlsx")]
 
 
+def _hrefs(spark, texts: list[str]) -> dict[int, list[str]]:
+    df = spark.createDataFrame(list(enumerate(texts)), "page_id long, html string").repartition(4)
+    found = {i: [] for i in range(len(texts))}
+    for r in pages.extract_links(df).orderBy("page_id", "pos").collect():
+        found[r.page_id].append(r.href)
+    return found
+
+
+# Made-up markup that is easily misread, and its links.
+MISREAD = {
+    "<a href=/a'b>one</a> <a href='/c'>two</a>": ["/a'b", "/c"],
+    """<p title=it's><a href=/1>a</a><a href="/2">it's</a>""": ["/1", "/2"],
+    "<!--><a href=/1>a</a><!-- x --!><a href=/2>b</a><!---><a href=/3>c</a>": ["/1", "/2", "/3"],
+    """</p title="<a href=/no>"><a href=/1>a</a>""": ["/1"],
+    "<!foo <a href=/no><a href=/1>a</a><?x <a href=/no>": ["/1"],
+    "<a data-href=/no href = '/1' href=/2>a</a><a/href=/3/>b</a>": ["/1", "/3/"],
+    "<a =href=/no>a</a><a href=>b</a><a href>c</a><abbr href=/no>": ["", ""],
+    """<script data-x="</script>"><a href=/no></scripts><a href=/no></script ><a href=/1>a</a>""": ["/1"],
+    """<a href=/1>a</a><a href="/no>b</a><a href=/no>c</a>""": ["/1"],
+    "<a href=/1>a</a><a href=/no": ["/1"],
+    "1 < 2 <a href=/1>a</a> </> </3 <a href=/no> <a href=/2>": ["/1", "/2"],
+}
+
+
+def test_easily_misread_markup(spark):
+    assert _hrefs(spark, list(MISREAD)) == dict(enumerate(MISREAD.values()))
+
+
+def test_random_markup_matches_the_standard_tokeniser(spark):
+    r = random.Random(7)
+    parts = ["<a ", "<A\n", "<a", "</a>", "<b ", "</b ", "href", "HREF=", "href=", "=", "'", '"', ">", ">", ">", "/", "/x", " ", " ",
+             "<!--", "-->", "--!>", "-", "!", "<!", "<?", "</", "<", "<script>", "</script>", "<title ", "</title", "<plaintext>", "y", "é",
+             "title='q'", 'href="/z"', "href='/w' ", "<a href=/k>"]
+    texts = ["".join(r.choice(parts) for _ in range(r.randrange(1, 40))) for _ in range(4000)]
+    texts += ["".join(r.choice(parts[:19] + parts[-4:]) for _ in range(r.randrange(1, 40))) for _ in range(4000)]
+    found = _hrefs(spark, texts)
+    assert sum(map(bool, found.values())) > 1000
+    for i, text in enumerate(texts):
+        assert found[i] == _character_by_character(text), text
+
+
 def test_no_workbook_link_gives_no_row(spark):
     df = spark.createDataFrame([(1, "A1", "https://www.example.org/", '<a href="/a.pdf">x</a><a href="/b.XLSX">')],
                                "page_id long, area string, url string, html string")
