@@ -198,6 +198,26 @@ def dashboard_table(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -
     return union_series(*[_panel_points(tables[p], pg, p, y, s, lb) for pg, p, y, s, lb in PANELS])
 
 
+def headline_figures(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """The newest figure of every dashboard line, its change over a month and a year, and the line's range.
+
+    Changes are differences, NULL where the line has no figure for the earlier
+    month.  Points without a figure are ignored; of several for a date the
+    largest counts.  A line's points, one per month, fit in one row.
+    """
+    line = ["panel", "source_id", "series"]
+    points = dashboard_table(spark, data, as_of).where(F.col("y").isNotNull()).groupBy(*line, "x").agg(F.max("y").alias("y"))
+    lines = points.groupBy(*line).agg(
+        F.max("x").alias("date"), F.map_from_entries(F.collect_list(F.struct("x", "y"))).alias("figures"),
+        F.min("y").alias("lowest"), F.max("y").alias("highest"))
+
+    def figure(months_before: int):
+        return F.try_element_at("figures", F.add_months("date", -months_before))
+
+    return lines.select(*line, "date", figure(0).alias("value"), (figure(0) - figure(1)).alias("month_change"),
+                        (figure(0) - figure(12)).alias("year_change"), "lowest", "highest")
+
+
 def chart_series(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Chart points of the member market-share panel."""
     df = membership.member_market_share(spark, data, as_of)

@@ -39,6 +39,11 @@ def assign_months(spark: SparkSession, data) -> DataFrame:
     return workbooks.assign_months(workbooks.flatten_cells(inputs(spark, data).workbook_cells))
 
 
+def registered_shift_check(spark: SparkSession, data) -> DataFrame:
+    """Stretches of the registered series that blank or extra cells gave the wrong month."""
+    return workbooks.month_shifts(inputs(spark, data).workbook_cells)
+
+
 # --- the same results in SQL (DuckDB) -----------------------------------------
 # Independent statements of the workbook jobs for sheet 5, range D6:XO8.
 
@@ -74,3 +79,27 @@ FLATTEN_CELLS_SQL = SHEET_RANGE_CTE + "SELECT workbook_id, row_no, col_no, n, va
 ASSIGN_MONTHS_SQL = SHEET_RANGE_CTE + """
 SELECT workbook_id, CAST(DATE '2000-02-01' + to_months(n - 1) AS DATE) AS date, value FROM flat
 """
+
+REGISTERED_SHIFT_CHECK_SQL = SHEET_RANGE_CTE + r""",
+names AS (
+  SELECT unnest(['jan', 'feb', 'mar', 'apr', 'maí', 'jún', 'júl', 'ágú', 'sep', 'okt', 'nóv', 'des']) AS name,
+         unnest(range(1, 13)) AS month
+),
+labels AS (
+  SELECT workbook_id, col_no, 12 * (2000 + CAST(right(value, 2) AS INTEGER)) + month - 1 AS m
+  FROM in_range JOIN names ON name = left(value, 3)
+  WHERE row_no = 6 AND regexp_full_match(value, '....[0-9][0-9]') AND substr(value, 4, 1) = '.'
+),
+shifted AS (
+  SELECT workbook_id, n, m, m - (12 * 2000 + n) AS shift FROM flat JOIN labels USING (workbook_id, col_no)
+),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY workbook_id ORDER BY n)
+            - row_number() OVER (PARTITION BY workbook_id, shift ORDER BY n) AS run
+  FROM shifted
+)
+SELECT workbook_id, min(n) AS first_n, make_date(CAST(min(m) // 12 AS BIGINT), CAST(min(m) % 12 + 1 AS BIGINT), 1) AS first_month,
+       make_date(CAST(arg_max(m, n) // 12 AS BIGINT), CAST(arg_max(m, n) % 12 + 1 AS BIGINT), 1) AS last_month,
+       CAST(shift AS INTEGER) AS shift, count(*) AS values
+FROM runs WHERE shift <> 0 GROUP BY workbook_id, run, shift
+"""

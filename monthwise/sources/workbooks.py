@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 from monthwise.functions.text import parse_plain_decimal
+from monthwise.sources.extracts import MONTH_NAMES
 
 DEFAULT_SHEET = 5
 DEFAULT_RANGE = "D6:XO8"
@@ -106,6 +107,40 @@ def assign_months(flat: DataFrame, start: dt.date = SERIES_START) -> DataFrame:
     )
 
 
+def labelled_month(label: Column) -> Column:
+    """Month of a header label: an Icelandic month's first three letters, a dot and two digits of a year from 2000."""
+    numbers = F.create_map(*[F.lit(x) for i, name in enumerate(MONTH_NAMES, 1) for x in (name[:3].lower(), i)])
+    parts = F.when(label.rlike(r"^\p{L}{3}\.[0-9]{2}\z"), F.split(label, r"\."))
+    return F.make_date(F.try_element_at(parts, F.lit(2)).cast("int") + 2000,
+                       F.try_element_at(numbers, F.try_element_at(parts, F.lit(1))), F.lit(1))
+
+
+def month_shifts(cells: DataFrame, sheet: int = DEFAULT_SHEET, rng: str = DEFAULT_RANGE,
+                 start: dt.date = SERIES_START) -> DataFrame:
+    """Stretches of dated values whose month differs from the one their column's header names.
+
+    A blank cell moves all later values one month back, a value in a further
+    row continues the series.  Values under a header that names no month are
+    left out and don't end a stretch.  All steps are keyed by workbook, whose
+    range has a bounded number of cells.
+
+    Columns: ``workbook_id, first_n, first_month, last_month, shift, values``.
+    """
+    header = (F.col("row_no") == parse_range(rng)[0]) & labelled_month(F.col("value")).isNotNull()
+    months = read_sheet_range(cells, sheet, rng).where(header).groupBy("workbook_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("col_no", labelled_month(F.col("value"))))).alias("months"))
+    values = flatten_cells(cells, sheet, rng).join(months, "workbook_id").select(
+        "workbook_id", "n", F.try_element_at("months", F.col("col_no")).alias("month"),
+        F.add_months(F.lit(start), F.col("n") - 1).alias("assigned")).where(F.col("month").isNotNull())
+    apart = 12 * (F.year("month") - F.year("assigned")) + F.month("month") - F.month("assigned")
+    in_order = Window.partitionBy("workbook_id").orderBy("n")
+    moved = values.withColumn("shift", apart).withColumn("begins", ~F.col("shift").eqNullSafe(F.lag("shift").over(in_order)))
+    stretches = moved.withColumn("stretch", F.count_if("begins").over(in_order)).where(F.col("shift") != 0)
+    return stretches.groupBy("workbook_id", "stretch", "shift").agg(
+        F.min("n").alias("first_n"), F.min_by("month", "n").alias("first_month"), F.max_by("month", "n").alias("last_month"),
+        F.count("n").alias("values")).select("workbook_id", "first_n", "first_month", "last_month", "shift", "values")
+
+
 def latest_page_per_area(pages: DataFrame) -> DataFrame:
     """Each area's most recently fetched page (lowest page_id on ties).
 
