@@ -31,3 +31,31 @@ def class_breakdowns(rows: DataFrame, members: DataFrame) -> DataFrame:
     for column in ("kyn", "rikisfang"):
         groups = groups.withColumn(column, F.explode(F.array(column, F.lit(ALL))))
     return groups.groupBy("date", "kyn", "aldurshopur", "rikisfang").agg(F.sum("n").alias("fjoldi"))
+
+
+#: Base-2 logarithm of the entries that a month's sketch keeps: a standard error of 0.8 percent.
+SKETCH_SIZE = 14
+
+
+def month_overlap(rows: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated members that any two months share, and those only in the earlier or later one.
+
+    ``rows`` are paying rows with ``date``.  Each month becomes one theta sketch,
+    merged before anything is shuffled; sketches can be intersected and
+    subtracted, so no member meets another month's.  Months with fewer members
+    than a sketch has entries are counted exactly.  The months of a window are
+    few, whatever the number of members, so pairing their sketches is cheap.
+
+    Columns: ``first_month, second_month, shared, gone, added``.
+    """
+    sketches = rows.groupBy("date").agg(F.theta_sketch_agg("member_id", sketch_size).alias("sketch"))
+    first = sketches.select(F.col("date").alias("first_month"), F.col("sketch").alias("a"))
+    second = sketches.select(F.col("date").alias("second_month"), F.col("sketch").alias("b"))
+    pairs = first.join(second, F.col("first_month") < F.col("second_month"))
+
+    def estimate(sketch):
+        return F.theta_sketch_estimate(sketch).cast("double")
+
+    return pairs.select(
+        "first_month", "second_month", estimate(F.theta_intersection("a", "b")).alias("shared"),
+        estimate(F.theta_difference("a", "b")).alias("gone"), estimate(F.theta_difference("b", "a")).alias("added"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from monthwise.functions.periods import DEFAULT_AS_OF, as_date, report_start
-from monthwise.operators import seasonal
+from monthwise.operators import phases, seasonal
 from monthwise.operators.series import rebase_index as rebase
 from monthwise.operators.series import union_series, yoy_change as yoy
 from monthwise.plans.extracts import EXTRACT_ROWS_CTE
@@ -98,6 +98,11 @@ def flag_anomalies(spark: SparkSession, data) -> DataFrame:
     return seasonal.flag_anomalies(seasonal_adjust(spark, data))
 
 
+def wage_level_shifts(spark: SparkSession, data) -> DataFrame:
+    """Phases of steady growth of every wage group's seasonally adjusted wage, and the lasting jumps between them."""
+    return phases.growth_phases(seasonal_adjust(spark, data).select("group_id", "date", F.col("seasadj").alias("value")))
+
+
 def member_wage_index(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Seasonally adjusted member median wage per group, rebased to 100 at report start."""
     sa = seasonal_adjust(spark, data)

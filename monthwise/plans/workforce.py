@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from monthwise.functions.periods import DEFAULT_AS_OF, report_end, report_start
-from monthwise.operators import breakdowns, employers, nowcast
+from monthwise.operators import breakdowns, employers, nowcast, pay_gap
 from monthwise.operators.membership import paying_rows
 from monthwise.plans.inputs import inputs
 from monthwise.plans.membership import AGE_BAND_SQL_EXPR, PAYING_ROWS_CTE
@@ -29,6 +29,17 @@ def headcount_nowcast(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF)
     return nowcast.headcount_nowcast(paying_rows(inputs(spark, data).contributions), as_of)
 
 
+def member_overlap(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How many paying members any two settled months share, and how many left or joined between them."""
+    return breakdowns.month_overlap(paying_rows(inputs(spark, data).contributions, report_start(as_of), report_end(as_of)))
+
+
+def pay_gap_parts(spark: SparkSession, data, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """How much of the pay gap between women and men comes from month, age and employer size."""
+    t = inputs(spark, data)
+    return pay_gap.pay_gap_parts(paying_rows(t.contributions, report_start(as_of), report_end(as_of)), t.members)
+
+
 # --- the same results in SQL (DuckDB) -----------------------------------------
 # Independent statements of the jobs at the default as_of (window 2021-01-01 to 2026-10-01).
 
