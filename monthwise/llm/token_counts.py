@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,20 +22,46 @@ from monthwise.sources.tables import read_table
 
 #: How the tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the pattern above means it, in runs that are too long for it.
+LONG_BLANKS = r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}"
+LONGEST_RUN = 100_000
 RULES = ("first", "last", "most")
 COUNTS_SCHEMA = "doc_id long, section int, start_char long, n_chars long, n_tokens long, n_shared long"
 
 
-def load_encoding(path: str):
-    """The byte-level tokenizer of a rank file, and the number of bytes of each of its tokens."""
-    import tiktoken
+class WholeTexts:
+    """Encodes texts of any kind with the byte-level tokenizer of a rank file.
+
+    The splitting pattern overflows its stack on white space of about a million
+    characters.  It always makes one piece of such a run, without its last
+    character if more text follows, so long runs are encoded as such pieces.
+    """
+
+    def __init__(self, ranks: dict[bytes, int], longest_run: int = LONGEST_RUN):
+        import tiktoken
 
+        self.texts = tiktoken.Encoding("texts", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.pieces = tiktoken.Encoding("pieces", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+        self.long_blanks = re.compile(LONG_BLANKS % longest_run)
+
+    def encode(self, text: str) -> np.ndarray:
+        parts, at = [], 0
+        for run in self.long_blanks.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            parts.append(self.texts.encode_to_numpy(text[at : run.start()], disallowed_special=()))
+            parts.append(self.pieces.encode_to_numpy(text[run.start() : end], disallowed_special=()))
+            at = end
+        return np.concatenate([*parts, self.texts.encode_to_numpy(text[at:], disallowed_special=())])
+
+
+def load_encoding(path: str) -> tuple[WholeTexts, np.ndarray]:
+    """The byte-level tokenizer of a rank file, and the number of bytes of each of its tokens."""
     with open(path, "rb") as f:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
     sizes = np.zeros(max(ranks.values()) + 1, np.int64)
     for token, i in ranks.items():
         sizes[i] = len(token)
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
+    return WholeTexts(ranks), sizes
 
 
 def allocate(token_ends: np.ndarray, section_starts: np.ndarray, rule: str) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +95,7 @@ def _counter(path: str, rule: str):
                 raw = np.frombuffer(text.encode(), np.uint8)
                 starts = np.concatenate([[0], np.flatnonzero(raw == 10) + 1])  # a section is a line with its end
                 starts = starts[starts < max(len(raw), 1)]
-                ends = np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())])
+                ends = np.cumsum(sizes[encoding.encode(text)])
                 tokens, shared = allocate(ends, starts, rule) if len(ends) else (np.zeros(1, int), np.zeros(1, int))
                 chars = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
                 at = chars[np.append(starts, len(raw))]

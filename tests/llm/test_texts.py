@@ -88,12 +88,41 @@ def test_sections_add_up_to_the_whole_text(spark, odd):
         totals = rows.groupby("doc_id").agg({"n_tokens": "sum", "n_chars": "sum", "section": "count"})
         for i, text in enumerate(ODD):
             text = text or ""
-            assert totals.n_tokens[i] == len(encoding.encode_ordinary(text))
+            assert totals.n_tokens[i] == len(encoding.texts.encode_ordinary(text))
             assert totals.n_chars[i] == len(text)
             assert totals.section[i] == max(len(re.findall(r"[^\n]*\n|[^\n]+$", text)), 1)
     assert token_counts.section_tokens(empty(odd), token_counts.byte_ranks()).count() == 0
 
 
+def test_long_white_space_changes_no_ids():
+    encoding, sizes = token_counts.load_encoding(token_counts.byte_ranks())
+    random, short = np.random.default_rng(3), token_counts.WholeTexts(encoding.texts._mergeable_ranks, longest_run=3)
+    for _ in range(2000):
+        text = "".join(random.choice([" ", "\n", "\t", "\u3000", "\x1c", "\u200b", "a", "'s", "é", "1", "!"], 12, p=[.25, .2, .1, .05] + [.4 / 7] * 7))
+        assert short.encode(text).tolist() == encoding.texts.encode_ordinary(text)
+    for text in (" " * 3_000_000, "a" + "\n" * 3_000_000 + "b"):
+        assert sizes[encoding.encode(text)].sum() == len(text)
+
+
+def test_sections_own_their_tokens(spark):
+    encoding, sizes = token_counts.load_encoding(token_counts.byte_ranks())
+    random = np.random.default_rng(4)
+    texts = ["".join(random.choice(["word", " ", "\n", "\n", "é", "!"], 30)) for _ in range(150)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for rule in token_counts.RULES:
+        want = {}
+        for i, text in enumerate(texts):
+            lines = text.encode().splitlines(keepends=True)
+            line_of = [k for k, line in enumerate(lines) for _ in line]  # of every byte
+            counts, at = [0] * max(len(lines), 1), 0
+            for size in sizes[encoding.texts.encode_ordinary(text)].tolist():
+                own = line_of[at : at + size]
+                counts[{"first": own[0], "last": own[-1], "most": max(own, key=lambda k: (own.count(k), -k))}[rule]] += 1
+                at += size
+            want |= {(i, k): n for k, n in enumerate(counts)}
+        assert {(r.doc_id, r.section): r.n_tokens for r in token_counts.section_tokens(df, token_counts.byte_ranks(), rule).collect()} == want
+
+
 @pytest.mark.parametrize("rule,owner", [("first", 0), ("last", 1), ("most", 1)])
 def test_a_crossing_token_counts_once_by_the_rule(rule, owner):
     tokens, shared = token_counts.allocate(np.array([2, 7, 9]), np.array([0, 4]), rule)  # the second covers 2 to 7
