@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 from zlib import crc32
 
@@ -47,38 +48,51 @@ table tbody tfoot thead tr ul""".split())
 #: Elements that an element of the same group ends when it starts, unless one of the last set stands between.
 ENDS = [({"li"}, {"ul", "ol", "menu"}), ({"dt", "dd"}, {"dl"}), ({"tr"}, {"table"}), ({"td", "th"}, {"tr", "table"})]
 NOISE_TAGS = set("nav aside footer form button dialog menu search head".split())
-#: Words in class, id and role that mark boilerplate.
+#: Words in class, id and role that mark boilerplate, if all other words of the name only say where or in what it stands.
 NOISE_NAMES = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
 complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar navigation
 newsletter notice pagination popup promo promoted related replies search share sharing sidebar social sponsor
 sponsored subscribe toolbar widget""".split())
-#: Whole names that mark it in articles too, where the other words may belong to the subject and are only hints.
-SURE_NAMES = set("ad ads advert adverts advertisement advertising comments disqus".split())
+FRAME_WORDS = set("""area articles bar block blocks body bottom box button buttons center column container content div
+extra fixed form frame global group holder icons inner item items left link links list main mobile news outer page
+panel placeholder posts primary reader readers region right row secondary section signup site slot space stories sub
+thread top unit user users wrap wrapper zone""".split())
+#: Noise names of one word that mark it in articles too, where the other ones may belong to the subject.
+SURE_NAMES = set("""ad ads advert adverts advertisement advertising comments cookies disqus newsletter pagination share
+sharing sidebar sponsored subscribe toolbar""".split())
+#: These are no part of the text however long they are.
+DISCUSSION = set("comment comments disqus replies".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: How much a character in a link counts as text, and the share of the longest part's text that other places need.
 LINKED = 0.25
 ENOUGH = 1 / 3
+#: How many names of a page may turn out to hold most of its text, one inside the other.
+NAMES_TRUSTED = 8
 ROOTS = {"html", "body", "main", "article"}
 #: Elements that hold the whole page and so are never boilerplate.
 WHOLE = {"html", "body"}
 
 
-def _is_noise(attribute: str, name: str, place: int) -> bool:
-    """Whether a name marks boilerplate.  In main elements an id must do so with all its words, as it may be an anchor."""
-    if place == 2:
-        return name in SURE_NAMES
-    words = [word in NOISE_NAMES for word in re.split("[_-]+", name)]
-    return all(words) if place == 1 and attribute == "id" else any(words)
+@lru_cache(1 << 16)
+def is_noise(name: str, in_article: bool) -> bool:
+    """Whether a name marks boilerplate, as ``comment-list`` does and ``social-history`` or ``has-sidebar`` don't."""
+    words = [w for w in re.split("[_-]+", name) if not w.isdigit()]
+    if in_article and len(words) == 1:
+        return words[0] in SURE_NAMES
+    return not NOISE_NAMES.isdisjoint(words) and all(w in NOISE_NAMES or w in FRAME_WORDS for w in words)
 
 
 class Page:
     """One pass over a page's markup: its text blocks, and what its branches contribute to the style tree."""
 
-    def __init__(self, source: str, removed: frozenset[int] = frozenset()):
-        # text, place (2 in an article, 1 in main, 0 elsewhere), number of the outermost article, amount of text
-        self.blocks: list[tuple[str, int, int, float]] = []
+    def __init__(self, source: str, removed: frozenset[int] = frozenset(), trusted: frozenset[str] = frozenset()):
+        # text, place (2 in an article, 1 in main, 0 elsewhere), number of the outermost article, amount of text, whether a title
+        self.blocks: list[tuple[str, int, int, float, bool]] = []
         self.branches: list[tuple[int, int, int]] = []  # node, hash of its text (never 0), hash of its child tags
-        self.removed = removed
+        self.removed, self.trusted = removed, trusted
+        self.named: Counter = Counter()  # amount of text left out because of a name
+        self.in_main: set[int] = set()  # articles that stand in main
+        self.levels: defaultdict[str, list[int]] = defaultdict(list)  # where elements of each tag are open
         self.text: list[str] = []
         self.amount = 0.0
         self.articles = 0
@@ -102,9 +116,14 @@ class Page:
         self.pop_to(1)
 
     def say(self, raw: str) -> None:
-        if raw and not self.open[-1][2]:
+        if not raw:
+            return
+        amount = len(raw) * (LINKED if self.levels["a"] else 1)
+        if isinstance(noise := self.open[-1][2], str):
+            self.named[noise] += amount
+        elif not noise:
             self.text.append(raw)
-            self.amount += len(raw) * (LINKED if any(o[0] == "a" for o in self.open) else 1)
+            self.amount += amount
             if not raw.isspace():
                 self.open[-1][4] = crc32(raw.encode(), self.open[-1][4])
 
@@ -113,7 +132,7 @@ class Page:
             text = " ".join(html.unescape("".join(self.text)).split())
             if text:
                 place = self.open[-1][3]
-                self.blocks.append((text, place, self.articles if place == 2 else 0, self.amount))
+                self.blocks.append((text, place, self.articles if place == 2 else 0, self.amount, bool(self.levels["h1"])))
             self.text, self.amount = [], 0.0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -126,7 +145,7 @@ class Page:
             if tag in group:
                 self.end_open(group, walls)
         parent = self.open[-1]
-        if tag in HEADINGS and parent[2] == 2 and not parent[5]:
+        if tag in HEADINGS and isinstance(parent[2], str) and parent[2].startswith("#") and not parent[5]:
             parent[2] = False  # the id is the anchor of a section of the text
         parent[5] = crc32(tag.encode(), parent[5])
         if tag in VOID:
@@ -134,37 +153,41 @@ class Page:
         named = [(a.lower(), (b or c or d).lower()) for a, b, c, d in NAMES.findall(attributes)] if "=" in attributes else []
         names = " ".join(name for _, name in named)
         place = 2 if tag == "article" or parent[3] == 2 else 1 if tag == "main" or "main" in names.split() else parent[3]
-        self.articles += place == 2 != parent[3]
-        noise = bool(parent[2]) or tag in NOISE_TAGS or tag == "header" and place != 2
+        if place == 2 != parent[3]:
+            self.articles += 1
+            if parent[3] or self.levels["main"]:
+                self.in_main.add(self.articles)
+        noise = parent[2] or tag in NOISE_TAGS or tag == "header" and not place
         hinted = False
-        if not noise and names and tag not in ROOTS - {"article"}:
-            marks = {a for a, value in named for name in value.split() if _is_noise(a, name, parent[3])}
+        if not noise and names and tag not in ROOTS - {"article"} and names not in self.trusted:
+            marks = {a for a, value in named for name in value.split() if is_noise(name, parent[3] == 2)}
             if tag in HEADINGS:
                 marks.discard("id")
-            noise = 2 if marks == {"id"} and (tag == "section" or parent[3]) else bool(marks)
-            hinted = place == 2 and not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
+            if marks:  # "#": only by its id
+                noise = "#" + names if marks == {"id"} and (tag == "section" or parent[3]) else names
+            hinted = not NOISE_NAMES.isdisjoint(re.split(r"[\s_-]+", names))
         node = crc32(f"/{tag} {names}".encode(), parent[1]) & 0x7FFFFFFE | hinted  # odd if hinted
+        self.levels[tag].append(len(self.open))
         self.open.append([tag, node, noise, place, 0, 0, len(self.blocks)])
 
+    def innermost(self, tags: set[str]) -> int:
+        """Where the innermost open element of these tags is, 0 if none is."""
+        return max((self.levels[t][-1] for t in tags if self.levels[t]), default=0)
+
     def end_open(self, tags: set[str], walls: set[str]) -> None:
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] in tags:
-                self.pop_to(i)
-                return
-            if self.open[i][0] in walls:
-                return
+        if (at := self.innermost(tags)) > self.innermost(walls - tags):
+            self.pop_to(at)
 
     def close(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_block()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                self.pop_to(i)
-                return
+        if at := self.innermost({tag}):
+            self.pop_to(at)
 
     def pop_to(self, size: int) -> None:
         while len(self.open) > size:
             tag, node, _, _, text, children, before = self.open.pop()
+            self.levels[tag].pop()
             if not text:
                 continue
             self.open[-1][4] = crc32(text.to_bytes(4, "little"), self.open[-1][4])
@@ -177,21 +200,33 @@ class Page:
     def amounts(self) -> tuple[Counter, Counter]:
         """Amounts of text by place, and by place and article."""
         places, parts = Counter(), Counter()
-        for _, place, article, amount in self.blocks:
+        for _, place, article, amount, _ in self.blocks:
             places[place] += amount
             parts[place, article] += amount
         return places, parts
 
     def text_at(self, places: set[int]) -> str:
-        return "\n".join(text for text, place, _, _ in self.blocks if place in places)
+        return "\n".join(text for text, place, *_ in self.blocks if place in places)
 
     def main_text(self) -> str:
         """The blocks of all places that have enough text beside the page's longest part.
 
         The parts are each article, the rest of main, and the rest of the page.
+        If an article is the longest part, main around it belongs to it, and so
+        does what stands between a title and an article without one.
         """
         places, parts = self.amounts()
-        return self.text_at({p for p, amount in places.items() if amount >= ENOUGH * max(parts.values())})
+        longest = max(parts, key=parts.get, default=(0, 0))
+        chosen = {p for p, amount in places.items() if amount >= ENOUGH * parts[longest]}
+        if longest[1] in self.in_main:
+            chosen.add(1)
+        begin = end = 0
+        if longest[1] and not any(title and article == longest[1] for _, _, article, _, title in self.blocks):
+            end = next(k for k, block in enumerate(self.blocks) if block[2] == longest[1])
+            begin = next((k for k in range(end - 1, -1, -1) if self.blocks[k][4] or self.blocks[k][2]), end)
+            if not self.blocks[begin][4] or self.blocks[begin][2]:
+                begin = end  # another article, or no title
+        return "\n".join(block[0] for k, block in enumerate(self.blocks) if block[1] in chosen or begin <= k < end)
 
     def own_text(self) -> str:
         """What tells a page from its copies: the text its markup declares as main, and the place with the longest part.
@@ -202,9 +237,23 @@ class Page:
         return self.text_at({max(places), max(parts, key=parts.get)[0]}) if places else ""
 
 
+def read_page(source: str, removed: frozenset[int] = frozenset()) -> Page:
+    """A page whose names are not trusted to mark boilerplate where that would leave out most of its text."""
+    page = Page(source, removed)
+    trusted: set[str] = set()
+    for _ in range(NAMES_TRUSTED):
+        kept = sum(block[3] for block in page.blocks)
+        name, amount = max(page.named.items(), key=lambda n: n[1], default=("", 0))
+        if amount <= kept or not DISCUSSION.isdisjoint(re.split(r"[#\s_-]+", name)):
+            break
+        trusted.add(name.removeprefix("#"))
+        page = Page(source, removed, frozenset(trusted))
+    return page
+
+
 def _read_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches, "html"):
-        pages = [Page(source) for source in texts_of(piece, "html")]
+        pages = [read_page(source) for source in texts_of(piece, "html")]
         copies = [int.from_bytes(blake2b(p.own_text().encode(), digest_size=8).digest(), "little", signed=True) for p in pages]
         yield pa.record_batch({"host": piece.column("host"), "copy": pa.array(copies, pa.int64()),
                                "branches": pa.array([np.array(p.branches, np.int64).tobytes() for p in pages], pa.binary())})
@@ -253,7 +302,7 @@ def style_tree(pages: DataFrame, least_seen: int = LEAST_SEEN) -> DataFrame:
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in text_pieces(batches, "html"):
         removed = [frozenset(r or ()) for r in piece.column("removed").to_pylist()]
-        texts = [Page(source, r).main_text() for source, r in zip(texts_of(piece, "html"), removed)]
+        texts = [read_page(source, r).main_text() for source, r in zip(texts_of(piece, "html"), removed)]
         yield pa.record_batch({"page_id": piece.column("page_id"), "text": pa.array(texts, pa.string())})
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -191,6 +192,44 @@ def article_texts(spark, pages):
     return [r.text for r in articles.extract_articles(df).sort("page_id").collect()]
 
 
+STORY = "The harbour was quiet that morning, and the boats lay still. " * 4
+
+
+@pytest.mark.parametrize("names", ["elementor-widget elementor-widget-text-editor", "has-sidebar content", "notice-board", "social-science",
+                                   "widget", "newsletter"])
+def test_names_do_not_hide_the_story(names):
+    for page in (f"<body><div class='{names}'><p>{STORY}</p></div></body>", f"<main><div class='{names}'><p>{STORY}</p></div></main>",
+                 f"<body><div class='{names}'><p>{STORY}</p></div><div class=footer-links>Us</div></body>"):
+        assert articles.read_page(page).main_text() == STORY.strip()
+    several = "".join(f"<div class='elementor-widget text-editor'><p>{STORY}</p></div>" for _ in range(5))
+    assert articles.read_page(several).main_text() == "\n".join([STORY.strip()] * 5)
+
+
+@pytest.mark.parametrize("names", ["comment-list", "reader-comments", "sidebar", "newsletter-signup", "cookie-notice", "ad-slot"])
+def test_boilerplate_inside_articles_goes(names):
+    page = f"<article><h1>Title</h1><p>{STORY}</p><div class={names}>Other words</div></article>"
+    assert articles.read_page(page).main_text() == f"Title\n{STORY.strip()}"
+    long = f"<article><p>Short news</p><div class=comments>{STORY}</div></article>"
+    assert articles.read_page(long).main_text() == "Short news"
+
+
+def test_title_and_lead_before_the_article_stay():
+    story = STORY.strip()
+    page = f"<div>Up</div><main><h1>Title</h1><p>Lead</p><article><p>{STORY}</p></article><p>By A</p></main><div>Down</div>"
+    assert articles.read_page(page).main_text() == f"Title\nLead\n{story}\nBy A"
+    page = f"<div>Up</div><h1>Title</h1><p>Lead</p><article><p>{STORY}</p></article><div>Down</div>"
+    assert articles.read_page(page).main_text() == f"Title\nLead\n{story}"
+    page = f"<h1>Site</h1><div>Up</div><article><h1>Title</h1><p>{STORY}</p></article>"
+    assert articles.read_page(page).main_text() == f"Title\n{story}"
+
+
+@pytest.mark.parametrize("page", ["<div>a" * 100_000, "<b>a" * 100_000, "<li>a</b>" * 100_000, "<p class=ad>a" * 100_000])
+def test_unclosed_tags_take_linear_time(page):
+    start = time.process_time()
+    articles.read_page(page).main_text()
+    assert time.process_time() - start < 6
+
+
 def test_copies_of_a_page_keep_their_text_and_that_of_others(spark):
     texts = ["The same news"] * 40 + ["Other news", "More news"]
     pages = [f"<html><body><div class=top>Our site</div><div class=story><p>{t}</p></div></body></html>" for t in texts]
