@@ -61,11 +61,13 @@ thread top unit user users wrap wrapper zone""".split())
 SURE_NAMES = set("""ad ads advert adverts advertisement advertising comments cookies disqus newsletter pagination share
 sharing sidebar sponsored subscribe toolbar""".split())
 #: These are no part of the text however long they are.
-DISCUSSION = set("comment comments disqus replies".split())
+NEVER_TEXT = set("ad ads advert adverts advertisement advertising comment comments cookie cookies disqus replies".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: How much a character in a link counts as text, and the share of the longest part's text that other places need.
 LINKED = 0.25
 ENOUGH = 1 / 3
+#: Parts in which the pages of a host are read again.
+HOST_PARTS = 16
 #: How many names of a page may turn out to hold most of its text, one inside the other.
 NAMES_TRUSTED = 8
 ROOTS = {"html", "body", "main", "article"}
@@ -238,13 +240,13 @@ class Page:
 
 
 def read_page(source: str, removed: frozenset[int] = frozenset()) -> Page:
-    """A page whose names are not trusted to mark boilerplate where that would leave out most of its text."""
+    """A page without articles keeps most of its text, whatever names it has."""
     page = Page(source, removed)
     trusted: set[str] = set()
     for _ in range(NAMES_TRUSTED):
         kept = sum(block[3] for block in page.blocks)
         name, amount = max(page.named.items(), key=lambda n: n[1], default=("", 0))
-        if amount <= kept or not DISCUSSION.isdisjoint(re.split(r"[#\s_-]+", name)):
+        if amount <= kept or any(block[2] for block in page.blocks) or not NEVER_TEXT.isdisjoint(re.split(r"[#\s_-]+", name)):
             break
         trusted.add(name.removeprefix("#"))
         page = Page(source, removed, frozenset(trusted))
@@ -326,7 +328,10 @@ def extract_articles(pages: DataFrame, least_seen: int = LEAST_SEEN,
         .groupBy("host").agg(  # about as many as the site's templates have elements
             F.collect_list(F.shiftleft("node", 32).bitwiseOR(F.col("text"))).alias("removed"))
     )
-    return p.join(boilerplate, "host", "left").select("page_id", "html", "removed").mapInArrow(
+    # One host may have most of the pages: each host's pages are split, and what to remove is repeated for each part.
+    parts = boilerplate.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))))
+    split = p.withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(HOST_PARTS)).cast("int"))
+    return split.join(parts, ["host", "part"], "left").select("page_id", "html", "removed").mapInArrow(
         _extract, "page_id long, text string")
 
 
