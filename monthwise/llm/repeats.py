@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
@@ -168,13 +169,14 @@ def _settle_shard(texts: np.ndarray, runs: np.ndarray, size: int, ranges: int) -
     head, count, part = head[by_part], count[by_part], part[by_part]
     lengths = count + size - 1
     spots = np.repeat(begins[run[head]] + step[head] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-    ends = np.searchsorted(part, np.arange(ranges + 1))
+    parts, heads = np.unique(part, return_index=True)  # a shard has rows only for ranges that it has strings in
+    ends = np.append(heads, len(part))
     opened = np.rec.fromarrays([doc[run[head]], start[run[head]] + step[head], count], RUN)
     return pa.record_batch({
-        "part": pa.array(np.arange(ranges, dtype=np.int32)),
+        "part": pa.array(parts.astype(np.int32)),
         "bytes": binary_array(texts[spots], np.append(0, np.cumsum(lengths))[ends]),
         "runs": binary_array(opened, ends),
-        "removed": pa.array([removed.tobytes(), *[None] * (ranges - 1)], pa.binary())})
+        "removed": pa.array([removed.tobytes() if k == len(texts) % len(parts) else None for k in range(len(parts))], pa.binary())})
 
 
 def _search_shards(size: int, ranges: int):
@@ -292,9 +294,10 @@ def _without_repeats(texts: DataFrame, size: int, as_text: bool) -> DataFrame:
         return [np.unique(a) for a in np.split(anchor, np.searchsorted(start, offsets[1:-1]))], piece["doc_id"].to_numpy(), b""
 
     def keep_shared(rows: pa.Table) -> pa.Table:
-        hashes, owners, _ = zip(*((h.tobytes(), o.tobytes(), n) for h, o, n in shared_hashes(rows)))
-        return pa.table({"slice": rows["slice"], "hashes": pa.array(hashes, pa.binary()),
-                         "owners": pa.array(owners, pa.binary()), "doc_ids": rows["doc_ids"]})
+        hashes, owners = zip(*((h.tobytes(), o.tobytes()) for h, o in shared_hashes(rows)))
+        found = pa.table({"slice": rows["slice"], "hashes": pa.array(hashes, pa.binary()),
+                          "owners": pa.array(owners, pa.binary()), "doc_ids": rows["doc_ids"]})
+        return found.filter(pc.or_(pa.array([len(h) > 0 for h in hashes]), pc.is_valid(rows["doc_ids"])))
 
     def by_document(rows: pa.Table) -> pa.Table:
         doc_ids = np.frombuffer(next(v for v in rows["doc_ids"].to_pylist() if v is not None), np.int64)

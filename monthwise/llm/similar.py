@@ -26,6 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,17 +87,20 @@ def _describe(words: int):
 
 
 def _count_shared(rows: pa.Table) -> pa.Table:
-    """For every slice: how many of each text's hashes in this range another text has too."""
-    counts = [np.bincount(owners, minlength=n).astype(np.int32).tobytes() for _, owners, n in shared_hashes(rows)]
-    return pa.table({"slice": rows["slice"], "shared": pa.array(counts, pa.binary()),
-                     "doc_ids": rows["doc_ids"], "about": rows["about"]})
+    """For every slice: the texts with hashes in this range that another text has too, and how many each has."""
+    owners, counts = zip(*(np.unique(owners, return_counts=True) for _, owners in shared_hashes(rows)))
+    found = pa.table({"slice": rows["slice"], "owners": pa.array([o.tobytes() for o in owners], pa.binary()),
+                      "shared": pa.array([c.astype(np.int32).tobytes() for c in counts], pa.binary()),
+                      "doc_ids": rows["doc_ids"], "about": rows["about"]})
+    return found.filter(pc.or_(pa.array([len(o) > 0 for o in owners]), pc.is_valid(rows["doc_ids"])))
 
 
 def _add_shared(rows: pa.Table) -> pa.Table:
     """The rows of one slice brought together: one row for each of its texts."""
-    shared = np.sum([np.frombuffer(b, np.int32) for b in rows["shared"].to_pylist()], axis=0)
     doc_ids, about = (next(v for v in rows[c].to_pylist() if v is not None) for c in ("doc_ids", "about"))
-    n = len(shared)
+    n = len(doc_ids) // 8
+    owners, counts = (np.frombuffer(b"".join(rows[c].to_pylist()), t) for c, t in (("owners", np.uint16), ("shared", np.int32)))
+    shared = np.bincount(owners, counts, n)
     return pa.table({"doc_id": pa.array(np.frombuffer(doc_ids, np.int64)),
                      "n_shingles": pa.array(np.frombuffer(about, np.int64, n)),
                      "set_key": pa.array([about[8 * n + k : 8 * n + k + 16] for k in range(0, 16 * n, 16)], pa.binary()),
@@ -111,7 +115,7 @@ def summarise(documents: DataFrame, words: int) -> DataFrame:
     ranges = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = documents.mapInArrow(deal_hashes(_describe(words), ranges), DEALT_SCHEMA)
     counted = dealt.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(
-        _count_shared, "slice long, shared binary, doc_ids binary, about binary")
+        _count_shared, "slice long, owners binary, shared binary, doc_ids binary, about binary")
     return counted.groupBy("slice").applyInArrow(_add_shared, SUMMARY_SCHEMA)
 
 

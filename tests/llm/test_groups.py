@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from monthwise.llm import close_vectors, graph_search, repeats, similar
 from monthwise.llm.components import connected_components
+from monthwise.llm.dealing import DEALT_SCHEMA, deal_hashes
 
 
 def components(ids, links):
@@ -71,6 +72,15 @@ def test_similar_documents_equal_all_pairs(documents, texts, monkeypatch, words,
     assert got == {i: (len(sets[i]), want[i]) for i in sets}
 
 
+def test_dealt_bytes_follow_the_hashes_not_the_ranges(documents):
+    def dealt(ranges):
+        rows = documents.select("doc_id", "text").mapInArrow(deal_hashes(similar._describe(5), ranges), DEALT_SCHEMA)
+        sizes = sum(F.coalesce(F.length(c), F.lit(0)) for c in ("hashes", "owners", "kinds", "doc_ids", "about"))
+        return rows.agg(F.sum(sizes)).first()[0]
+
+    assert dealt(20_000) < 2.4 * dealt(2)
+
+
 def test_no_near_copies_among_no_documents(documents):
     assert similar.similar_documents(documents.where("doc_id < 0")).count() == 0
     kept = similar.without_near_copies(documents)
