@@ -312,8 +312,10 @@ def _without_repeats(texts: DataFrame, size: int, as_text: bool) -> DataFrame:
     shared = (dealt.repartitionById(ranges, F.col("part")).groupBy("part").applyInArrow(keep_shared, "slice long, hashes binary, owners binary, doc_ids binary")
               .groupBy("slice").applyInArrow(by_document, "doc_id long, anchors binary"))
     # Both joins read the same texts in the same partitions, so these are shuffled once.
-    opened = texts.join(shared, "doc_id", "left").mapInArrow(_search_shards(size, ranges), OPEN_SCHEMA)
-    found = (opened.repartitionById(ranges, F.col("part")).groupBy("part")
+    # A string takes some ten times its bytes where the shards are merged, so they are dealt into smaller ranges.
+    fine = 2 * ranges
+    opened = texts.join(shared, "doc_id", "left").mapInArrow(_search_shards(size, fine), OPEN_SCHEMA)
+    found = (opened.repartitionById(fine, F.col("part")).groupBy("part")
              .applyInArrow(_merge_shards(size, ranges), "part int, found binary"))
     spans = (found.repartitionById(ranges, F.col("part")).groupBy("part")
              .applyInArrow(_spans_by_document, "doc_id long, spans binary"))
