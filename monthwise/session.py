@@ -35,10 +35,13 @@ def build_session(master: str | None = None, app: str = "monthwise", shuffle_par
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that ``spark.checkpoint.dir`` names; where it is unset, a new temporary folder.
 
-    A cluster must set it.  The temporary folder serves sessions on one machine.
+    A cluster must set it, as its machines don't see each other's temporary
+    folders.  These serve sessions on one machine.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         folder = tempfile.mkdtemp(prefix="run-")
         spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
