@@ -28,6 +28,7 @@ from monthwise.sources.tables import read_table
 
 BLANK = "▁"  # stands for a space in the pieces
 WORDS_KEPT = 1_000_000
+LONGEST_KEPT = 100  # characters of a word whose ids are kept; longer ones rarely come again
 ENCODED_SCHEMA = "doc_id long, token_ids array<int>, decoded string"
 
 
@@ -80,21 +81,22 @@ class PieceEncoder(dict):
         options: list[list[int]] = [[] for _ in range(n)]  # lengths of the pieces from each position, rising
         for end, length in self.starts.iter(text):
             options[end - length + 1].append(length)
-        open_ = (1 << n + 1) - 1  # bit i: position i may still lead to the end
+        failed = bytearray((n >> 3) + 1)  # bit i: no way leads on from position i
         chosen: list[str] = []
         at, limit = 0, n
         while at < n:
             last = chosen[-1] if chosen else ""
             for length in reversed(options[at]):
-                if length <= limit and open_ >> at + length & 1 and self.beside(last, text[at : at + length]):
-                    chosen.append(text[at : at + length])
-                    at += length
+                end = at + length
+                if length <= limit and not failed[end >> 3] >> (end & 7) & 1 and self.beside(last, text[at:end]):
+                    chosen.append(text[at:end])
+                    at = end
                     limit = n
                     break
             else:
                 if not chosen:
                     raise ValueError("no valid encoding")
-                open_ &= ~(1 << at)
+                failed[at >> 3] |= 1 << (at & 7)
                 limit = len(chosen.pop()) - 1
                 at -= limit + 1
         return [self.ids[p] for p in chosen]
@@ -108,9 +110,10 @@ class PieceEncoder(dict):
                 begin = i + 1
         out += self.walk(text[begin:]) if begin < len(text) else []
         ids = array("i", out).tobytes()
-        if len(self) > WORDS_KEPT:
-            self.clear()
-        self[word] = ids
+        if len(word) <= LONGEST_KEPT:
+            if len(self) > WORDS_KEPT:
+                self.clear()
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
