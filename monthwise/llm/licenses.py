@@ -31,15 +31,30 @@ MORE_PHRASES = {
     "lesser general public license": "lgpl",
     "affero general public license": "agpl",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "boost software license": "boost",
+    "european union public licence": "eupl",
+    "gnu free documentation license": "gfdl",
     "bsd license": "bsd",
-    "creative commons attribution": "cc-by",
+    "isc license": "isc",
+    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software": "isc",
+    "free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "all-rights-reserved",
 }
-#: Starts of licence identifiers in tags and their labels; other identifiers are their own labels.
-IDENTIFIERS = {
-    "apache": "apache", "agpl": "agpl", "cc-by": "cc-by", "lgpl": "lgpl", "bsd": "bsd", "gpl": "gpl",
-    "mit": "mit", "mpl": "mpl", "cc0": "cc0",
+#: What a Creative Commons notice may add after "attribution", as words and in short.
+CC_TERMS = {
+    "": "", "noncommercial": "-nc", "non commercial": "-nc", "sharealike": "-sa", "share alike": "-sa",
+    "noderivatives": "-nd", "noderivs": "-nd", "no derivatives": "-nd",
 }
+MORE_PHRASES |= {
+    " ".join(f"{name} {first} {second}".split()): f"cc-by{a}{b}"
+    for first, a in CC_TERMS.items() for second, b in CC_TERMS.items() if a in ("", "-nc") and b != "-nc"
+    for name in ("creative commons attribution", "cc by")
+} | {f"cc by{a}{b}".replace("-", " "): f"cc-by{a}{b}" for a in ("", "-nc") for b in ("", "-sa", "-nd")}
+#: Licence families, whose identifiers in tags may go on with a version only; other identifiers are their own labels.
+FAMILY = re.compile(r"(apache|agpl|cc-by(?:-nc)?(?:-sa|-nd)?|lgpl|bsd|gpl|mit|mpl|cc0)(?:\+|-?v?\d.*)?")
 #: What tags hold instead of an identifier if there is no licence or nothing is said about it.
 NO_LICENSE = {"none", "noassertion"}
 TAG = "spdx-license-identifier:"
@@ -51,7 +66,7 @@ PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
 FOUND_SCHEMA = ("doc_id long, n_words long, places array<struct<word: long, label: string>>, "
-                "base_labels array<string>, labels array<string>, score double")
+                "base_labels array<string>, labels array<string>, identifiers array<string>, score double")
 
 
 def to_postfix(expression: str) -> list[str]:
@@ -89,10 +104,16 @@ def to_postfix(expression: str) -> list[str]:
     return out + (waiting if operand else waiting[:-1])[::-1]
 
 
-def expression_labels(expression: str) -> tuple[set[str], bool]:
-    """Labels that an expression names, and whether it leaves a choice between licences.
+def label_of(identifier: str) -> str:
+    """The label of a licence identifier: its family, as ``cc-by-nc`` for ``cc-by-nc-4.0``, or itself."""
+    family = FAMILY.fullmatch(identifier)
+    return family[1] if family else identifier.rstrip("+")
 
-    ``or`` and ``and`` join the labels of both sides; ``with`` keeps those of
+
+def named_licenses(expression: str) -> tuple[set[str], bool]:
+    """Identifiers that an expression names, and whether it leaves a choice between licences.
+
+    ``or`` and ``and`` join those of both sides; ``with`` keeps those of
     its left side, as its right side is an exception and no licence.
     """
     stack: list[tuple[set[str], bool]] = []
@@ -103,8 +124,7 @@ def expression_labels(expression: str) -> tuple[set[str], bool]:
             (right, choice_right), (left, choice) = stack.pop(), stack.pop()
             stack.append((left, choice) if part == "with" else (left | right, choice or choice_right or part == "or"))
         else:
-            known = {v for k, v in IDENTIFIERS.items() if part.startswith(k)}
-            stack.append((known or {part.rstrip("+")} - NO_LICENSE, False))
+            stack.append(({part} - NO_LICENSE, False))
     return (set().union(*(s[0] for s in stack)), any(s[1] for s in stack)) if stack else (set(), False)
 
 
@@ -132,10 +152,10 @@ def tag_expressions(text: str, tags) -> Iterator[str]:
 
 
 def scan_text(text: str, finder, tags, base: dict[str, str], more: dict[str, str]):
-    """Words, places of base phrases, base labels, all labels and the score of one text."""
+    """Words, places of base phrases, base labels, all labels, identifiers in tags and the score of one text."""
     words = text.encode().translate(WORD_BYTES).split()
     line = (b" " + b" ".join(words) + b" ").decode("latin-1")
-    places, labels, seen, counted = [], set(), 0, 0
+    places, further, seen, counted = [], {}, 0, 0
     has_tags = False
     for end, phrase in finder.iter(line):
         if phrase is None:
@@ -148,15 +168,17 @@ def scan_text(text: str, finder, tags, base: dict[str, str], more: dict[str, str
             counted += line.count(" ", seen, start)
             seen = start
             places.append({"word": counted, "label": base[phrase]})
-        labels.add(base.get(phrase) or more[phrase])
+        else:
+            further[start] = more[phrase]  # of those with one start, the longest comes last
     base_labels = {p["label"] for p in places}
-    tagged = choice = False
+    identifiers, choice = set(), False
     for expression in tag_expressions(text, tags) if has_tags else ():
-        named, either = expression_labels(expression)
-        labels |= named
-        tagged, choice = tagged or bool(named), choice or either
-    score = (0.9 if choice else 1.0) if tagged else 0.8 if base_labels else 0.5 if labels else 0.0
-    return len(words), places, sorted(base_labels), sorted(labels), score
+        named, either = named_licenses(expression)
+        identifiers |= named
+        choice = choice or either
+    labels = base_labels.union(further.values(), map(label_of, identifiers))
+    score = (0.9 if choice else 1.0) if identifiers else 0.8 if base_labels else 0.5 if labels else 0.0
+    return len(words), places, sorted(base_labels), sorted(labels), sorted(identifiers), score
 
 
 def _scanner(base: dict[str, str], more: dict[str, str]):
@@ -165,11 +187,12 @@ def _scanner(base: dict[str, str], more: dict[str, str]):
         place = pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))
         for piece in text_pieces(batches):
             rows = [scan_text(t, finder, tags, base, more) for t in texts_of(piece)]
-            n, places, base_labels, labels, score = zip(*rows)
+            n, places, base_labels, labels, identifiers, score = zip(*rows)
             yield pa.record_batch({
                 "doc_id": piece.column("doc_id"), "n_words": pa.array(n, pa.int64()),
                 "places": pa.array(places, place), "base_labels": pa.array(base_labels, pa.list_(pa.string())),
-                "labels": pa.array(labels, pa.list_(pa.string())), "score": pa.array(score, pa.float64())})
+                "labels": pa.array(labels, pa.list_(pa.string())),
+                "identifiers": pa.array(identifiers, pa.list_(pa.string())), "score": pa.array(score, pa.float64())})
 
     return scan
 
@@ -182,11 +205,12 @@ def scan_licenses(documents: DataFrame, base: dict[str, str] | None = None,
     A-Z in lower case; a phrase is found where its words follow each other,
     also across punctuation and lines.  Returns ``doc_id, n_words``, the
     ``places`` of the ``base`` phrases (number of their first word, and label),
-    ``base_labels``, ``labels`` (those, and what further phrases and tags name)
-    and ``score``: 1 for a tag, 0.9 for a tag that leaves a choice, 0.8 for a
-    base phrase, 0.5 for a further phrase, else 0.  A null or empty text has no
-    words, places or labels; an empty table gives no rows; equal rows get equal
-    results; other columns are ignored.
+    ``base_labels``, ``labels`` (those, and what further phrases and tags name),
+    the full ``identifiers`` in tags (in lower case) and ``score``: 1 for a tag,
+    0.9 for a tag that leaves a choice, 0.8 for a base phrase, 0.5 for a further
+    phrase, else 0.  A null or empty text has no words, places or labels; an
+    empty table gives no rows; equal rows get equal results; other columns are
+    ignored.
     """
     base = BASE_PHRASES if base is None else base
     more = MORE_PHRASES if more is None else more
@@ -200,4 +224,5 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_words", F.size("places").cast("long").alias("n_base"),
         F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"),
-        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score")
+        F.array_join("base_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+        F.array_join("identifiers", ",").alias("identifiers"), "score")

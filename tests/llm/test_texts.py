@@ -82,6 +82,18 @@ def test_pieces_equal_the_library(spark, odd, data_root):
     assert pieces.encode_documents(empty(odd), pieces.piece_model()).count() == 0
 
 
+def test_long_words_take_linear_time():
+    from sentencepiece import SentencePieceProcessor
+
+    encoder = pieces.PieceEncoder(pieces.piece_model())
+    library = SentencePieceProcessor(model_file=pieces.piece_model())
+    text = "".join(np.random.default_rng(6).choice(list("eta"), 1_000_000))
+    start = time.process_time()
+    ids = np.frombuffer(encoder.encode(text), np.int32).tolist()
+    assert time.process_time() - start < 15 and ids == library.encode(text)
+    assert len(encoder) == 0  # long words are not kept
+
+
 def test_sections_add_up_to_the_whole_text(spark, odd):
     encoding, _ = token_counts.load_encoding(token_counts.byte_ranks())
     for rule in token_counts.RULES:
@@ -158,6 +170,22 @@ def test_tags_name_any_license(spark):
     assert [r.score for r in got] == [1.0, 1.0, 1.0, 0.9, 1.0, 1.0, 1.0, 0.0, 0.0]
 
 
+def test_terms_of_a_license_are_kept_apart(spark):
+    # Made-up notices.
+    texts = {
+        "SPDX-License-Identifier: CC-BY-4.0": ("cc-by", "cc-by-4.0"),
+        "SPDX-License-Identifier: CC-BY-NC-ND-4.0": ("cc-by,cc-by-nc-nd", "cc-by-nc-nd-4.0"),
+        "SPDX-License-Identifier: GPL-2.0-only OR MITNFA": ("gpl,mitnfa", "gpl-2.0-only,mitnfa"),
+        "Creative Commons Attribution 4.0": ("cc-by", ""),
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": ("cc-by-nc-sa", ""),
+        "under CC BY-NC-ND": ("cc-by,cc-by-nc-nd", ""),
+        "Permission is hereby granted, free of charge, to any person\nobtaining a copy of": ("mit", ""),
+    }
+    rows = [(k, t) for k, t in enumerate(texts)]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).sort("doc_id").collect()
+    assert [(",".join(r.labels), ",".join(r.identifiers)) for r in got] == list(texts.values())
+
+
 @pytest.mark.parametrize("text,postfix", [
     ("mit or apache-2.0 and bsd-3-clause", ["mit", "apache-2.0", "bsd-3-clause", "and", "or"]),
     ("(mit or apache-2.0) and gpl-2.0 with x", ["mit", "apache-2.0", "or", "gpl-2.0", "x", "with", "and"]),
