@@ -2,7 +2,12 @@
 
 Every stage takes the documents that the one before it kept.  Its result is
 written as Parquet and read again, so a lost executor never reaches back past
-the last finished stage.
+the last finished stage.  A stage's files go once the next stage is written.
+
+Null and empty texts count as empty ones: the quality model judges them like an
+empty line, they are nobody's copy, and packed they are a single end mark.  Of
+equal documents the one with the smallest id stays.  Without documents there
+are no sequences.
 """
 
 from __future__ import annotations
@@ -48,10 +53,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the documents of the data folder and returns the packed sequences."""
+    """Applies all stages to the documents of the data folder and returns the packed sequences.
+
+    These are stored in a new folder under ``spark.checkpoint.dir``, which is the caller's to remove.
+    """
     docs = read_table(spark, sf_dir, "documents")
     root = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+    before = None
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
-        docs = spark.read.parquet(f"{root}/{name}")
+        folder = f"{root}/{name}"
+        stage(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+        if before:  # written by this run and read for the last time
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(before)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        before = folder
     return docs
