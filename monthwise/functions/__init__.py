@@ -1,57 +1 @@
-"""Column -> Column helpers."""
-
-from monthwise.functions.labels import (
-    AGE_BAND_LABELS,
-    age_band,
-    citizenship_class,
-    format_percent,
-    join_label,
-    recode_binary,
-    recode_sex,
-    series_label,
-)
-from monthwise.functions.periods import (
-    DEFAULT_AS_OF,
-    as_date,
-    days_since,
-    parse_period,
-    parse_year_month,
-    parse_yyyymm,
-    report_end,
-    report_start,
-)
-from monthwise.functions.text import (
-    absolute_url,
-    clean_name,
-    parse_decimal_comma,
-    parse_plain_decimal,
-    strip_code_prefix,
-    to_number,
-    url_origin,
-)
-
-__all__ = [
-    "AGE_BAND_LABELS",
-    "DEFAULT_AS_OF",
-    "absolute_url",
-    "age_band",
-    "as_date",
-    "citizenship_class",
-    "clean_name",
-    "days_since",
-    "format_percent",
-    "join_label",
-    "parse_decimal_comma",
-    "parse_period",
-    "parse_plain_decimal",
-    "parse_year_month",
-    "parse_yyyymm",
-    "recode_binary",
-    "recode_sex",
-    "report_end",
-    "report_start",
-    "series_label",
-    "strip_code_prefix",
-    "to_number",
-    "url_origin",
-]
+"""Column -> Column helpers: periods, text and number formats, labels."""

@@ -215,26 +215,30 @@ def fitted_lag_factors(member_months_df: DataFrame, as_of: dt.date, horizon_days
     """
     cutoff = as_of - dt.timedelta(days=horizon_days)
     mm = member_months_df.where(F.col("date") <= F.lit(cutoff))
-    months = mm.agg(F.count_distinct("date")).first()[0]
     delay = F.greatest(F.lit(0), F.datediff(F.to_date("first_received"), F.col("date")))
-    hist = mm.select(F.least(delay, F.lit(max_days + 1)).alias("delay")).groupBy("delay").agg(
+    per_month = mm.select("date", F.least(delay, F.lit(max_days + 1)).alias("delay")).groupBy("date", "delay").agg(
         F.count(F.lit(1)).alias("n")
     )
+    earliest = F.row_number().over(Window.partitionBy("date").orderBy("delay")) == 1  # once for every month
+    hist = per_month.withColumn("earliest", earliest.cast("int")).groupBy("delay").agg(
+        F.sum("n").alias("n"), F.sum("earliest").alias("months")
+    )
     days = member_months_df.sparkSession.range(0, max_days + 2).select(F.col("id").cast("int").alias("days_since"))
     per_day = days.join(hist, days["days_since"] == hist["delay"], "left").select(
-        "days_since", F.coalesce(F.col("n"), F.lit(0)).alias("n")
+        "days_since", F.coalesce(F.col("n"), F.lit(0)).alias("n"), F.coalesce(F.col("months"), F.lit(0)).alias("months")
     )
     ordered = Window.orderBy("days_since")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = per_day.select(
-        "days_since", F.sum("n").over(running).alias("known"), F.sum("n").over(whole).alias("members")
+        "days_since", F.sum("n").over(running).alias("known"), F.sum("n").over(whole).alias("members"),
+        F.sum("months").over(whole).alias("months"),
     ).where(F.col("days_since") <= max_days)
     return known.select(
         "days_since",
         "known",
         "members",
-        F.lit(months).cast("int").alias("months"),
+        F.col("months").cast("int").alias("months"),
         F.try_divide(F.col("members").cast("double"), F.col("known")).alias("multiplier"),
     )
 
