@@ -27,6 +27,7 @@ from monthwise.llm.batches import list_array, text_pieces, texts_of
 from monthwise.sources.tables import read_table
 
 BLANK = "▁"  # stands for a space in the pieces
+NO_PIECE = float("-inf")  # the score of what is no piece
 WORDS_KEPT = 1_000_000
 LONGEST_KEPT = 100  # characters of a word whose ids are kept; longer ones rarely come again
 ENCODED_SCHEMA = "doc_id long, token_ids array<int>, decoded string"
@@ -57,13 +58,13 @@ class PieceEncoder(dict):
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by the merges themselves: best score first, leftmost among equals."""
-        parts = list(text)
+        parts, score = list(text), self.scores.get
         while True:
-            found = [(-self.scores[parts[i] + parts[i + 1]], i) for i in range(len(parts) - 1)
-                     if parts[i] + parts[i + 1] in self.scores]
-            if not found:
+            scores = [score(a + b, NO_PIECE) for a, b in zip(parts, parts[1:])]
+            best = max(scores, default=NO_PIECE)
+            if best == NO_PIECE:
                 return parts
-            i = min(found)[1]
+            i = scores.index(best)
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
 
     def beside(self, left: str, right: str) -> bool:
