@@ -1,9 +1,9 @@
 """Nearest-neighbour search over vectors with a pruned graph for each shard.
 
-Every shard of the distinct vectors gets a directed graph.  A greedy search for
-each vector proposes its neighbours.  Pruning then keeps the nearest one and
-drops those that lie much closer to it than to the vector, so that the edges
-kept point in different directions.  A query walks each shard's graph with a
+Every shard of the distinct vectors gets a directed graph.  The nearest vectors
+are proposed as each one's neighbours, found by matrix products.  Pruning then
+keeps the nearest one and drops those that lie much closer to it than to the
+vector, so that the edges kept point in different directions.  A query walks each shard's graph with a
 beam of the best vectors found so far; the shards' results are merged.
 
 The search is for the largest inner product.  An added component gives all
@@ -26,14 +26,20 @@ from monthwise.llm.vectors import matrix, smallest_ids, usable_vectors
 from monthwise.session import materialise
 from monthwise.sources.tables import read_table
 
-SHARD_VECTORS = 5000
+#: A query walks every shard, and a large one takes little longer than a small one.
+SHARD_VECTORS = 16_000
+SHARD_BYTES = 2**26
 DEGREE = 32
 #: An edge is dropped if a kept one leads so many times closer to its end.
 RELAXED = 1.2
-BUILD_BEAM = 64
+#: Neighbours proposed from all points, and from each of the parts that hold every 8th point of the one before.
+PROPOSED = 64
+PROPOSED_AFAR = 8
+SPARSER = 8
+STARTS = 32
 SEARCH_BEAM = 160
 AT_ONCE = 512
-QUERY_BLOCK = 2048
+QUERY_BLOCK = 8192
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
@@ -49,21 +55,31 @@ def _distances(points: np.ndarray, squares: np.ndarray, at: np.ndarray, queries:
     return squares[at] - 2 * np.matmul(points[at], queries[:, :, None])[:, :, 0]
 
 
+def _nearest(points: np.ndarray, squares: np.ndarray, queries: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` points of ``among`` nearest to each query, in any order."""
+    far = squares[among] - 2 * queries @ points[among].T
+    return among[np.argpartition(far, min(count, len(among)) - 1, axis=1)[:, :count]]
+
+
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Numbers and distances of the nearest points that a walk of the graph finds, nearest first.
 
-    Each step opens the four nearest points of the beam not yet opened.  Point
-    0 is the start.  Missing results have an infinite distance.
+    The walk starts at the nearest of every ``SPARSER``-th point, so that it
+    finds groups of vectors far from all others.  Each step opens the four
+    nearest points of the beam not yet opened.  Missing results have an infinite
+    distance.
     """
     n, q = len(points), len(queries)
     squares = (points**2).sum(axis=1)
     found = np.zeros((q, beam), np.int64)
     far = np.full((q, beam), np.inf)
-    far[:, 0] = _distances(points, squares, np.zeros((q, 1), np.int64), queries)[:, 0]
+    rows = np.arange(q)
+    start = _nearest(points, squares, queries, np.arange(0, n, SPARSER), min(STARTS, beam))
+    found[:, : start.shape[1]] = start
+    far[:, : start.shape[1]] = _distances(points, squares, start, queries)
     opened = np.zeros((q, beam), bool)
     seen = np.zeros((q, n), bool)
-    seen[:, 0] = True
-    rows = np.arange(q)
+    seen[rows[:, None], start] = True
     while len(rows):
         waiting = ~opened[rows] & np.isfinite(far[rows])
         going = waiting.any(axis=1)
@@ -74,7 +90,7 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam
         ready = np.take_along_axis(waiting, first, axis=1)
         opened[rows[:, None], first] = True
         ahead = graph[found[rows[:, None], first]]
-        ahead[~ready] = 0  # the start has been seen
+        ahead = np.where(ready[:, :, None], ahead, start[rows, :1, None])  # the start has been seen
         ahead = np.sort(ahead.reshape(len(rows), -1), axis=1)
         new = ~seen[rows[:, None], ahead]
         new[:, 1:] &= ahead[:, 1:] != ahead[:, :-1]
@@ -100,8 +116,10 @@ def robust_prune(points: np.ndarray, own: np.ndarray, proposed: np.ndarray, degr
     proposed = np.sort(proposed, axis=1)
     usable = (proposed >= 0) & (proposed != own[:, None])
     usable[:, 1:] &= proposed[:, 1:] != proposed[:, :-1]
-    others = points[proposed]
-    far = np.where(usable, ((others - points[own][:, None]) ** 2).sum(axis=2), np.inf)
+    others = points[proposed] - points[own][:, None]
+    squares = (others**2).sum(axis=2)
+    between = squares[:, :, None] + squares[:, None] - 2 * np.matmul(others, others.transpose(0, 2, 1))
+    far = np.where(usable, squares, np.inf)
     kept = np.full((len(own), degree), -1)
     rows = np.arange(len(own))
     for k in range(degree):
@@ -110,41 +128,39 @@ def robust_prune(points: np.ndarray, own: np.ndarray, proposed: np.ndarray, degr
         if not some.any():
             break
         kept[some, k] = proposed[rows, nearest][some]
-        between = ((others - others[rows, nearest][:, None]) ** 2).sum(axis=2)
-        far[RELAXED**2 * between <= far] = np.inf
+        far[RELAXED**2 * between[rows, nearest] <= far] = np.inf
         far[rows, nearest] = np.inf
     return np.where(kept < 0, np.maximum(kept[:, :1], 0), kept)
 
 
 def build_graph(points: np.ndarray, degree: int = DEGREE) -> np.ndarray:
-    """Neighbours of every point, by two passes over a random graph with a fixed seed."""
+    """Neighbours of every point, pruned from the nearest of all points and of ever sparser parts of them.
+
+    The sparser parts give the long edges that lead a walk from afar.
+    """
     n = len(points)
-    random = np.random.default_rng(1)
     degree = min(degree, max(n - 1, 1))
-    graph = random.integers(0, n, (n, degree))
-    for _ in range(2):
-        order = random.permutation(n)
-        for k in range(0, n, AT_ONCE):
-            own = order[k : k + AT_ONCE]
-            found, far = beam_search(points, graph, points[own], BUILD_BEAM)
-            found[~np.isfinite(far)] = -1
-            graph[own] = robust_prune(points, own, np.concatenate([found, graph[own]], axis=1), degree)
-            # Each new edge is proposed to its end in the other direction too.
-            edges = np.unique(graph[own] * n + own[:, None])
-            ends, starts = edges // n, edges % n
-            targets, begin, count = np.unique(ends, return_index=True, return_counts=True)
-            place = np.arange(len(ends)) - np.repeat(begin, count)
-            while len(targets):  # a point with many new edges takes them in turns
-                some, back = targets[:AT_ONCE], np.full((min(len(targets), AT_ONCE), degree), -1)
-                rows = np.searchsorted(some, ends)
-                rows[rows == len(some)] = 0
-                now = (some[rows] == ends) & (place >= 0) & (place < degree)
-                back[rows[now], place[now]] = starts[now]
-                graph[some] = robust_prune(points, some, np.concatenate([graph[some], back], axis=1), degree)
-                place[some[rows] == ends] -= degree
-                left = np.unique(ends[(some[rows] == ends) & (place >= 0)])
-                targets = np.concatenate([left, targets[AT_ONCE:]])
-                targets.sort()
+    squares = (points**2).sum(axis=1)
+    parts = [np.arange(n)]
+    while len(parts[-1]) > PROPOSED:
+        parts.append(parts[-1][::SPARSER])
+    graph = np.empty((n, degree), np.int64)
+    for k in range(0, n, AT_ONCE):
+        own = parts[0][k : k + AT_ONCE]
+        proposed = [_nearest(points, squares, points[own], part, PROPOSED if part is parts[0] else PROPOSED_AFAR) for part in parts]
+        graph[own] = robust_prune(points, own, np.concatenate(proposed, axis=1), degree)
+    # Each edge is proposed to its end in the other direction too.
+    edges = np.unique(graph * n + parts[0][:, None])
+    starts = edges % n
+    targets, begin, count = np.unique(edges // n, return_index=True, return_counts=True)
+    while len(targets):  # a point with many edges takes them in turns
+        for k in range(0, len(targets), AT_ONCE):
+            some, place = targets[k : k + AT_ONCE], np.arange(degree)
+            at = np.minimum(begin[k : k + AT_ONCE, None] + place, len(starts) - 1)
+            back = np.where(place < count[k : k + AT_ONCE, None], starts[at], -1)
+            graph[some] = robust_prune(points, some, np.concatenate([graph[some], back], axis=1), degree)
+        left = count > degree
+        targets, begin, count = targets[left], begin[left] + degree, count[left] - degree
     return graph
 
 
@@ -170,10 +186,13 @@ def build_index(vectors: DataFrame, members: int, shard_vectors: int = SHARD_VEC
     """One row for each shard: its vectors, graph, and the ``members`` smallest ids of each vector.
 
     Vectors share a shard only if their lengths round to the same power of two.
+    A shard holds about ``shard_vectors``, fewer if they take over ``SHARD_BYTES``.
     """
     distinct = materialise(smallest_ids(vectors, members).mapInArrow(
         _measure, "dim int, vector binary, ids array<bigint>, size int"))
-    shards = distinct.groupBy("dim", "size").agg(F.ceil(F.count("*") / shard_vectors).alias("shards"))
+    most = F.least(F.lit(shard_vectors), F.greatest(F.lit(1), F.lit(SHARD_BYTES) / (8 * F.col("dim"))))
+    shards = distinct.groupBy("dim", "size").agg(F.count("*").alias("n")).select(
+        "dim", "size", F.ceil(F.col("n") / most).alias("shards"))
     part = F.pmod(F.xxhash64("vector"), F.col("shards"))
     return materialise(
         distinct.join(F.broadcast(shards), ["dim", "size"])  # a row for each power of two that occurs

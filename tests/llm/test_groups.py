@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -162,6 +163,19 @@ def test_nearest_vectors_find_nearly_all(vectors):
     assert graph_search.nearest_vectors(df.where("vec_id < 0"), asked, k=5).count() == 0
 
 
+def test_graph_of_far_groups_is_quickly_built_and_finds_all():
+    random = np.random.default_rng(3)
+    rows = np.repeat(random.normal(size=(40, 64)), 100, axis=0) + 0.02 * random.normal(size=(4000, 64))
+    points = np.concatenate([random.permutation(rows) / 20, np.zeros((4000, 1))], axis=1)
+    began = time.process_time()
+    graph = graph_search.build_graph(points)
+    assert time.process_time() - began < 30  # about 2 seconds; a walk for each point takes over a minute
+    found, _ = graph_search.beam_search(points, graph, points[:200], 160)
+    far = ((points[:200, None] - points) ** 2).sum(axis=2)
+    hits = sum(len(set(a) & set(b)) for a, b in zip(found[:, :20], np.argsort(far, axis=1)[:, :20]))
+    assert hits >= 0.95 * 20 * 200
+
+
 @pytest.mark.parametrize("longest", [1e4, 1e20])
 def test_one_long_vector_does_not_hide_the_others(spark, longest):
     random = np.random.default_rng(5)
