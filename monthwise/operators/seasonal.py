@@ -2,18 +2,20 @@
 
 STL follows Cleveland, Cleveland, McRae and Terpenning (1990), "STL: A
 Seasonal-Trend Decomposition Procedure Based on Loess", Journal of Official
-Statistics 6(1).  Spark has no STL, so each series is decomposed with NumPy
-inside ``groupBy(keys).applyInPandas``: one series is a few hundred months,
-so it fits one task, and the job scales with the number of series.  The
+Statistics 6(1).  Spark has no STL, so the series are decomposed with NumPy
+inside tasks, those of one length together: one series is a few hundred months,
+so many fit one task, and the job scales with the number of series.  The
 outlier flags that follow are plain Spark aggregates and windows.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,169 +36,116 @@ INNER_PASSES = 1
 OUTER_PASSES = 15
 # Series with at most this many points are not decomposed.
 MIN_POINTS = 24
+# Series are decomposed together in tables of about so many rows.
+ROWS_AT_ONCE = 100_000
 
 
-def _tricube(n, span, xs, left, width):
-    """Neighbourhood of each evaluation point: indices, bandwidth and tricube weights.
+def _moments(n: int, span: int, at: np.ndarray, degree: int) -> list[np.ndarray]:
+    """Tricube weights of ``n`` points (rows) around the positions ``at`` (columns), times powers of their distance.
 
-    These depend only on the series length and the span, not on the data,
-    so they are computed once per shape and reused by every pass.
+    They depend only on the length and the span, not on the data, so that all
+    series of a length share them in every pass.
     """
-    idx = left[:, None] + np.arange(width)[None, :]
-    right = left + width - 1
-    h = np.maximum(xs - left, right - xs).astype(float)
-    if span > n:
-        h = h + (span - n) // 2
-    r = np.abs(idx - xs[:, None])
-    hh = h[:, None]
-    with np.errstate(divide="ignore", invalid="ignore"):
-        w = np.where(r <= 0.999 * hh, (1.0 - (r / np.where(hh > 0, hh, 1.0)) ** 3) ** 3, 0.0)
-    w = np.where(r <= 0.001 * hh, 1.0, w)
-    for a in (xs, idx, h, w):
-        a.setflags(write=False)
-    return xs, idx, h, w
-
-
-def _cached(cache, key, build):
-    if cache is None:
-        return build()
-    if key not in cache:
-        cache[key] = build()
-    return cache[key]
-
-
-def _full_neighbourhood(n, span, cache=None):
-    return _cached(cache, ("full", n, span), lambda: _build_full_neighbourhood(n, span))
-
-
-def _build_full_neighbourhood(n, span):
-    xs = np.arange(1, n + 1, dtype=float)
-    if span >= n:
-        left = np.ones(n, dtype=int)
-        width = n
-    else:
-        half = (span + 1) // 2
-        left = np.clip(np.arange(1, n + 1) - half + 1, 1, n - span + 1)
-        width = span
-    return _tricube(n, span, xs, left, width)
-
-
-def _point_neighbourhood(n, span, x, left, width, cache=None):
-    return _cached(
-        cache, ("point", n, span, x, left, width),
-        lambda: _tricube(n, span, np.array([x]), np.array([left]), width),
-    )
-
-
-def _loess_rows(y, n, degree, neighbourhood, rw):
-    """Loess estimates over a neighbourhood, times robustness weights ``rw``.
-
-    Local linear correction for degree 1.  Rows whose weights are all zero
-    give NaN, which the caller replaces.
+    points = np.arange(1, n + 1)
+    width = min(span, n)
+    left = np.clip(at - (span + 1) // 2 + 1, 1, n - width + 1)
+    reach = np.maximum(at - left, left + width - 1 - at) + max(span - n, 0) // 2
+    apart = points[:, None] - at
+    far = np.abs(apart)
+    weights = np.where(far <= 0.999 * reach, (1.0 - (far / np.maximum(reach, 1)) ** 3) ** 3, 0.0)
+    weights = np.where(far <= 0.001 * reach, 1.0, weights)
+    weights[(points[:, None] < left) | (points[:, None] >= left + width)] = 0.0
+    return [weights * apart**k for k in range(2 * degree + 1)]
+
+
+def _loess(y: np.ndarray, moments: list[np.ndarray], rw: np.ndarray | None) -> np.ndarray:
+    """Loess estimates for many series, one in each row of ``y``, under robustness weights ``rw``.
+
+    A local mean, or a local line if there are moments for one.  Positions
+    without any weight give NaN, which the caller replaces.
     """
-    xs, idx, h, w = neighbourhood
-    if rw is not None:
-        w = w * rw[idx - 1]
-    total = w.sum(axis=1)
-    ok = total > 0
-    w = np.where(ok[:, None], w / np.where(ok, total, 1.0)[:, None], 0.0)
-    if degree > 0:
-        a = (w * idx).sum(axis=1)
-        c = (w * (idx - a[:, None]) ** 2).sum(axis=1)
-        adjust = (h > 0) & (np.sqrt(c) > 0.001 * (n - 1))
-        b = np.where(adjust, (xs - a) / np.where(adjust, c, 1.0), 0.0)
-        w = np.where(adjust[:, None], w * (b[:, None] * (idx - a[:, None]) + 1.0), w)
-    est = (w * y[idx - 1]).sum(axis=1)
-    return np.where(ok, est, np.nan)
-
-
-def _loess(y, span, degree, rw=None, cache=None):
-    """Loess smooth of ``y`` evaluated at every point."""
-    n = len(y)
-    if n < 2:
-        return y.astype(float).copy()
-    est = _loess_rows(y, n, degree, _full_neighbourhood(n, span, cache), rw)
-    return np.where(np.isnan(est), y, est)
-
-
-def _loess_at(y, n, span, degree, x, left, right, rw, cache=None):
-    """Loess estimate at one position (used to extend a subseries by one point)."""
-    hood = _point_neighbourhood(n, span, float(x), int(left), int(right - left + 1), cache)
-    est = _loess_rows(y, n, degree, hood, rw)[0]
-    return None if np.isnan(est) else float(est)
-
-
-def _moving_average(x, length):
-    c = np.cumsum(np.insert(x, 0, 0.0))
-    return (c[length:] - c[:-length]) / length
-
-
-def _cycle_subseries(y, period, rw, cache=None):
+    n = len(moments[0])
+    rw = np.ones((1, n)) if rw is None else rw
+    total = rw @ moments[0]
+    total = np.where(total > 0, total, np.nan)
+    mean = (rw * y) @ moments[0] / total
+    if len(moments) == 1:
+        return mean
+    centre = rw @ moments[1] / total
+    spread = rw @ moments[2] / total - centre**2
+    slope = (rw * y) @ moments[1] / total - centre * mean
+    sloped = spread > (0.001 * (n - 1)) ** 2
+    return mean - np.where(sloped, centre * slope / np.where(sloped, spread, 1.0), 0.0)
+
+
+def _moving_average(x: np.ndarray, length: int) -> np.ndarray:
+    c = np.cumsum(np.insert(x, 0, 0.0, axis=1), axis=1)
+    return (c[:, length:] - c[:, :-length]) / length
+
+
+def _cycle_subseries(y: np.ndarray, period: int, moments: dict[int, list[np.ndarray]], rw: np.ndarray | None) -> np.ndarray:
     """Periodic seasonal smoothing of each cycle-subseries, extended one cycle each way.
 
     With a periodic seasonal the smoother is a degree-0 loess whose span
-    exceeds the subseries (``10 n + 1``), i.e. a near-flat weighted mean.
+    exceeds the series (``10 n + 1``), i.e. a near-flat weighted mean.
     """
-    n = len(y)
-    span = 10 * n + 1
-    out = np.empty(n + 2 * period)
+    out = np.empty((len(y), y.shape[1] + 2 * period))
     for j in range(period):
-        sub = y[j::period]
-        k = len(sub)
-        sub_rw = None if rw is None else rw[j::period]
-        smooth = _loess(sub, span, 0, sub_rw, cache)
-        first = _loess_at(sub, k, span, 0, 0.0, 1, min(span, k), sub_rw, cache)
-        last = _loess_at(sub, k, span, 0, float(k + 1), max(1, k - span + 1), k, sub_rw, cache)
-        ext = np.concatenate(
-            [[smooth[0] if first is None else first], smooth, [smooth[-1] if last is None else last]]
-        )
-        out[j :: period][: k + 2] = ext
+        sub = y[:, j::period]
+        smooth = _loess(sub, moments[sub.shape[1]], None if rw is None else rw[:, j::period])
+        inner = smooth[:, 1:-1]
+        inner[:] = np.where(np.isnan(inner), sub, inner)
+        smooth[:, 0] = np.where(np.isnan(smooth[:, 0]), smooth[:, 1], smooth[:, 0])
+        smooth[:, -1] = np.where(np.isnan(smooth[:, -1]), smooth[:, -2], smooth[:, -1])
+        out[:, j::period] = smooth
     return out
 
 
-def _robustness_weights(y, fit):
+def _robustness_weights(y: np.ndarray, fit: np.ndarray) -> np.ndarray:
     r = np.abs(y - fit)
-    n = len(r)
-    s = np.sort(r)
+    n = r.shape[1]
+    s = np.sort(r, axis=1)
     m1 = n // 2 + 1
     m2 = n - m1 + 1
-    cmad = 3.0 * (s[m1 - 1] + s[m2 - 1])
-    if cmad == 0:
-        return np.ones(n)
-    u = r / cmad
-    w = np.where(u <= 0.001, 1.0, np.where(u <= 0.999, (1.0 - u**2) ** 2, 0.0))
-    return w
+    cmad = 3.0 * (s[:, m1 - 1] + s[:, m2 - 1])[:, None]
+    u = r / np.where(cmad > 0, cmad, np.inf)
+    return np.where(u <= 0.001, 1.0, np.where(u <= 0.999, (1.0 - u**2) ** 2, 0.0))
 
 
-def stl(y, period=PERIOD, trend_span=TREND_SPAN, lowpass_span=LOWPASS_SPAN,
-        inner=INNER_PASSES, outer=OUTER_PASSES):
-    """Robust STL with a periodic seasonal component.
+def stl_many(y: np.ndarray, period=PERIOD, trend_span=TREND_SPAN, lowpass_span=LOWPASS_SPAN,
+             inner=INNER_PASSES, outer=OUTER_PASSES):
+    """Robust STL with a periodic seasonal component, for many series of one length, each in a row.
 
     Returns ``(season, trend, remainder)``; ``y == season + trend + remainder``.
     The final seasonal component is averaged per position in the cycle so it
     repeats exactly every ``period`` points.
     """
     y = np.asarray(y, dtype=float)
-    n = len(y)
-    trend = np.zeros(n)
-    season = np.zeros(n)
+    n = y.shape[1]
+    every = np.arange(1, n + 1)
+    trend_moments = _moments(n, trend_span, every, TREND_DEGREE)
+    low_moments = _moments(n, lowpass_span, every, LOWPASS_DEGREE)
+    cycle_moments = {k: _moments(k, 10 * n + 1, np.arange(k + 2), 0) for k in {n // period, -(-n // period)}}
+    trend = np.zeros(y.shape)
+    season = np.zeros(y.shape)
     rw = None
-    cache = {}
     for k in range(outer + 1):
         for _ in range(inner):
-            detrended = y - trend
-            cycle = _cycle_subseries(detrended, period, rw, cache)
+            cycle = _cycle_subseries(y - trend, period, cycle_moments, rw)
             low = _moving_average(_moving_average(_moving_average(cycle, period), period), 3)
-            low = _loess(low, lowpass_span, LOWPASS_DEGREE, cache=cache)
-            season = cycle[period : period + n] - low
-            trend = _loess(y - season, trend_span, TREND_DEGREE, rw, cache)
+            season = cycle[:, period : period + n] - _loess(low, low_moments, None)
+            smooth = _loess(y - season, trend_moments, rw)
+            trend = np.where(np.isnan(smooth), y - season, smooth)
         if k < outer:
             rw = _robustness_weights(y, trend + season)
-    pos = np.arange(n) % period
-    means = np.array([season[pos == p].mean() for p in range(period)])
-    season = means[pos]
-    remainder = y - season - trend
-    return season, trend, remainder
+    means = np.stack([season[:, p::period].mean(axis=1) for p in range(period)], axis=1)
+    season = means[:, np.arange(n) % period]
+    return season, trend, y - season - trend
+
+
+def stl(y, **settings):
+    """:func:`stl_many` for one series."""
+    return tuple(part[0] for part in stl_many(np.asarray(y, dtype=float)[None], **settings))
 
 
 DECOMPOSITION_SCHEMA = T.StructType(
@@ -212,26 +161,42 @@ DECOMPOSITION_SCHEMA = T.StructType(
 )
 
 
-def _months_apart(a, b) -> int:
-    return (b.year - a.year) * 12 + (b.month - a.month)
-
-
-def _decompose_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date").reset_index(drop=True)
-    n = len(pdf)
-    y = pdf["observed"].to_numpy(dtype=float)
-    out = pd.DataFrame({"group_id": pdf["group_id"], "date": pdf["date"], "observed": pdf["observed"]})
-    gap_free = n > 0 and _months_apart(pdf["date"].iloc[0], pdf["date"].iloc[-1]) == n - 1
-    if n <= MIN_POINTS or not gap_free or np.isnan(y).any():
-        for c in ("season", "trend", "remainder", "seasadj"):
-            out[c] = None
-        return out
-    season, trend, remainder = stl(y)
-    out["season"] = season
-    out["trend"] = trend
-    out["remainder"] = remainder
-    out["seasadj"] = y - season
-    return out
+def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, which come in order of their group, in tables of many whole groups."""
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(len(b) for b in waiting) >= ROWS_AT_ONCE:
+            rows = pa.Table.from_batches(waiting)
+            last = rows["group_id"][-1]
+            whole = len(rows) - (pc.sum(pc.equal(rows["group_id"], last)).as_py() if last.is_valid else len(rows))
+            if whole:
+                yield rows.slice(0, whole)
+                waiting = rows.slice(whole).to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_series(batches):
+        rows = rows.combine_chunks()
+        if not len(rows):
+            continue
+        y = rows["observed"].to_numpy()
+        months = rows["date"].to_numpy().astype("datetime64[M]").astype(np.int64)
+        known = pc.is_valid(rows["group_id"]).to_numpy()
+        ids = pc.fill_null(rows["group_id"], 0).to_numpy()
+        starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (known[1:] != known[:-1])))
+        lengths = np.diff(np.append(starts, len(y)))
+        gap_free = months[starts + lengths - 1] - months[starts] == lengths - 1
+        usable = gap_free & (lengths > MIN_POINTS) & ~np.logical_or.reduceat(np.isnan(y), starts)
+        parts = np.full((3, len(y)), np.nan)
+        for n in np.unique(lengths[usable]):
+            at = starts[usable & (lengths == n)][:, None] + np.arange(n)
+            parts[:, at] = stl_many(y[at])
+        yield from pa.table(
+            [rows["group_id"], rows["date"], *[pa.array(v, from_pandas=True) for v in (y, *parts, y - parts[0])]],
+            names=DECOMPOSITION_SCHEMA.names).to_batches()
 
 
 def _compute_partitions(spark) -> int:
@@ -250,12 +215,11 @@ def seasonal_adjust(series: DataFrame, key: str = "group_id", value: str = "obse
     The input is small in bytes but costly in CPU per series, so it is hash
     partitioned on the key into a fixed number of partitions (at least the
     cluster's parallelism).  Adaptive execution does not merge an explicit
-    repartition, and the grouped map reuses that partitioning, so the series
-    spread over all cores in one shuffle.
+    repartition, so the series spread over all cores in one shuffle.
     """
-    s = series.select(F.col(key).alias("group_id"), "date", F.col(value).alias("observed"))
+    s = series.select(F.col(key).cast("long").alias("group_id"), "date", F.col(value).cast("double").alias("observed"))
     n = partitions or _compute_partitions(series.sparkSession)
-    return s.repartition(n, "group_id").groupBy("group_id").applyInPandas(_decompose_group, DECOMPOSITION_SCHEMA)
+    return s.repartition(n, "group_id").sortWithinPartitions("group_id", "date").mapInArrow(_decompose, DECOMPOSITION_SCHEMA)
 
 
 def flag_anomalies(decomposed: DataFrame, iqr_factor: float = 3.0, max_share: float = 0.2) -> DataFrame:

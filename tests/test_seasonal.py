@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import numpy as np
 
@@ -41,6 +42,33 @@ def test_one_spike_barely_moves_the_season():
     assert r[40] > 40
 
 
+def test_many_series_at_once_equal_single_ones_and_are_fast():
+    rng = np.random.default_rng(1)
+    trend, season = _series(200)
+    y = trend + season + rng.normal(0, 3, (600, 200))
+    began = time.process_time()
+    together = seasonal.stl_many(y)
+    assert time.process_time() - began < 15  # one after the other they take about 30 seconds
+    for row in (0, 599):
+        for part, single in zip(together, seasonal.stl(y[row])):
+            assert np.allclose(part[row], single, atol=1e-9)
+
+
+def test_series_across_tables_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(seasonal, "ROWS_AT_ONCE", 50)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        trend, season = _series(60)
+        df = _frame(spark, [(g, trend * g + season, dt.date(2020, 1, 1)) for g in range(1, 9)])
+        rows = seasonal.seasonal_adjust(df).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len({(r.group_id, r.date) for r in rows}) == len(rows) == 480
+    for r in rows:
+        k = (r.date.year - 2020) * 12 + r.date.month - 1
+        assert abs(r.seasadj - trend[k] * r.group_id) < 1e-6
+
+
 def _frame(spark, groups):
     rows = []
     for g, values, start in groups:
