@@ -47,6 +47,7 @@ def start_headcount(
     schema=None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    max_bytes_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Starts the headcount stream from a landing folder of contribution files.
 
@@ -54,6 +55,9 @@ def start_headcount(
     and sex, so it stays small) as a new run under ``output``; read it with
     :func:`live_headcount`.  The last two tables are kept, so a reader can
     finish, and older ones that this stream has stored are removed.
+
+    Every batch stores the state anew and has its own overhead.  A limit by
+    size keeps a backlog of many small files to few batches.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -62,6 +66,8 @@ def start_headcount(
         reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     counts = headcount_stream(reader.parquet(landing), members)
 
     stored: list[str] = []

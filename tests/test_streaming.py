@@ -36,6 +36,19 @@ def test_headcount_stream_with_late_rows_and_restart(spark, scratch):
     assert diff(stream_headcount.live_headcount(spark, out).toPandas(), batch) is None
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, scratch):
+    t = dt.datetime(2026, 1, 5)
+    rows = [(m, "202512", "A", 30, 1, t) for m in range(12)]
+    members = spark.createDataFrame([(1, "Karl", None, 1, t)], MEMBERS)
+    df = spark.createDataFrame(rows, CONTRIB)
+    df.repartition(6).write.parquet(f"{scratch}/landing/batch-0")
+    q = stream_headcount.start_headcount(spark, f"{scratch}/landing/*", members, f"{scratch}/counts", f"{scratch}/ckpt",
+                                         schema=df.schema, max_bytes_per_trigger=2**20)
+    q.awaitTermination()
+    assert [p["numInputRows"] for p in q.recentProgress if p["numInputRows"]] == [12]
+    assert stream_headcount.live_headcount(spark, f"{scratch}/counts").groupBy().sum("members").first()[0] == 12
+
+
 def test_extract_stream_equals_batch_ingest(spark, scratch):
     # made-up extract lines for the test
     files = [(1, "slack", "A1", t := dt.datetime(2026, 1, 1)), (2, "slack", "A2", t), (3, "cpi", "A3", t)]
