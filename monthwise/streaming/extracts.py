@@ -48,6 +48,8 @@ def start_extract_ingest(
     base = output.rstrip("/")
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The stream's own session: a broadcast would send each batch's lines through the driver.
+        batch.sparkSession.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         rows, rejected = ingest_batch(batch)
         rows.write.mode("overwrite").parquet(f"{base}/rows/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{base}/rejected/batch_id={batch_id}")

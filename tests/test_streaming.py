@@ -69,3 +69,21 @@ def test_extract_stream_equals_batch_ingest(spark, scratch):
     all_lines = spark.createDataFrame([(r[0], r[4], r[5]) for r in landed], "file_id long, line_no int, line string")
     assert diff(got, ex.ingest_extracts(all_files, all_lines).toPandas()) is None
     assert [r.file_id for r in stream_extracts.rejected_files(spark, out).collect()] == [2]
+
+
+def test_extract_lines_are_not_broadcast(spark, scratch, monkeypatch):
+    plans, ingest = [], stream_extracts.ingest_batch
+
+    def watched(batch):
+        tables = ingest(batch)
+        plans.extend(t._jdf.queryExecution().executedPlan().toString() for t in tables)
+        return tables
+
+    monkeypatch.setattr(stream_extracts, "ingest_batch", watched)
+    # made-up extract lines for the test
+    landed = [(1, "slack", "A1", dt.datetime(2026, 1, 1), i, line) for i, line in enumerate(["Mánuður;Slaki", "2020M01;5,0"], 1)]
+    df = spark.createDataFrame(landed, "file_id long, kind string, area string, fetched_at timestamp_ntz, line_no int, line string")
+    df.coalesce(1).write.parquet(f"{scratch}/landing/f1")
+    stream_extracts.start_extract_ingest(spark, f"{scratch}/landing/*", f"{scratch}/out", f"{scratch}/ckpt", df.schema).awaitTermination()
+    assert len(plans) == 2 and not any("Broadcast" in p for p in plans)
+    assert stream_extracts.ingested_rows(spark, f"{scratch}/out").count() == 1
