@@ -13,7 +13,6 @@ when reports were received, not which batch they came in.
 
 from __future__ import annotations
 
-import datetime as dt
 import sys
 from collections.abc import Iterator
 
@@ -31,70 +30,82 @@ from monthwise.streaming.headcount import ROCKSDB_PROVIDER
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALERT_SCHEMA = "employer_id long, month date, due_at timestamp_ntz, members long, settled_at timestamp_ntz"
-EPOCH = dt.datetime(1970, 1, 1)
-MICROSECOND = dt.timedelta(microseconds=1)
+#: Stands for the first report of a month that has an alert and no report yet; later than any time.
+WAITING = np.iinfo(np.int64).max
 
 
-def month_start(number: int) -> dt.datetime:
-    """First day of a month given as 12 * year + month - 1."""
-    return dt.datetime(number // 12, number % 12 + 1, 1)
+def due_at(months: np.ndarray) -> np.ndarray:
+    """When months, given as 12 * year + month - 1, are due, in microseconds since 1970."""
+    starts = (np.asarray(months, np.int64) - 12 * 1970).astype("datetime64[M]").astype("datetime64[us]")
+    return (starts + np.timedelta64(SETTLING_DAYS, "D")).astype(np.int64)
 
 
-def due_at(number: int) -> int:
-    """When a month's report is due, in microseconds since 1970."""
-    return (month_start(number) + dt.timedelta(days=SETTLING_DAYS) - EPOCH) // MICROSECOND
+def _first(keys: list[np.ndarray], received: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct ``keys``, in order, with the earliest time of each."""
+    order = np.lexsort((received, *reversed(keys)))
+    keys, received = [k[order] for k in keys], received[order]
+    new = np.ones(len(order), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return *[k[new] for k in keys], received[new]
 
 
 class OverdueReports(StatefulProcessor):
-    """The reports of one employer; yields alerts, and again when a late report settles one."""
+    """The reports of one employer; yields alerts, and again when a late report settles one.
+
+    All state is one value and one timer, for the next month due, so that a
+    batch costs each employer a few calls however many months it spans.
+    """
 
     def init(self, handle) -> None:
         self.handle = handle
-        # first is null as long as an alert waits for the month's report.
-        self.reports = handle.getMapState("reports", "month int", "first long, alerted boolean")
-        self.members = handle.getMapState("members", "month int", "ids binary, received binary")
-
-    def _alert(self, employer: int, month: int, members: int | None, settled: int | None) -> pd.DataFrame:
-        times = [None if t is None else EPOCH + t * MICROSECOND for t in (due_at(month), settled)]
-        return pd.DataFrame({"employer_id": [employer], "month": [month_start(month).date()],
-                             "due_at": pd.Series([times[0]], dtype="datetime64[us]"), "members": pd.array([members], "Int64"),
-                             "settled_at": pd.Series([times[1]], dtype="datetime64[us]")})
-
-    def _remember(self, month: int, ids: np.ndarray, received: np.ndarray) -> None:
-        """Keeps when each member was first reported for a month, and sets the timer of the next one."""
-        known = self.members.getValue((month,))
-        if known is None:
-            self.handle.registerTimer(due_at(month + 1) // 1000)
-        else:
-            ids = np.append(np.frombuffer(known[0], np.int64), ids)
-            received = np.append(np.frombuffer(known[1], np.int64), received)
-        order = np.lexsort((received, ids))
-        ids, first = np.unique(ids[order], return_index=True)
-        self.members.updateValue((month,), (ids.tobytes(), received[order][first].tobytes()))
+        # Months with their first report, or WAITING, and the members of the months whose successor is not due yet.
+        self.state = handle.getValueState(
+            "reports", "months binary, first binary, open binary, members binary, received binary")
+
+    def _read(self) -> list[np.ndarray]:
+        return [np.frombuffer(part, np.int64) for part in self.state.get() or [b""] * 5]
+
+    def _write(self, *parts: np.ndarray) -> None:
+        self.state.update(tuple(part.astype(np.int64).tobytes() for part in parts))
+        if len(parts[2]):
+            self.handle.registerTimer(int(due_at(parts[2].min() + 1)) // 1000)
+
+    def _alerts(self, employer: int, months: np.ndarray, members: np.ndarray | None, settled: np.ndarray) -> pd.DataFrame:
+        times = pd.Series(settled.astype("datetime64[us]")).mask(settled == WAITING)
+        return pd.DataFrame({
+            "employer_id": np.full(len(months), employer),
+            "month": (months - 12 * 1970).astype("datetime64[M]").astype("datetime64[D]").astype(object),
+            "due_at": due_at(months).astype("datetime64[us]"),
+            "members": pd.array([None] * len(months) if members is None else members, "Int64"), "settled_at": times})
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        for month, part in pd.concat(rows).groupby("month"):
-            month, received = int(month), part["received"].to_numpy()
-            first, known = int(received.min()), self.reports.getValue((month,))
-            if known is not None and known[0] is None:
-                yield self._alert(key[0], month, None, first)
-            if known is None or known[0] is None or first < known[0]:
-                self.reports.updateValue((month,), (first, known is not None and known[1]))
+        months, first, *members = self._read()
+        came, when = months[:0], first[:0]
+        for part in rows:
+            month, member, received = (part[c].to_numpy(np.int64) for c in ("month", "member_id", "received"))
+            came, when = _first([np.append(came, month)], np.append(when, received))
             early = received < due_at(month + 1)
-            if early.any():
-                self._remember(month, part["member_id"].to_numpy()[early], received[early])
+            members = _first([np.append(members[0], month[early]), np.append(members[1], member[early])],
+                             np.append(members[2], received[early]))
+        late = np.isin(came, months[first == WAITING])
+        if late.any():
+            yield self._alerts(key[0], came[late], None, when[late])
+        self._write(*_first([np.append(months, came)], np.append(first, when)), *members)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        due = expiredTimerInfo.getExpiryTimeInMs() * 1000
-        start = EPOCH + due * MICROSECOND - dt.timedelta(days=SETTLING_DAYS)
-        month = start.year * 12 + start.month - 1
-        known, before = self.reports.getValue((month,)), self.members.getValue((month - 1,))
-        if before is not None:
-            self.members.removeKey((month - 1,))
-            if known is None or known[0] >= due:
-                settled = None if known is None else known[0]
-                self.reports.updateValue((month,), (settled, True))
-                yield self._alert(key[0], month, len(before[0]) // 8, settled)
+        now = 1000 * max(expiredTimerInfo.getExpiryTimeInMs(), timerValues.getCurrentWatermarkInMs())
+        months, first, *members = self._read()
+        over = due_at(members[0] + 1) <= now
+        before, counts = np.unique(members[0][over], return_counts=True)
+        due, known = before + 1, dict(zip(months.tolist(), first.tolist()))
+        settled = np.array([known.get(m, WAITING) for m in due.tolist()], np.int64)
+        overdue = settled >= due_at(due)
+        if overdue.any():
+            yield self._alerts(key[0], due[overdue], counts[overdue], settled[overdue])
+        if len(due):
+            waiting = due[settled == WAITING]
+            self._write(*_first([np.append(months, waiting)], np.append(first, np.full(len(waiting), WAITING))),
+                        *[part[~over] for part in members])
 
     def close(self) -> None:
         pass

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -42,3 +44,42 @@ def test_alerts_equal_a_look_back(spark, data_root, scratch, cuts):
     want = duckdb.execute(OVERDUE_SQL, [path]).df()
     assert len(want) > 50 and want["settled_at"].notna().any()
     assert diff(got, want) is None
+
+
+class _Handle:
+    """Stands in for an employer's state and counts the calls."""
+
+    def __init__(self):
+        self.value, self.timers, self.calls = None, [], 0
+
+    def getValueState(self, name, schema):
+        return self
+
+    def get(self):
+        self.calls += 1
+        return self.value
+
+    def update(self, value):
+        self.calls, self.value = self.calls + 1, value
+
+    def registerTimer(self, at):
+        self.calls += 1
+        self.timers.append(at)
+
+    def getExpiryTimeInMs(self):
+        return self.timers[-1]
+
+    def getCurrentWatermarkInMs(self):
+        return int(report_gaps.due_at(12 * 2025)) // 1000
+
+
+def test_many_months_cost_an_employer_few_calls():
+    handle, employer = _Handle(), report_gaps.OverdueReports()
+    employer.init(handle)
+    months = np.delete(np.arange(12 * 2015, 12 * 2025), 50)
+    rows = pd.DataFrame({"month": months, "member_id": 7, "received": report_gaps.due_at(months) - 10**9})
+    assert list(employer.handleInputRows((3,), iter([rows]), handle)) == []
+    (alerts,) = employer.handleExpiredTimer((3,), handle, handle)
+    assert [str(m) for m in alerts["month"]] == ["2019-03-01", "2025-01-01"]
+    assert alerts["members"].tolist() == [1, 1] and alerts["settled_at"].isna().all()
+    assert handle.calls <= 6
