@@ -11,11 +11,9 @@ outlier flags that follow are plain Spark aggregates and windows.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,8 +34,6 @@ INNER_PASSES = 1
 OUTER_PASSES = 15
 # Series with at most this many points are not decomposed.
 MIN_POINTS = 24
-# Series are decomposed together in tables of about so many rows.
-ROWS_AT_ONCE = 100_000
 
 
 def _moments(n: int, span: int, at: np.ndarray, degree: int) -> list[np.ndarray]:
@@ -161,42 +157,22 @@ DECOMPOSITION_SCHEMA = T.StructType(
 )
 
 
-def _whole_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows, which come in order of their group, in tables of many whole groups."""
-    waiting = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(len(b) for b in waiting) >= ROWS_AT_ONCE:
-            rows = pa.Table.from_batches(waiting)
-            last = rows["group_id"][-1]
-            whole = len(rows) - (pc.sum(pc.equal(rows["group_id"], last)).as_py() if last.is_valid else len(rows))
-            if whole:
-                yield rows.slice(0, whole)
-                waiting = rows.slice(whole).to_batches()
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
-def _decompose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_series(batches):
-        rows = rows.combine_chunks()
-        if not len(rows):
-            continue
-        y = rows["observed"].to_numpy()
-        months = rows["date"].to_numpy().astype("datetime64[M]").astype(np.int64)
-        known = pc.is_valid(rows["group_id"]).to_numpy()
-        ids = pc.fill_null(rows["group_id"], 0).to_numpy()
-        starts = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (known[1:] != known[:-1])))
-        lengths = np.diff(np.append(starts, len(y)))
-        gap_free = months[starts + lengths - 1] - months[starts] == lengths - 1
-        usable = gap_free & (lengths > MIN_POINTS) & ~np.logical_or.reduceat(np.isnan(y), starts)
-        parts = np.full((3, len(y)), np.nan)
-        for n in np.unique(lengths[usable]):
-            at = starts[usable & (lengths == n)][:, None] + np.arange(n)
-            parts[:, at] = stl_many(y[at])
-        yield from pa.table(
-            [rows["group_id"], rows["date"], *[pa.array(v, from_pandas=True) for v in (y, *parts, y - parts[0])]],
-            names=DECOMPOSITION_SCHEMA.names).to_batches()
+def _decompose(rows: pd.DataFrame) -> pd.DataFrame:
+    rows = rows.sort_values(["group_id", "date"]).reset_index(drop=True)
+    y = rows["observed"].to_numpy(dtype=float)
+    months = rows["date"].to_numpy().astype("datetime64[M]").astype(np.int64)
+    ids = rows["group_id"].fillna(0).to_numpy()
+    starts = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    lengths = np.diff(np.append(starts, len(y)))
+    gap_free = months[starts + lengths - 1] - months[starts] == lengths - 1
+    usable = gap_free & (lengths > MIN_POINTS) & ~np.logical_or.reduceat(np.isnan(y), starts)
+    parts = np.full((3, len(y)), np.nan)
+    for n in np.unique(lengths[usable]):
+        at = starts[usable & (lengths == n)][:, None] + np.arange(n)
+        parts[:, at] = stl_many(y[at])
+    season, trend, remainder = parts
+    return rows[["group_id", "date", "observed"]].assign(
+        season=season, trend=trend, remainder=remainder, seasadj=y - season)
 
 
 def _compute_partitions(spark) -> int:
@@ -219,7 +195,9 @@ def seasonal_adjust(series: DataFrame, key: str = "group_id", value: str = "obse
     """
     s = series.select(F.col(key).cast("long").alias("group_id"), "date", F.col(value).cast("double").alias("observed"))
     n = partitions or _compute_partitions(series.sparkSession)
-    return s.repartition(n, "group_id").sortWithinPartitions("group_id", "date").mapInArrow(_decompose, DECOMPOSITION_SCHEMA)
+    # Many whole series make a part; those without a group have one of their own.
+    part = F.when(F.col("group_id").isNotNull(), F.pmod(F.xxhash64("group_id"), F.lit(4 * n)))
+    return s.withColumn("part", part).repartition(n, "part").groupBy("part").applyInPandas(_decompose, DECOMPOSITION_SCHEMA)
 
 
 def flag_anomalies(decomposed: DataFrame, iqr_factor: float = 3.0, max_share: float = 0.2) -> DataFrame:

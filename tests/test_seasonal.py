@@ -54,13 +54,12 @@ def test_many_series_at_once_equal_single_ones_and_are_fast():
             assert np.allclose(part[row], single, atol=1e-9)
 
 
-def test_series_across_tables_stay_whole(spark, monkeypatch):
-    monkeypatch.setattr(seasonal, "ROWS_AT_ONCE", 50)
+def test_series_across_tables_stay_whole(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
         trend, season = _series(60)
         df = _frame(spark, [(g, trend * g + season, dt.date(2020, 1, 1)) for g in range(1, 9)])
-        rows = seasonal.seasonal_adjust(df).collect()
+        rows = seasonal.seasonal_adjust(df, partitions=1).collect()
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len({(r.group_id, r.date) for r in rows}) == len(rows) == 480
